@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators.catalogue import related_books
+from quire.sources.tables import require_checkpoint_dir
 
 
 def related_edges(books: DataFrame) -> DataFrame:
@@ -35,6 +36,7 @@ def connected_components(
     shortcut is safe, and it shrinks long chains quickly. Stops when no
     label changes.
     """
+    require_checkpoint_dir(nodes.sparkSession)
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.distinct()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
@@ -83,6 +85,7 @@ def within_hops(edges: DataFrame, h: int = 2) -> DataFrame:
     """
     if h < 1:
         raise ValueError("h must be at least 1")
+    require_checkpoint_dir(edges.sparkSession)
     e = edges.select("src", "dst")
     reached = e.select(
         F.col("src").alias("asin"), F.col("dst").alias("reached_asin"), F.lit(1).alias("hops")

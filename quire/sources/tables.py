@@ -105,6 +105,25 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure DataFrame checkpoints go to the configured shared folder.
+
+    Uses `spark.checkpoint.dir`; raises when it is not set, since a
+    machine-local folder would not survive the loss of an executor.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a folder every executor shares"
+        )
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for job output under the cluster's shared checkpoint folder.
 

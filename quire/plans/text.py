@@ -142,3 +142,15 @@ s AS (SELECT term, count(*) AS total_count FROM t GROUP BY term),
 v AS (SELECT term, CAST(row_number() OVER (ORDER BY total_count DESC, term) AS INTEGER) AS rank, total_count FROM s)
 SELECT * FROM v WHERE rank <= 262144
 """
+
+
+def review_rating_from_text(spark: SparkSession, base: str) -> DataFrame:
+    """Star ratings predicted for submitted reviews by a model fitted on stored reviews.
+
+    Returns `(seq, asin, predicted_rating, confidence)` for every submission.
+    """
+    from quire.operators import rating_model
+
+    model = rating_model.fit_rating_model(_reviews(spark, base))
+    subs = read_table(spark, base, "review_submissions")
+    return rating_model.predict_ratings(model, subs, keep=["seq", "asin"])

@@ -37,32 +37,41 @@ def connected_components(
     label changes.
     """
     require_checkpoint_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct()
+    # The undirected edge list is derived once and stored, not re-derived
+    # from its sources in every round.
+    both = (
+        edges.select("src", "dst")
+        .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .distinct()
+        .checkpoint()
+    )
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
     for _ in range(max_iterations):
         from_neighbours = both.join(labels, both.src == labels.node).select(
-            both.dst.alias("node"), labels.label
+            both.dst.alias("node"), F.lit(None).cast("string").alias("old"), labels.label
         )
         hashed = (
-            labels.unionByName(from_neighbours)
+            labels.select("node", F.col("label").alias("old"), "label")
+            .unionByName(from_neighbours)
             .groupBy("node")
-            .agg(F.min("label").alias("label"))
+            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
         )
+        # Shortcut: take the label's own label. Every node of a large cluster
+        # can share one label, so this join key is hot; adaptive execution
+        # splits that partition of the left side.
         hop = hashed.select(F.col("node").alias("_l"), F.col("label").alias("_ll"))
         new = (
             hashed.join(hop, hashed.label == hop._l, "left")
-            .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label"))
+            .select(
+                "node",
+                F.least("label", F.coalesce("_ll", "label")).alias("label"),
+                "old",
+            )
+            .withColumn("changed", F.col("label") != F.col("old"))
             .checkpoint()
         )
-        changed = (
-            new.join(labels.withColumnRenamed("label", "_old"), "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
+        labels = new.select("node", "label")
+        if new.where("changed").limit(1).count() == 0:
             return labels
     raise RuntimeError(f"components did not settle in {max_iterations} rounds")
 
@@ -86,7 +95,7 @@ def within_hops(edges: DataFrame, h: int = 2) -> DataFrame:
     if h < 1:
         raise ValueError("h must be at least 1")
     require_checkpoint_dir(edges.sparkSession)
-    e = edges.select("src", "dst")
+    e = edges.select("src", "dst").checkpoint()
     reached = e.select(
         F.col("src").alias("asin"), F.col("dst").alias("reached_asin"), F.lit(1).alias("hops")
     ).checkpoint()

@@ -43,15 +43,9 @@ def heavy_hitter_views(
     """Every viewed id whose count is at least `share` of all views.
 
     Returns `(asin, est_views)`. Counts are combined map-side per id; the
-    threshold comes from a one-row total joined by broadcast.
+    threshold comes from the total as a scalar subquery.
     """
     views = book_views(logs, prefix)
     counts = views.groupBy("asin").agg(F.count(F.lit(1)).alias("est_views"))
-    total = counts.agg(F.sum("est_views").alias("_v"))
-    # A single-row total: a bounded broadcast.
-    return (
-        counts.crossJoin(F.broadcast(total))
-        .where(F.col("est_views") >= F.lit(share) * F.col("_v"))
-        .select("asin", "est_views")
-    )
-
+    total = counts.agg(F.sum("est_views")).scalar()
+    return counts.where(F.col("est_views") >= F.lit(share) * total).select("asin", "est_views")

@@ -72,11 +72,12 @@ def doc_count(docs: DataFrame) -> DataFrame:
 
 
 def with_idf(vocab: DataFrame, n_docs: DataFrame) -> DataFrame:
-    """Add idf = ln((N + 1) / (df + 1)) to a vocabulary with `df`."""
-    # n_docs is a single row, so broadcasting it is bounded.
-    return vocab.crossJoin(F.broadcast(n_docs)).withColumn(
-        "idf", F.log((F.col("n") + 1) / (F.col("df") + 1))
-    ).drop("n")
+    """Add idf = ln((N + 1) / (df + 1)) to a vocabulary with `df`.
+
+    N comes from the one-row `n_docs` as a scalar subquery.
+    """
+    n = n_docs.select(F.col("n").cast("double")).scalar()
+    return vocab.withColumn("idf", F.log((n + 1) / (F.col("df") + 1)))
 
 
 @dataclass

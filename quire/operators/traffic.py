@@ -126,12 +126,13 @@ def heatmap_events(logs: DataFrame, recent: bool = False, as_of=None) -> DataFra
 def heatmap_grid(events: DataFrame) -> DataFrame:
     """Sum heat-map events onto the full 7 x 24 grid (empty cells are 0)."""
     spark = events.sparkSession
-    grid = spark.range(1, 8).select(F.col("id").cast("int").alias("day")).crossJoin(
-        spark.range(0, 24).select(F.col("id").cast("int").alias("hour"))
+    cells = spark.range(0, 7 * 24).select(
+        (F.floor(F.col("id") / 24) + 1).cast("int").alias("day"),
+        (F.col("id") % 24).cast("int").alias("hour"),
     )
     sums = events.groupBy("day", "hour").agg(F.sum("value").alias("value"))
     # The grid is 168 rows by construction, so broadcasting it is bounded.
-    return F.broadcast(grid).join(sums, ["day", "hour"], "left").select(
+    return F.broadcast(cells).join(sums, ["day", "hour"], "left").select(
         "day", "hour", F.coalesce("value", F.lit(0)).cast("bigint").alias("value")
     )
 
@@ -141,32 +142,25 @@ def heatmap_classes(grid: DataFrame, classes: int = 9, low: int = 8) -> DataFram
 
     With M the largest value and d the sorted list [0, low, M], threshold t_k
     (k = 1 .. classes - 1) interpolates d linearly at position 2k/classes;
-    the class is the number of thresholds <= value.
+    the class is the number of thresholds <= value. M is a scalar subquery,
+    computed once and handed to every task.
     """
-    m = grid.agg(F.max("value").alias("_m"))
-    d = F.array_sort(F.array(F.lit(0).cast("double"), F.lit(float(low)), F.col("_m").cast("double")))
-    thresholds = F.transform(
-        F.sequence(F.lit(1), F.lit(classes - 1)),
-        lambda k: _interp(d, F.lit(2.0) * k / F.lit(float(classes))),
-    )
-    bounds = m.select(thresholds.alias("_t"))
-    # One row of thresholds: a bounded broadcast.
-    joined = grid.crossJoin(F.broadcast(bounds))
-    return joined.select(
-        "day",
-        "hour",
-        "value",
-        F.size(F.filter("_t", lambda t: t <= F.col("value"))).cast("int").alias("class"),
-    )
-
-
-def _interp(d, pos):
-    lo = F.floor(pos).cast("int")
-    hi = F.least(lo + 1, F.lit(2))
-    frac = pos - lo
-    a = F.element_at(d, lo + 1)
-    b = F.element_at(d, hi + 1)
-    return a + (b - a) * frac
+    m = grid.agg(F.max("value").cast("double").alias("_m")).scalar()
+    sorted_d = [
+        F.lit(0.0),
+        F.least(F.lit(float(low)), m),
+        F.greatest(F.lit(float(low)), m),
+    ]
+    thresholds = []
+    for k in range(1, classes):
+        pos = 2.0 * k / classes
+        i = min(int(pos), 1)
+        frac = pos - i
+        a, b = sorted_d[i], sorted_d[i + 1]
+        thresholds.append(a + (b - a) * F.lit(frac))
+    value = F.col("value")
+    count = sum((F.when(t <= value, 1).otherwise(0) for t in thresholds), F.lit(0))
+    return grid.select("day", "hour", "value", count.cast("int").alias("class"))
 
 
 def view_counts(logs: DataFrame, prefix: str = "B", per_user: bool = False) -> DataFrame:

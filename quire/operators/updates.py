@@ -40,10 +40,9 @@ def _number_accepted(rows: DataFrame, base: DataFrame, name: str) -> DataFrame:
     """
     accepted = rows.where(F.col("accepted")).select("seq")
     numbered = with_row_number(accepted, ["seq"], name="_n")
-    # base is a single row, so broadcasting it is bounded.
-    ids = numbered.crossJoin(F.broadcast(base)).select(
-        "seq", (F.coalesce("_base", F.lit(0)) + F.col("_n")).alias(name)
-    )
+    # The stored maximum is a scalar subquery, evaluated once.
+    stored_max = base.select(F.coalesce(F.col("_base"), F.lit(0)).cast("bigint")).scalar()
+    ids = numbered.select("seq", (stored_max + F.col("_n")).alias(name))
     return rows.join(ids, "seq", "left")
 
 

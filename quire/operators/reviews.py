@@ -161,3 +161,44 @@ def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def helpful_votes(reviews: DataFrame) -> DataFrame:
+    """Reviews with their votes parsed from the `[helpful, total]` text.
+
+    Rows whose text is NULL or not of that form are left out.
+    """
+    pattern = r"^\[(\d+), (\d+)\]$"
+    text = F.col("helpful")
+    return reviews.where(text.rlike(pattern)).select(
+        "asin",
+        "idx",
+        "reviewerID",
+        F.regexp_extract(text, pattern, 1).cast("bigint").alias("helpful_yes"),
+        F.regexp_extract(text, pattern, 2).cast("bigint").alias("helpful_total"),
+    )
+
+
+def most_helpful_reviews(reviews: DataFrame, n: int = 3) -> DataFrame:
+    """Per book, the n reviews with the most helpful votes.
+
+    Order: helpful votes, then total votes (both descending), then idx and
+    reviewer. The per-book limit runs map-side, so a book holding a large
+    share of the reviews sends only n rows per task through the shuffle.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("asin").orderBy(
+        F.desc("helpful_yes"),
+        F.desc("helpful_total"),
+        F.asc("idx"),
+        F.asc_nulls_first("reviewerID"),
+    )
+    return (
+        helpful_votes(reviews)
+        .withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= n)
+        .select(
+            "asin", F.col("rank").cast("int"), "idx", "reviewerID", "helpful_yes", "helpful_total"
+        )
+    )

@@ -253,3 +253,26 @@ def viewed_vs_reviewed(
         F.coalesce("review_count", F.lit(0)).cast("bigint").alias("review_count"),
         "avg_rating",
     )
+
+
+def category_daily_views(
+    logs: DataFrame, books: DataFrame, categories: DataFrame, prefix: str = "B"
+) -> DataFrame:
+    """Views per shelf category per day.
+
+    A view counts for every shelf category its book is filed under. Views
+    are first reduced to (date, asin) counts, so a best-selling book's views
+    meet the category table as one row per day.
+    """
+    from quire.operators.catalogue import books_in_category
+
+    per_book = logs.where(is_view("query", prefix)).groupBy(
+        F.to_date(event_ts("time_stamp")).alias("date"),
+        url_last_segment("query").alias("asin"),
+    ).agg(F.count(F.lit(1)).alias("views"))
+    members = books_in_category(books, categories).select("category", "asin").distinct()
+    return (
+        per_book.join(members, "asin")
+        .groupBy("date", "category")
+        .agg(F.sum("views").alias("views"))
+    )

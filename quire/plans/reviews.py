@@ -217,3 +217,21 @@ r AS (SELECT m.category, row_number() OVER (PARTITION BY m.category ORDER BY s.a
       WHERE s.rate_count > 4 AND s.avg_rating IS NOT NULL)
 SELECT * FROM r WHERE rank <= 20
 """
+
+
+def most_helpful_reviews(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    """Per book, the three reviews readers found most helpful."""
+    return rv.most_helpful_reviews(read_table(spark, base, "reviews"), n)
+
+
+MOST_HELPFUL_REVIEWS_SQL = """
+WITH v AS (
+  SELECT asin, idx, reviewerID,
+         CAST(regexp_extract(helpful, '^\\[(\\d+), (\\d+)\\]$', 1) AS BIGINT) AS helpful_yes,
+         CAST(regexp_extract(helpful, '^\\[(\\d+), (\\d+)\\]$', 2) AS BIGINT) AS helpful_total
+  FROM reviews WHERE regexp_matches(helpful, '^\\[(\\d+), (\\d+)\\]$')),
+r AS (SELECT asin, CAST(row_number() OVER (PARTITION BY asin
+             ORDER BY helpful_yes DESC, helpful_total DESC, idx, reviewerID NULLS FIRST) AS INTEGER) AS rank,
+             idx, reviewerID, helpful_yes, helpful_total FROM v)
+SELECT * FROM r WHERE rank <= 3
+"""

@@ -242,3 +242,22 @@ def approx_most_rated_books(spark: SparkSession, base: str, n: int = 20) -> Data
     """The n books with the most estimated distinct reviewers."""
     return sketches.approx_most_rated_books(read_table(spark, base, "reviews"), n)
 
+
+
+def category_daily_views(spark: SparkSession, base: str) -> DataFrame:
+    """Views per shelf category per day, for category trend charts."""
+    return tr.category_daily_views(
+        logs(spark, base),
+        read_table(spark, base, "books"),
+        read_table(spark, base, "shelf_categories"),
+    )
+
+
+CATEGORY_DAILY_VIEWS_SQL = f"""
+WITH v AS (SELECT CAST({_TS_SQL} AS DATE) AS date, {_LAST_SEGMENT_SQL} AS asin FROM request_logs
+           WHERE starts_with({_LAST_SEGMENT_SQL}, 'B')),
+m AS (SELECT DISTINCT sc.category, b.asin
+      FROM books b, unnest(b.categories) AS p(path), unnest(p.path) AS e(element), shelf_categories sc
+      WHERE e.element = sc.category)
+SELECT v.date, m.category, count(*) AS views FROM v JOIN m ON m.asin = v.asin GROUP BY v.date, m.category
+"""

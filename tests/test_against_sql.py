@@ -49,6 +49,8 @@ CASES = {
     "load_id_list": (updates.load_id_list, updates.LOAD_ID_LIST_SQL),
     "drop_scraped_ids": (updates.drop_scraped_ids, updates.DROP_SCRAPED_IDS_SQL),
     "bookinfo_enrichment": (enrich.bookinfo_enrichment_tables, enrich.BOOKINFO_ENRICHMENT_SQL),
+    "most_helpful_reviews": (reviews.most_helpful_reviews, reviews.MOST_HELPFUL_REVIEWS_SQL),
+    "category_daily_views": (traffic.category_daily_views, traffic.CATEGORY_DAILY_VIEWS_SQL),
 }
 
 

@@ -22,9 +22,9 @@ AUTHOR_SELECTOR = ("span", "class", "author notFaded")
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """The most recently fetched page of each asin."""
+    """The most recently fetched page of each asin (ties broken by the page text)."""
     return pages.groupBy("asin").agg(
-        F.max_by("html", "fetched_at").alias("html")
+        F.max_by("html", F.struct("fetched_at", "html")).alias("html")
     )
 
 

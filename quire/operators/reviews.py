@@ -202,3 +202,32 @@ def most_helpful_reviews(reviews: DataFrame, n: int = 3) -> DataFrame:
             "asin", F.col("rank").cast("int"), "idx", "reviewerID", "helpful_yes", "helpful_total"
         )
     )
+
+
+def review_day(review_time: str = "reviewTime"):
+    """The review date from its `MM d, yyyy` text (site reviews pad the day); NULL if unreadable."""
+    return F.expr(f"try_to_date({review_time}, 'M d, yyyy')")
+
+
+def reviewer_activity(reviews: DataFrame) -> DataFrame:
+    """Per reviewer: reviews written, distinct books, first and last review day.
+
+    Distinct books are counted in two aggregation steps (per reviewer and
+    book, then per reviewer), so a very active reviewer is combined map-side.
+    Reviews without a reviewer id are left out.
+    """
+    per_book = (
+        reviews.where(F.col("reviewerID").isNotNull())
+        .groupBy("reviewerID", "asin")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min(review_day()).alias("_first"),
+            F.max(review_day()).alias("_last"),
+        )
+    )
+    return per_book.groupBy("reviewerID").agg(
+        F.sum("_n").alias("review_count"),
+        F.count(F.lit(1)).alias("distinct_books"),
+        F.min("_first").alias("first_review"),
+        F.max("_last").alias("last_review"),
+    )

@@ -235,3 +235,16 @@ r AS (SELECT asin, CAST(row_number() OVER (PARTITION BY asin
              idx, reviewerID, helpful_yes, helpful_total FROM v)
 SELECT * FROM r WHERE rank <= 3
 """
+
+
+def reviewer_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per reviewer: reviews, distinct books, first and last review day."""
+    return rv.reviewer_activity(read_table(spark, base, "reviews"))
+
+
+REVIEWER_ACTIVITY_SQL = """
+SELECT reviewerID, count(*) AS review_count, count(DISTINCT asin) AS distinct_books,
+       min(try_strptime(reviewTime, '%m %d, %Y')::DATE) AS first_review,
+       max(try_strptime(reviewTime, '%m %d, %Y')::DATE) AS last_review
+FROM reviews WHERE reviewerID IS NOT NULL GROUP BY reviewerID
+"""

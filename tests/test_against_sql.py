@@ -51,6 +51,7 @@ CASES = {
     "bookinfo_enrichment": (enrich.bookinfo_enrichment_tables, enrich.BOOKINFO_ENRICHMENT_SQL),
     "most_helpful_reviews": (reviews.most_helpful_reviews, reviews.MOST_HELPFUL_REVIEWS_SQL),
     "category_daily_views": (traffic.category_daily_views, traffic.CATEGORY_DAILY_VIEWS_SQL),
+    "reviewer_activity": (reviews.reviewer_activity, reviews.REVIEWER_ACTIVITY_SQL),
 }
 
 

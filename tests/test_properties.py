@@ -1,4 +1,4 @@
-"""Properties: tokenisation against a reference, results independent of partitioning,
+"""Properties: tokenisation against plain Python, results independent of partitioning,
 idempotent batch inserts."""
 
 from __future__ import annotations
@@ -20,14 +20,14 @@ from quire.sources.tables import read_table
 SEPARATORS = " \t\n\x0b\f\r"
 
 
-def _reference_tokens(text):
+def _python_tokens(text):
     t = (text or "").lower()
     if t and all(ch in SEPARATORS for ch in t):
         return []
     return re.split(r"[ \t\n\x0b\f\r]", re.sub(r"[ \t\n\x0b\f\r]+$", "", t))
 
 
-def _reference_length(text):
+def _python_length(text):
     return 0 if text is None else len(text.split(" "))
 
 
@@ -43,12 +43,12 @@ texts = st.lists(
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(texts)
-def test_tokens_and_lengths_match_reference(spark, values):
+def test_tokens_and_lengths_match_plain_python(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, t string")
     rows = df.select("i", review_tokens("t").alias("toks"), review_length("t").alias("n")).collect()
     for r in rows:
-        assert r.toks == _reference_tokens(values[r.i])
-        assert r.n == _reference_length(values[r.i])
+        assert r.toks == _python_tokens(values[r.i])
+        assert r.n == _python_length(values[r.i])
 
 
 def _rows(df):

@@ -9,9 +9,12 @@ no watermark and aggregation state holds one entry per key: days, the 168
 heat-map cells, books, or (user, book) pairs.
 
 Aggregates run in update mode. Each micro-batch's changed rows are written
-to their own `batch=<id>` folder with overwrite, so replaying a batch after
-a failure rewrites the same folder. The current result is the latest row
-of each key across batches (`latest_state`).
+to their own `updates/batch=<id>` folder with overwrite, so replaying a batch
+after a failure rewrites the same folder. The current result is the latest
+row of each key across batches (`latest_state`). After each run the state is
+compacted into `snapshots/upto=<id>`; later reads take the newest snapshot
+plus only the batches after it (partition pruning), so reading the result
+does not slow down as batches accumulate.
 """
 
 from __future__ import annotations
@@ -41,18 +44,23 @@ def read_stream(
 
 def _batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")
 
     return write
 
 
 def run_updates(
-    agg: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True
+    agg: DataFrame,
+    out_dir: str,
+    checkpoint: str,
+    keys: list[str],
+    available_now: bool = True,
 ):
     """Run an aggregating stream in update mode, landing each batch's changes.
 
-    With `available_now`, processes what has landed (in several micro-batches)
-    and returns when done; otherwise returns the running query.
+    With `available_now`, processes what has landed (in several micro-batches),
+    compacts the state into a snapshot and returns; otherwise returns the
+    running query.
     """
     writer = (
         agg.writeStream.outputMode("update")
@@ -62,20 +70,51 @@ def run_updates(
     if available_now:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
+        compact_state(agg.sparkSession, out_dir, keys)
         return q
     return writer.start()
 
 
+def _newest_snapshot(spark: SparkSession, out_dir: str) -> int | None:
+    try:
+        snaps = spark.read.parquet(f"{out_dir}/snapshots")
+    except AnalysisException:
+        return None
+    return snaps.agg(F.max("upto")).first()[0]
+
+
 def latest_state(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
-    """The latest row of each key over all landed batches."""
-    landed = spark.read.parquet(out_dir)
-    values = [c for c in landed.columns if c not in keys and c != "batch"]
-    latest = landed.groupBy(*keys).agg(
+    """The latest row of each key: the newest snapshot plus the batches after it."""
+    updates = spark.read.parquet(f"{out_dir}/updates")
+    upto = _newest_snapshot(spark, out_dir)
+    if upto is not None:
+        snapshot = (
+            spark.read.parquet(f"{out_dir}/snapshots")
+            .where(F.col("upto") == upto)
+            .withColumnRenamed("upto", "batch")
+        )
+        updates = snapshot.unionByName(updates.where(F.col("batch") > upto))
+    values = [c for c in updates.columns if c not in keys and c != "batch"]
+    latest = updates.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch")).alias("_v")
     )
     return latest.select(*keys, *[F.col("_v").getField(c).alias(c) for c in values])
 
 
+def compact_state(spark: SparkSession, out_dir: str, keys: list[str]) -> None:
+    """Store the current state as a snapshot up to the newest landed batch.
+
+    Writing the same snapshot again (after a failure) rewrites its folder
+    with the same rows; no earlier file is removed.
+    """
+    newest = spark.read.parquet(f"{out_dir}/updates").agg(F.max("batch")).first()[0]
+    if newest is None or newest == _newest_snapshot(spark, out_dir):
+        return
+    latest_state(spark, out_dir, keys).write.mode("overwrite").parquet(
+        f"{out_dir}/snapshots/upto={newest}"
+    )
+
+
 def _log_events(spark: SparkSession, landing_dir: str, max_files: int) -> DataFrame:
     raw = read_stream(spark, landing_dir, REQUEST_LOG_SCHEMA, max_files)
     return raw.withColumn("ts", event_ts("time_stamp"))
@@ -113,7 +152,7 @@ def stream_daily_traffic(
     agg = events.groupBy(F.window("ts", "1 day")).agg(F.count(F.lit(1)).alias("cnt")).select(
         F.col("window.start").alias("window_start"), "cnt"
     )
-    run_updates(agg, out_dir, checkpoint)
+    run_updates(agg, out_dir, checkpoint, ["window_start"])
     return latest_state(spark, out_dir, ["window_start"])
 
 
@@ -125,7 +164,7 @@ def stream_heatmap(
     agg = events.groupBy(
         weekday_monday1("ts").alias("day"), F.hour("ts").cast("int").alias("hour")
     ).agg(F.count(F.lit(1)).alias("value"))
-    run_updates(agg, out_dir, checkpoint)
+    run_updates(agg, out_dir, checkpoint, ["day", "hour"])
     return latest_state(spark, out_dir, ["day", "hour"])
 
 
@@ -144,7 +183,8 @@ def stream_top_viewed(
     max_files: int = 1,
 ) -> DataFrame:
     """The k most-viewed ids, ties to the id seen first; one state key per book."""
-    run_updates(_view_counts_stream(spark, landing_dir, max_files, prefix, False), out_dir, checkpoint)
+    counts_stream = _view_counts_stream(spark, landing_dir, max_files, prefix, False)
+    run_updates(counts_stream, out_dir, checkpoint, ["asin"])
     counts = latest_state(spark, out_dir, ["asin"])
     order = [F.desc("views"), F.asc("first_seq")]
     top = counts.orderBy(*order).limit(k)
@@ -164,7 +204,8 @@ def stream_top_viewed_per_user(
     max_files: int = 1,
 ) -> DataFrame:
     """Each signed-in user's k most-viewed books; one state key per (user, book)."""
-    run_updates(_view_counts_stream(spark, landing_dir, max_files, prefix, True), out_dir, checkpoint)
+    counts_stream = _view_counts_stream(spark, landing_dir, max_files, prefix, True)
+    run_updates(counts_stream, out_dir, checkpoint, ["user_id", "asin"])
     counts = latest_state(spark, out_dir, ["user_id", "asin"])
     w = Window.partitionBy("user_id").orderBy(F.desc("views"), F.asc("first_seq"))
     return (
@@ -188,7 +229,7 @@ def stream_book_rating(
         F.sum("overall").alias("rating_sum"),
         F.count("overall").alias("rating_n"),
     )
-    run_updates(agg, out_dir, checkpoint)
+    run_updates(agg, out_dir, checkpoint, ["asin"])
     state = latest_state(spark, out_dir, ["asin"])
     mean = F.try_divide(F.col("rating_sum"), F.col("rating_n")).cast("double")
     return state.select(

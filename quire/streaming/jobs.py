@@ -249,28 +249,37 @@ def stream_review_append(
     """Validate and append submitted reviews batch by batch.
 
     Submissions must land in seq order. Each batch numbers its accepted rows
-    after the stored maximum idx and every earlier batch's accepted rows;
-    outcomes and appended rows go to `batch=<id>` folders, so a replayed
-    batch rewrites its own output. Returns all outcomes so far.
+    after the stored maximum idx and every earlier batch's accepted rows.
+    Outcomes, appended rows and a one-row high-water mark go to `batch=<id>`
+    folders, so a replayed batch rewrites its own output. The stored maximum
+    is read once per run and each batch reads only the small marks, so a
+    batch's cost does not grow with the stored or appended reviews.
+    Returns all outcomes so far.
     """
     subs = read_stream(spark, landing_dir, REVIEW_SUBMISSIONS_SCHEMA, max_files)
     day = run_date if run_date is not None else F.current_date()
-    stored_max = reviews.agg(F.max("idx").alias("m"))
+    stored_max = reviews.agg(F.max("idx")).first()[0] or 0
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         try:
             earlier = (
-                s.read.parquet(f"{out_dir}/appended")
+                s.read.parquet(f"{out_dir}/marks")
                 .where(F.col("batch") < batch_id)
-                .agg(F.max("idx").alias("m"))
+                .agg(F.max("high"))
+                .first()[0]
             )
-            base = stored_max.unionByName(earlier).agg(F.max("m").alias("_base"))
         except AnalysisException:
-            base = stored_max.select(F.col("m").alias("_base"))
+            earlier = None
+        base_value = max(stored_max, earlier or 0)
+        base = s.range(1).select(F.lit(base_value).cast("bigint").alias("_base"))
         result, new_rows = up.review_submission(batch, None, day, base=base)
-        result.write.mode("overwrite").parquet(f"{out_dir}/outcome/batch={batch_id}")
+        stored = f"{out_dir}/outcome/batch={batch_id}"
+        result.write.mode("overwrite").parquet(stored)
         new_rows.write.mode("overwrite").parquet(f"{out_dir}/appended/batch={batch_id}")
+        s.read.parquet(stored).agg(
+            F.coalesce(F.max("idx"), F.lit(base_value)).cast("bigint").alias("high")
+        ).write.mode("overwrite").parquet(f"{out_dir}/marks/batch={batch_id}")
 
     q = (
         subs.writeStream.foreachBatch(process)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions import review_tokens
@@ -55,11 +55,26 @@ def term_totals(tf: DataFrame) -> DataFrame:
 def rank_vocabulary(totals: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
     """Terms ranked by total count descending, ties by term; the first `vocab_size` kept.
 
-    The ranking is a range-partitioned global sort, so a vocabulary of any
-    size is numbered without one task holding it all.
+    Only terms that can make the cut are ranked: from the histogram of total
+    counts (one row per distinct total; k distinct totals need at least
+    k(k+1)/2 tokens, so it stays small) the largest total T with at least
+    `vocab_size` terms at or above it is found, and terms below T are dropped
+    before the range-partitioned global sort. No kept term is lost, since
+    every term ranked within the cap has a total of at least T.
     """
+    hist = totals.groupBy("total_count").agg(F.count(F.lit(1)).alias("_terms"))
+    running = F.sum("_terms").over(
+        Window.orderBy(F.desc("total_count")).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    cutoff = (
+        hist.select("total_count", running.alias("_at_or_above"))
+        .where(F.col("_at_or_above") >= vocab_size)
+        .agg(F.max("total_count"))
+        .scalar()
+    )
+    candidates = totals.where(cutoff.isNull() | (F.col("total_count") >= cutoff))
     ranked = with_row_number(
-        totals, [F.desc("total_count"), F.asc("term")], name="rank"
+        candidates, [F.desc("total_count"), F.asc("term")], name="rank"
     )
     return ranked.where(F.col("rank") <= vocab_size).withColumn(
         "rank", F.col("rank").cast("int")

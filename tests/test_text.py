@@ -193,3 +193,18 @@ def test_tokens_keep_positions(spark, data_root):
             expected[(r.idx, i, t)] += 1
     got = Counter((r.idx, r.pos, r.token) for r in text_plans.review_tokens(spark, base).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("cap", [1, 500, 3001])
+def test_capped_vocabulary_matches_brute_force(spark, data_root, cap):
+    base = f"{data_root}/sf0.01"
+    total = Counter()
+    for r in read_table(spark, base, "reviews").select("reviewText").collect():
+        total.update(_python_tokens(r.reviewText))
+    order = sorted(total, key=lambda t: (-total[t], t))[:cap]
+    expected = [(t, i + 1, total[t]) for i, t in enumerate(order)]
+    got = sorted(
+        (tuple(r) for r in text_plans.vocabulary(spark, base, vocab_size=cap).collect()),
+        key=lambda r: r[1],
+    )
+    assert got == expected

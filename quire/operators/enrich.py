@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.html import element_text
+from quire.operators.skew import salted_join
 from quire.operators.updates import id_list_pieces
 
 # Where the product page keeps its details: (tag, attribute, exact value).
@@ -94,6 +95,7 @@ def enrich_reviews(reviews: DataFrame, bookinfo: DataFrame) -> DataFrame:
     """Every review with its book's scraped title and author (NULL when unknown)."""
     info = choose_bookinfo(bookinfo)
     cols = reviews.columns
-    joined = reviews.join(info, "asin", "left")
+    # A best-selling book's reviews are split over salts instead of one task.
+    joined = salted_join(reviews, info, "asin", "left")
     after_asin = cols[: cols.index("asin") + 1] + ["title", "author"] + cols[cols.index("asin") + 1 :]
     return joined.select(*after_asin)

@@ -115,8 +115,10 @@ def _number(top: DataFrame, order) -> DataFrame:
 
 def reviews_for_books(reviews: DataFrame, books: DataFrame) -> DataFrame:
     """Displayed fields of every review whose book is in the catalogue."""
+    from quire.operators.skew import salted_join
+
     ids = books.select("asin").distinct()
-    return reviews.join(ids, "asin", "left_semi").select(
+    return salted_join(reviews, ids, "asin", "left_semi").select(
         "asin", "reviewerName", "summary", "overall", "reviewTime", "reviewText"
     )
 

@@ -1,0 +1,88 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A sort-merge join sends every row of a key to one task. When the large side
+of a join has a hot key (a best-selling book in the reviews, a common word in
+the term counts), `salted_join` spreads that key's rows over several salts,
+in proportion to its size, and copies the matching rows of the other side to
+every salt. Only hot keys are salted; all others join as usual.
+
+Hot keys are found with a map-side-combined count per key. A key is hot when
+it holds at least `share` of the rows, so there are at most 1 / share of
+them, which bounds the broadcast of the hot-key list.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_SHARE = 0.01
+DEFAULT_ROWS_PER_SALT = 2_000_000
+
+
+def key_counts(df: DataFrame, key: str) -> DataFrame:
+    """`(key, _n)`: rows per non-NULL key, combined map-side."""
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def hot_keys(
+    counts: DataFrame,
+    key: str,
+    share: float = DEFAULT_SHARE,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
+) -> DataFrame:
+    """`(key, _salts)` for every key holding at least `share` of the counted rows.
+
+    `counts` has `key` and `_n`. `_salts` is the number of pieces the key's
+    rows are split into, about one per `rows_per_salt` rows.
+    """
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where(F.col("_n") >= F.lit(share) * total).select(
+        key, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_salt))).cast("int").alias("_salts")
+    )
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str = "inner",
+    share: float = DEFAULT_SHARE,
+    rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join `big` to `small` on `key` with hot keys of `big` split over salts.
+
+    `counts` (`key`, `_n`: rows of `big` per key) may be passed when already
+    known; otherwise it is counted from `big`.
+
+    `small` should hold few rows per key (it is copied once per salt of a hot
+    key). Supports inner, left, left_semi and left_anti joins, which keep
+    `big`'s rows; the result equals `big.join(small, key, how)`. A row's salt
+    is a hash of its values, so a retried task puts it in the same piece.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type: {how}")
+    # At most 1 / share rows: a bounded broadcast.
+    if counts is None:
+        counts = key_counts(big, key)
+    hot = F.broadcast(hot_keys(counts, key, share, rows_per_salt))
+    salt_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("_salts"))
+    big_salted = (
+        big.join(hot, key, "left")
+        .withColumn("_salt", F.coalesce(salt_of_row, F.lit(0)).cast("int"))
+        .drop("_salts")
+    )
+    small_salted = (
+        small.join(hot, key, "left")
+        .withColumn(
+            "_salt",
+            F.explode(
+                F.when(
+                    F.col("_salts").isNotNull(), F.sequence(F.lit(0), F.col("_salts") - 1)
+                ).otherwise(F.array(F.lit(0)))
+            ),
+        )
+        .drop("_salts")
+    )
+    return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")

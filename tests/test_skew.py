@@ -1,0 +1,41 @@
+"""Salted joins equal plain joins, with hot keys split over several salts."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from quire.operators.skew import hot_keys, key_counts, salted_join
+
+
+def _rows(df):
+    return sorted(tuple("\0" if v is None else str(v) for v in r) for r in df.collect())
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_join_equals_plain_join(spark, how):
+    # One key holds a third of the rows; NULL keys and repeated rows included.
+    big_rows = [(i, "hot" if i % 3 == 0 else f"k{i % 17}", i % 5) for i in range(600)]
+    big_rows += [(1000, None, 1), (1001, None, 1), (3, "hot", 3)]
+    big = spark.createDataFrame(big_rows, "id long, key string, v int")
+    small = spark.createDataFrame(
+        [("hot", "H"), ("k1", "one"), ("k2", "two"), ("k99", "none"), (None, "null")],
+        "key string, label string",
+    )
+    got = salted_join(big, small, "key", how, share=0.1, rows_per_salt=40)
+    expected = big.join(small, "key", how)
+    assert sorted(got.columns) == sorted(expected.columns)
+    assert _rows(got.select(*expected.columns)) == _rows(expected)
+
+
+def test_hot_keys_are_bounded_and_split(spark):
+    rows = [(i, "hot" if i < 500 else f"k{i}") for i in range(1000)]
+    big = spark.createDataFrame(rows, "id long, key string")
+    hot = {r.key: r._salts for r in hot_keys(key_counts(big, "key"), "key", 0.01, 100).collect()}
+    assert hot == {"hot": 5}
+    small = spark.createDataFrame([("hot", 1)], "key string, x int")
+    assert salted_join(big, small, "key", "inner", 0.01, 100).count() == 500
+    salts = big.where("key = 'hot'").select(
+        F.pmod(F.xxhash64("id", "key"), F.lit(5)).alias("s")
+    ).groupBy("s").count().collect()
+    assert len(salts) == 5 and max(r["count"] for r in salts) < 200

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators.catalogue import related_books
+from quire.operators.skew import salted_join
 from quire.sources.tables import require_checkpoint_dir
 
 
@@ -47,9 +48,10 @@ def connected_components(
     )
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
     for _ in range(max_iterations):
-        from_neighbours = both.join(labels, both.src == labels.node).select(
-            both.dst.alias("node"), F.lit(None).cast("string").alias("old"), labels.label
-        )
+        # A high-degree node is a hot key of the edge list.
+        from_neighbours = salted_join(
+            both, labels.withColumnRenamed("node", "src"), "src", "inner"
+        ).select(F.col("dst").alias("node"), F.lit(None).cast("string").alias("old"), "label")
         hashed = (
             labels.select("node", F.col("label").alias("old"), "label")
             .unionByName(from_neighbours)
@@ -57,11 +59,10 @@ def connected_components(
             .agg(F.min("label").alias("label"), F.max("old").alias("old"))
         )
         # Shortcut: take the label's own label. Every node of a large cluster
-        # can share one label, so this join key is hot; adaptive execution
-        # splits that partition of the left side.
-        hop = hashed.select(F.col("node").alias("_l"), F.col("label").alias("_ll"))
+        # can share one label, so this join key is hot and is salted.
+        hop = hashed.select(F.col("node").alias("label"), F.col("label").alias("_ll"))
         new = (
-            hashed.join(hop, hashed.label == hop._l, "left")
+            salted_join(hashed, hop, "label", "left")
             .select(
                 "node",
                 F.least("label", F.coalesce("_ll", "label")).alias("label"),
@@ -101,9 +102,10 @@ def within_hops(edges: DataFrame, h: int = 2) -> DataFrame:
     ).checkpoint()
     frontier = reached
     for step in range(2, h + 1):
+        # A popular book is reached from many others: a hot key, salted.
         nxt = (
-            frontier.join(e, frontier.reached_asin == e.src)
-            .select(frontier.asin, F.col("dst").alias("reached_asin"))
+            salted_join(frontier.withColumnRenamed("reached_asin", "src"), e, "src", "inner")
+            .select("asin", F.col("dst").alias("reached_asin"))
             .where(F.col("asin") != F.col("reached_asin"))
             .distinct()
             .join(reached, ["asin", "reached_asin"], "left_anti")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import contains_ci
 from quire.operators.ordering import with_row_number
+from quire.operators.skew import salted_join
 from quire.sources.tables import RELATED_LISTS
 
 
@@ -163,7 +164,8 @@ def related_books(books: DataFrame) -> DataFrame:
     """
     edges = related_id_lists(books).select("asin", "relation", "related_asin").distinct()
     known = distinct_book_ids(books).withColumnRenamed("asin", "related_asin")
-    return edges.join(known, "related_asin", "left_semi").select(
+    # A best-selling book sits in many lists: a hot key, salted.
+    return salted_join(edges, known, "related_asin", "left_semi").select(
         "asin", "relation", "related_asin"
     )
 
@@ -296,7 +298,7 @@ def book_overview(books: DataFrame, reviews: DataFrame) -> DataFrame:
     )
     known = distinct_book_ids(books).withColumnRenamed("asin", "related_asin")
     resolved = (
-        edges.join(known, "related_asin", "left_semi")
+        salted_join(edges, known, "related_asin", "left_semi")
         .select("asin", "relation", "related_asin")
         .distinct()
         .groupBy("asin")

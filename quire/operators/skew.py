@@ -67,11 +67,16 @@ def salted_join(
     if counts is None:
         counts = key_counts(big, key)
     hot = F.broadcast(hot_keys(counts, key, share, rows_per_salt))
-    salt_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("_salts"))
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    # Rows with a NULL key never match, so any salt is right for them; they
+    # are spread like a hot key of their own size instead of landing in one task.
+    null_rows = big.where(F.col(key).isNull()).agg(F.count(F.lit(1))).scalar()
+    null_salts = F.greatest(F.lit(1), F.ceil(null_rows / F.lit(rows_per_salt)))
+    salt = F.when(F.col(key).isNull(), F.pmod(row_hash, null_salts)).otherwise(
+        F.coalesce(F.pmod(row_hash, F.col("_salts")), F.lit(0))
+    )
     big_salted = (
-        big.join(hot, key, "left")
-        .withColumn("_salt", F.coalesce(salt_of_row, F.lit(0)).cast("int"))
-        .drop("_salts")
+        big.join(hot, key, "left").withColumn("_salt", salt.cast("int")).drop("_salts")
     )
     small_salted = (
         small.join(hot, key, "left")

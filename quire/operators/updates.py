@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import fold_name, parse_form_number, parse_rating, split_words
 from quire.operators.ordering import with_row_number
+from quire.operators.skew import salted_join
 from quire.sources.tables import RELATED_LISTS, REVIEWS_SCHEMA
 
 
@@ -28,7 +29,9 @@ def _first_in_batch(rows: DataFrame, key: str, eligible: str = "_ok") -> DataFra
         .groupBy(key)
         .agg(F.min("seq").alias("_min_seq"))
     )
-    return rows.join(firsts, key, "left").withColumn(
+    # A name or id repeated by much of the batch, or missing on much of it,
+    # is a hot key of the join back; it is salted.
+    return salted_join(rows, firsts, key, "left").withColumn(
         "_first", F.coalesce(F.col("seq") == F.col("_min_seq"), F.lit(False))
     ).drop("_min_seq")
 

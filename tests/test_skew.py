@@ -39,3 +39,12 @@ def test_hot_keys_are_bounded_and_split(spark):
         F.pmod(F.xxhash64("id", "key"), F.lit(5)).alias("s")
     ).groupBy("s").count().collect()
     assert len(salts) == 5 and max(r["count"] for r in salts) < 200
+
+
+def test_null_keys_are_spread_and_kept(spark):
+    big = spark.createDataFrame([(i, None if i % 2 else "a") for i in range(400)], "id long, key string")
+    small = spark.createDataFrame([("a", 1), (None, 2)], "key string, x int")
+    for how in ["left", "left_anti", "inner", "left_semi"]:
+        got = salted_join(big, small, "key", how, share=0.5, rows_per_salt=50)
+        expected = big.join(small, "key", how)
+        assert _rows(got.select(*expected.columns)) == _rows(expected)

@@ -108,8 +108,8 @@ def account_registration(
     taken = accounts.select(fold_name("username").alias("_name")).distinct().withColumn(
         "_taken", F.lit(True)
     )
-    rows = registrations.withColumn("_name", fold_name("username")).join(
-        taken, "_name", "left"
+    rows = salted_join(
+        registrations.withColumn("_name", fold_name("username")), taken, "_name", "left"
     )
     early = (
         F.when(F.col("_name").isNull() | (F.col("_name") == ""), F.lit("missing_name"))
@@ -149,7 +149,7 @@ def resolve_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
         fold_name("username").alias("_name"), F.col("id"), F.col("isadmin")
     )
     rows = requests.select("seq", "username", fold_name("username").alias("_name"))
-    joined = rows.join(acc, "_name", "left")
+    joined = salted_join(rows, acc, "_name", "left")
     return joined.select(
         "seq",
         "username",
@@ -181,7 +181,8 @@ def book_submission(
         price.alias("price"),
         *[split_words(n).alias(n) for n in RELATED_LISTS],
         F.array(split_words("category")).alias("categories"),
-    ).join(known, "asin", "left")
+    )
+    shaped = salted_join(shaped, known, "asin", "left")
     early = (
         F.when(F.col("asin").isNull() | (F.col("asin") == ""), F.lit("missing_asin"))
         .when(F.col("price").isNull(), F.lit("bad_price"))

@@ -244,7 +244,7 @@ def category_shelves(
 def apply_category_ranks(
     books: DataFrame, categories: DataFrame, per_category: int = 10
 ) -> DataFrame:
-    """Write category ranks into salesRank, returning `(seq, asin, salesRank)` for every row.
+    """Write category ranks into salesRank, returning every catalogue row.
 
     `categories` has `pos` and `category`. A rank goes to the lowest-seq row
     of its asin and replaces the whole map; when a row receives several, the
@@ -264,11 +264,10 @@ def apply_category_ranks(
         "seq",
         F.create_map(F.col("w.category"), F.col("w.rank").cast("bigint")).alias("_new"),
     )
-    return (
-        books.select("seq", "asin", "salesRank")
-        .join(target, "seq", "left")
-        .select("seq", "asin", F.coalesce("_new", "salesRank").alias("salesRank"))
+    updated = books.join(target, "seq", "left").withColumn(
+        "salesRank", F.coalesce("_new", "salesRank")
     )
+    return updated.select(*books.columns)
 
 
 def first_rows(books: DataFrame) -> DataFrame:

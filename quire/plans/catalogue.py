@@ -141,11 +141,17 @@ SELECT seq, asin, CAST(cardinality(salesRank) AS INTEGER) AS n_ranks FROM books
 """
 
 
-def home_page(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """The home page's shelves and its list of ranked books."""
+def home_page(
+    spark: SparkSession, base: str, out_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The home page's shelves and its list of ranked books, stored and read back."""
+    out_dir = out_dir or work_dir(spark, "home_page")
     books = read_table(spark, base, "books")
     shelves = cat.category_shelves(books, read_table(spark, base, "shelf_categories"))
-    return shelves, cat.ranked_books(books)
+    return (
+        files.materialize(shelves, f"{out_dir}/shelves"),
+        files.materialize(cat.ranked_books(books), f"{out_dir}/ranked_books"),
+    )
 
 
 def home_page_shelves(spark: SparkSession, base: str) -> DataFrame:
@@ -173,8 +179,7 @@ def catalogue_rank_assignment(
     out_dir = out_dir or work_dir(spark, "catalogue")
     books = read_table(spark, base, "books")
     updated = cat.apply_category_ranks(books, read_table(spark, base, "shelf_categories"))
-    full = books.drop("salesRank").join(updated.select("seq", "salesRank"), "seq")
-    stored = files.materialize(full.select(*books.columns), f"{out_dir}/books")
+    stored = files.materialize(updated, f"{out_dir}/books")
     return stored.select("seq", "asin", "salesRank")
 
 

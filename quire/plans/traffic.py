@@ -172,15 +172,18 @@ def dashboard(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The traffic dashboard: classified heat-map grid, daily trend, most-viewed books.
 
-    The grid is also written as a TSV headed day, hour, value.
+    All three are stored under `out_dir` and returned as read back; the grid
+    is also written as a TSV headed day, hour, value.
     """
     out_dir = out_dir or work_dir(spark, "dashboard")
     log = logs(spark, base)
     grid = tr.heatmap_classes(tr.heatmap_grid(tr.heatmap_events(log)))
     stored = files.materialize(grid, f"{out_dir}/grid")
     files.write_heatmap_tsv(stored, f"{out_dir}/heatmap_tsv")
-    trend = tr.daily_traffic_filled(log, start, end)
-    top = tr.top_viewed_books(log, read_table(spark, base, "books"), k)
+    trend = files.materialize(tr.daily_traffic_filled(log, start, end), f"{out_dir}/trend")
+    top = files.materialize(
+        tr.top_viewed_books(log, read_table(spark, base, "books"), k), f"{out_dir}/top_viewed"
+    )
     return stored, trend, top
 
 

@@ -209,3 +209,41 @@ pairs AS (SELECT path[k] AS parent, path[k + 1] AS child FROM i WHERE k >= 2 AND
 SELECT parent, list_sort(list(DISTINCT child)) AS children
 FROM pairs WHERE parent IS NOT NULL AND child IS NOT NULL GROUP BY parent
 """
+
+
+BOOK_OVERVIEW_SQL = """
+WITH f AS (SELECT asin, title, price, related FROM (
+             SELECT *, row_number() OVER (PARTITION BY asin ORDER BY seq) AS rn FROM books) WHERE rn = 1),
+ids AS (SELECT DISTINCT asin FROM books),
+r AS (SELECT asin, count(*) AS review_count,
+             round_even(avg(overall)::DOUBLE * 100, 0) / 100 AS rating FROM reviews GROUP BY asin),
+lists AS (
+  SELECT asin, 'also_bought' AS rel, unnest(related.also_bought) AS rid FROM f WHERE related IS NOT NULL
+  UNION ALL SELECT asin, 'also_viewed', unnest(related.also_viewed) FROM f WHERE related IS NOT NULL
+  UNION ALL SELECT asin, 'buy_after_viewing', unnest(related.buy_after_viewing) FROM f WHERE related IS NOT NULL),
+res AS (SELECT l.asin, l.rel, list_sort(list(DISTINCT l.rid)) AS ids
+        FROM lists l JOIN ids ON ids.asin = l.rid GROUP BY l.asin, l.rel)
+SELECT f.asin, f.title, f.price, coalesce(r.review_count, 0) AS review_count, r.rating,
+       coalesce(ab.ids, []::VARCHAR[]) AS also_bought,
+       coalesce(av.ids, []::VARCHAR[]) AS also_viewed,
+       coalesce(bv.ids, []::VARCHAR[]) AS buy_after_viewing
+FROM f LEFT JOIN r ON r.asin = f.asin
+LEFT JOIN res ab ON ab.asin = f.asin AND ab.rel = 'also_bought'
+LEFT JOIN res av ON av.asin = f.asin AND av.rel = 'also_viewed'
+LEFT JOIN res bv ON bv.asin = f.asin AND bv.rel = 'buy_after_viewing'
+"""
+
+CATALOGUE_RANK_ASSIGNMENT_SQL = """
+WITH m AS (
+  SELECT DISTINCT sc.category, sc.pos, b.seq, b.asin
+  FROM books b, unnest(b.categories) AS p(path), unnest(p.path) AS e(element), shelf_categories sc
+  WHERE e.element = sc.category),
+r AS (SELECT category, pos, asin, row_number() OVER (PARTITION BY category ORDER BY seq) AS rank FROM m),
+w AS (SELECT asin, arg_max(category, pos * 100 + rank) AS category, arg_max(rank, pos * 100 + rank) AS rank
+      FROM r WHERE rank <= 10 GROUP BY asin),
+lo AS (SELECT asin, min(seq) AS seq FROM books GROUP BY asin)
+SELECT b.seq, b.asin,
+       CASE WHEN w.asin IS NOT NULL AND lo.seq = b.seq THEN MAP([w.category], [CAST(w.rank AS BIGINT)])
+            ELSE b.salesRank END AS salesRank
+FROM books b JOIN lo ON lo.asin = b.asin LEFT JOIN w ON w.asin = b.asin
+"""

@@ -52,6 +52,11 @@ CASES = {
     "most_helpful_reviews": (reviews.most_helpful_reviews, reviews.MOST_HELPFUL_REVIEWS_SQL),
     "category_daily_views": (traffic.category_daily_views, traffic.CATEGORY_DAILY_VIEWS_SQL),
     "reviewer_activity": (reviews.reviewer_activity, reviews.REVIEWER_ACTIVITY_SQL),
+    "book_overview": (catalogue.book_overview, catalogue.BOOK_OVERVIEW_SQL),
+    "catalogue_rank_assignment": (
+        catalogue.catalogue_rank_assignment,
+        catalogue.CATALOGUE_RANK_ASSIGNMENT_SQL,
+    ),
 }
 
 

@@ -264,3 +264,15 @@ m AS (SELECT DISTINCT sc.category, b.asin
       WHERE e.element = sc.category)
 SELECT v.date, m.category, count(*) AS views FROM v JOIN m ON m.asin = v.asin GROUP BY v.date, m.category
 """
+
+
+SEARCH_KEYWORD_COUNTS_SQL = """
+WITH s AS (
+  SELECT response FROM request_logs
+  WHERE json_valid(response) AND json_type(response) = 'OBJECT'
+    AND list_contains(json_keys(response), 'search_keyword'))
+SELECT json_extract_string(response, '$.search_keyword') AS keyword, count(*) AS searches,
+       avg(CASE WHEN json_type(response, '$.results_length') IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+                THEN CAST(json_extract(response, '$.results_length') AS DOUBLE) END) AS avg_results
+FROM s GROUP BY 1
+"""

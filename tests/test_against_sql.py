@@ -53,6 +53,7 @@ CASES = {
     "category_daily_views": (traffic.category_daily_views, traffic.CATEGORY_DAILY_VIEWS_SQL),
     "reviewer_activity": (reviews.reviewer_activity, reviews.REVIEWER_ACTIVITY_SQL),
     "book_overview": (catalogue.book_overview, catalogue.BOOK_OVERVIEW_SQL),
+    "search_keyword_counts": (traffic.search_keyword_counts, traffic.SEARCH_KEYWORD_COUNTS_SQL),
     "catalogue_rank_assignment": (
         catalogue.catalogue_rank_assignment,
         catalogue.CATALOGUE_RANK_ASSIGNMENT_SQL,

@@ -73,3 +73,19 @@ def related_book_components(spark: SparkSession, base: str) -> DataFrame:
 def related_books_within_hops(spark: SparkSession, base: str, h: int = 2) -> DataFrame:
     """Catalogue books reachable within h related-book links, with the fewest steps."""
     return gr.within_hops(gr.related_edges(read_table(spark, base, "books")), h)
+
+
+RELATED_BOOKS_WITHIN_TWO_HOPS_SQL = """
+WITH lists AS (
+  SELECT asin, related.also_bought AS ids FROM books WHERE related IS NOT NULL
+  UNION ALL SELECT asin, related.also_viewed FROM books WHERE related IS NOT NULL
+  UNION ALL SELECT asin, related.buy_after_viewing FROM books WHERE related IS NOT NULL
+  UNION ALL SELECT asin, related.bought_together FROM books WHERE related IS NOT NULL),
+raw AS (SELECT asin AS src, unnest(ids) AS dst FROM lists WHERE ids IS NOT NULL),
+e AS (SELECT DISTINCT src, dst FROM raw
+      WHERE src <> dst AND dst IN (SELECT asin FROM books)),
+steps AS (SELECT src AS asin, dst AS reached_asin, 1 AS hops FROM e
+          UNION ALL
+          SELECT e1.src, e2.dst, 2 FROM e e1 JOIN e e2 ON e1.dst = e2.src WHERE e1.src <> e2.dst)
+SELECT asin, reached_asin, CAST(min(hops) AS INTEGER) AS hops FROM steps GROUP BY asin, reached_asin
+"""

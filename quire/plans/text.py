@@ -154,3 +154,24 @@ def review_rating_from_text(spark: SparkSession, base: str) -> DataFrame:
     model = rating_model.fit_rating_model(_reviews(spark, base))
     subs = read_table(spark, base, "review_submissions")
     return rating_model.predict_ratings(model, subs, keep=["seq", "asin"])
+
+
+REVIEW_TOKENS_SQL = f"""
+WITH d AS (SELECT idx, asin, {_TOKENS_SQL} AS toks FROM reviews)
+SELECT idx, asin, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS token FROM d
+"""
+
+_SCORED_SQL = f"""
+WITH d AS (SELECT row_number() OVER () AS doc, idx, {_TOKENS_SQL} AS toks FROM reviews),
+t AS (SELECT doc, idx, unnest(toks) AS term FROM d),
+tf AS (SELECT doc, idx, term, count(*) AS tf FROM t GROUP BY doc, idx, term),
+s AS (SELECT term, sum(tf) AS total, count(*) AS df FROM tf GROUP BY term),
+v AS (SELECT term, df, row_number() OVER (ORDER BY total DESC, term) AS rank FROM s),
+n AS (SELECT count(*) AS n FROM reviews),
+scored AS (SELECT tf.idx, tf.term, tf.tf, ln((n.n + 1.0) / (v.df + 1.0)) AS idf
+           FROM tf JOIN v ON v.term = tf.term, n WHERE v.rank <= 262144)
+"""
+
+TERM_COUNTS_SQL = _SCORED_SQL + "SELECT idx, term, tf FROM scored"
+
+REVIEW_TFIDF_SQL = _SCORED_SQL + "SELECT idx, term, tf, idf, tf * idf AS tfidf FROM scored"

@@ -53,6 +53,13 @@ CASES = {
     "category_daily_views": (traffic.category_daily_views, traffic.CATEGORY_DAILY_VIEWS_SQL),
     "reviewer_activity": (reviews.reviewer_activity, reviews.REVIEWER_ACTIVITY_SQL),
     "book_overview": (catalogue.book_overview, catalogue.BOOK_OVERVIEW_SQL),
+    "review_tokens": (text.review_tokens, text.REVIEW_TOKENS_SQL),
+    "term_counts": (text.term_counts, text.TERM_COUNTS_SQL),
+    "review_tfidf": (text.review_tfidf, text.REVIEW_TFIDF_SQL),
+    "related_books_within_hops": (
+        enrich.related_books_within_hops,
+        enrich.RELATED_BOOKS_WITHIN_TWO_HOPS_SQL,
+    ),
     "search_keyword_counts": (traffic.search_keyword_counts, traffic.SEARCH_KEYWORD_COUNTS_SQL),
     "catalogue_rank_assignment": (
         catalogue.catalogue_rank_assignment,

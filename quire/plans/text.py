@@ -175,3 +175,17 @@ scored AS (SELECT tf.idx, tf.term, tf.tf, ln((n.n + 1.0) / (v.df + 1.0)) AS idf
 TERM_COUNTS_SQL = _SCORED_SQL + "SELECT idx, term, tf FROM scored"
 
 REVIEW_TFIDF_SQL = _SCORED_SQL + "SELECT idx, term, tf, idf, tf * idf AS tfidf FROM scored"
+
+TFIDF_SCORE_SUBMISSIONS_SQL = f"""
+WITH d AS (SELECT row_number() OVER () AS doc, {_TOKENS_SQL} AS toks FROM reviews),
+t AS (SELECT doc, unnest(toks) AS term FROM d),
+tf AS (SELECT doc, term, count(*) AS tf FROM t GROUP BY doc, term),
+s AS (SELECT term, sum(tf) AS total, count(*) AS df FROM tf GROUP BY term),
+v AS (SELECT term, df, row_number() OVER (ORDER BY total DESC, term) AS rank FROM s),
+n AS (SELECT count(*) AS n FROM reviews),
+sub AS (SELECT seq, {_TOKENS_SQL} AS toks FROM review_submissions),
+st AS (SELECT seq, unnest(toks) AS term FROM sub),
+stf AS (SELECT seq, term, count(*) AS tf FROM st GROUP BY seq, term)
+SELECT stf.seq, stf.term, stf.tf, stf.tf * ln((n.n + 1.0) / (v.df + 1.0)) AS tfidf
+FROM stf JOIN v ON v.term = stf.term, n WHERE v.rank <= 262144
+"""

@@ -115,3 +115,20 @@ i AS (SELECT line_no, parts, generate_subscripts(parts, 1) AS k FROM p)
 SELECT line_no, CAST(k - 1 AS INTEGER) AS pos, parts[k] AS asin FROM i
 WHERE parts[k] <> '' AND parts[k] NOT IN (SELECT asin FROM bookinfo)
 """
+
+
+# The run date is today's date, as the job's default.
+REVIEW_SUBMISSION_SQL = """
+WITH s AS (
+  SELECT *, CASE WHEN asin IS NULL OR asin = '' THEN 'missing_asin'
+                 WHEN overall IS NULL OR trim(overall) NOT IN ('1', '2', '3', '4', '5') THEN 'bad_rating'
+            END AS reason
+  FROM review_submissions),
+a AS (SELECT seq, row_number() OVER (ORDER BY seq) AS n FROM s WHERE reason IS NULL),
+m AS (SELECT coalesce(max(idx), 0) AS base FROM reviews)
+SELECT s.seq, s.reason IS NULL AS accepted, s.reason, m.base + a.n AS idx, s.asin,
+       CASE WHEN s.reason IS NULL THEN CAST(trim(s.overall) AS INTEGER) END AS overall,
+       coalesce(s.reviewerName, 'Guest') AS reviewerName,
+       CASE WHEN s.reason IS NULL THEN strftime(current_date, '%m %d, %Y') END AS reviewTime
+FROM s LEFT JOIN a ON a.seq = s.seq, m
+"""

@@ -54,6 +54,8 @@ CASES = {
     "reviewer_activity": (reviews.reviewer_activity, reviews.REVIEWER_ACTIVITY_SQL),
     "book_overview": (catalogue.book_overview, catalogue.BOOK_OVERVIEW_SQL),
     "review_tokens": (text.review_tokens, text.REVIEW_TOKENS_SQL),
+    "review_submission": (updates.review_submission, updates.REVIEW_SUBMISSION_SQL),
+    "tfidf_score_submissions": (text.tfidf_score_submissions, text.TFIDF_SCORE_SUBMISSIONS_SQL),
     "term_counts": (text.term_counts, text.TERM_COUNTS_SQL),
     "review_tfidf": (text.review_tfidf, text.REVIEW_TFIDF_SQL),
     "related_books_within_hops": (

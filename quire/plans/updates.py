@@ -132,3 +132,24 @@ SELECT s.seq, s.reason IS NULL AS accepted, s.reason, m.base + a.n AS idx, s.asi
        CASE WHEN s.reason IS NULL THEN strftime(current_date, '%m %d, %Y') END AS reviewTime
 FROM s LEFT JOIN a ON a.seq = s.seq, m
 """
+
+BOOK_SUBMISSION_SQL = r"""
+WITH s AS (
+  SELECT *,
+         CASE WHEN regexp_matches(trim(price), '^[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))$')
+              THEN TRY_CAST(trim(price) AS DOUBLE) END AS p
+  FROM book_submissions),
+e AS (SELECT s.*, CASE WHEN asin IS NULL OR asin = '' THEN 'missing_asin'
+                       WHEN p IS NULL THEN 'bad_price'
+                       WHEN asin IN (SELECT asin FROM books) THEN 'exists' END AS early
+      FROM s),
+f AS (SELECT e.*, CASE WHEN early IS NULL AND seq <> min(CASE WHEN early IS NULL THEN seq END) OVER (PARTITION BY asin)
+                       THEN 'duplicate_in_batch' ELSE early END AS reason FROM e)
+SELECT seq, reason IS NULL AS accepted, reason, asin, p AS price,
+       list_filter(string_split(coalesce(also_bought, ''), ' '), lambda x: x <> '') AS also_bought,
+       list_filter(string_split(coalesce(also_viewed, ''), ' '), lambda x: x <> '') AS also_viewed,
+       list_filter(string_split(coalesce(buy_after_viewing, ''), ' '), lambda x: x <> '') AS buy_after_viewing,
+       list_filter(string_split(coalesce(bought_together, ''), ' '), lambda x: x <> '') AS bought_together,
+       [list_filter(string_split(coalesce(category, ''), ' '), lambda x: x <> '')] AS categories
+FROM f
+"""

@@ -55,6 +55,7 @@ CASES = {
     "book_overview": (catalogue.book_overview, catalogue.BOOK_OVERVIEW_SQL),
     "review_tokens": (text.review_tokens, text.REVIEW_TOKENS_SQL),
     "review_submission": (updates.review_submission, updates.REVIEW_SUBMISSION_SQL),
+    "book_submission": (updates.book_submission, updates.BOOK_SUBMISSION_SQL),
     "tfidf_score_submissions": (text.tfidf_score_submissions, text.TFIDF_SCORE_SUBMISSIONS_SQL),
     "term_counts": (text.term_counts, text.TERM_COUNTS_SQL),
     "review_tfidf": (text.review_tfidf, text.REVIEW_TFIDF_SQL),

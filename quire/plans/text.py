@@ -189,3 +189,16 @@ stf AS (SELECT seq, term, count(*) AS tf FROM st GROUP BY seq, term)
 SELECT stf.seq, stf.term, stf.tf, stf.tf * ln((n.n + 1.0) / (v.df + 1.0)) AS tfidf
 FROM stf JOIN v ON v.term = stf.term, n WHERE v.rank <= 262144
 """
+
+TFIDF_MAP_BY_REVIEW_SQL = f"""
+WITH d AS (SELECT row_number() OVER () AS doc, idx, asin, reviewerID, {_TOKENS_SQL} AS toks FROM reviews),
+t AS (SELECT doc, unnest(toks) AS term FROM d),
+tf AS (SELECT doc, term, count(*) AS tf FROM t GROUP BY doc, term),
+s AS (SELECT term, sum(tf) AS total, count(*) AS df FROM tf GROUP BY term),
+v AS (SELECT term, df, row_number() OVER (ORDER BY total DESC, term) AS rank FROM s),
+n AS (SELECT count(*) AS n FROM reviews),
+w AS (SELECT tf.doc, map_from_entries(list(struct_pack(k := tf.term, v := tf.tf * ln((n.n + 1.0) / (v.df + 1.0))))) AS m
+      FROM tf JOIN v ON v.term = tf.term, n WHERE v.rank <= 262144 GROUP BY tf.doc)
+SELECT d.idx, d.asin, d.reviewerID, coalesce(w.m, MAP {{}}::MAP(VARCHAR, DOUBLE)) AS weights
+FROM d LEFT JOIN w ON w.doc = d.doc
+"""

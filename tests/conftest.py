@@ -7,9 +7,10 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +62,12 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 def _norm_value(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.ndarray):
+        if v.ndim == 0:
+            return _norm_value(v.item())
+        return str([_norm_value(x) for x in v])
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, datetime.datetime):
         v = v.replace(tzinfo=None)
         return v.date().isoformat() if v.time() == datetime.time(0) else v.isoformat()
@@ -69,6 +76,9 @@ def _norm_value(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, dict):
+        # DuckDB hands maps over as {"key": [...], "value": [...]}.
+        if set(v) == {"key", "value"} and not isinstance(v["key"], str) and v["key"] is not None:
+            v = dict(zip(list(v["key"]), list(v["value"])))
         return str(sorted((k, _norm_value(x)) for k, x in v.items()))
     if hasattr(v, "__len__") and not isinstance(v, str):
         return str([_norm_value(x) for x in v])

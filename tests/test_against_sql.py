@@ -54,6 +54,7 @@ CASES = {
     "reviewer_activity": (reviews.reviewer_activity, reviews.REVIEWER_ACTIVITY_SQL),
     "book_overview": (catalogue.book_overview, catalogue.BOOK_OVERVIEW_SQL),
     "review_tokens": (text.review_tokens, text.REVIEW_TOKENS_SQL),
+    "tfidf_map_by_review": (text.tfidf_map_by_review, text.TFIDF_MAP_BY_REVIEW_SQL),
     "review_submission": (updates.review_submission, updates.REVIEW_SUBMISSION_SQL),
     "book_submission": (updates.book_submission, updates.BOOK_SUBMISSION_SQL),
     "tfidf_score_submissions": (text.tfidf_score_submissions, text.TFIDF_SCORE_SUBMISSIONS_SQL),

@@ -89,3 +89,24 @@ steps AS (SELECT src AS asin, dst AS reached_asin, 1 AS hops FROM e
           SELECT e1.src, e2.dst, 2 FROM e e1 JOIN e e2 ON e1.dst = e2.src WHERE e1.src <> e2.dst)
 SELECT asin, reached_asin, CAST(min(hops) AS INTEGER) AS hops FROM steps GROUP BY asin, reached_asin
 """
+
+
+# Every node reaches itself and its neighbours' reach; a component is named by
+# its smallest reachable asin.
+RELATED_BOOK_COMPONENTS_SQL = """
+WITH RECURSIVE lists AS (
+  SELECT asin, related.also_bought AS ids FROM books WHERE related IS NOT NULL
+  UNION ALL SELECT asin, related.also_viewed FROM books WHERE related IS NOT NULL
+  UNION ALL SELECT asin, related.buy_after_viewing FROM books WHERE related IS NOT NULL
+  UNION ALL SELECT asin, related.bought_together FROM books WHERE related IS NOT NULL),
+raw AS (SELECT asin AS src, unnest(ids) AS dst FROM lists WHERE ids IS NOT NULL),
+d AS (SELECT DISTINCT src, dst FROM raw WHERE src <> dst AND dst IN (SELECT asin FROM books)),
+e AS (SELECT src, dst FROM d UNION SELECT dst, src FROM d),
+nodes AS (SELECT DISTINCT asin AS n FROM books),
+reach(src, dst) AS (
+  SELECT n, n FROM nodes
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN e ON e.src = r.dst),
+comp AS (SELECT src AS asin, min(dst) AS component FROM reach GROUP BY src)
+SELECT asin, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""

@@ -60,6 +60,10 @@ CASES = {
     "tfidf_score_submissions": (text.tfidf_score_submissions, text.TFIDF_SCORE_SUBMISSIONS_SQL),
     "term_counts": (text.term_counts, text.TERM_COUNTS_SQL),
     "review_tfidf": (text.review_tfidf, text.REVIEW_TFIDF_SQL),
+    "related_book_components": (
+        enrich.related_book_components,
+        enrich.RELATED_BOOK_COMPONENTS_SQL,
+    ),
     "related_books_within_hops": (
         enrich.related_books_within_hops,
         enrich.RELATED_BOOKS_WITHIN_TWO_HOPS_SQL,

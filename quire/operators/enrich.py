@@ -60,7 +60,8 @@ def scrape_bookinfo(lines: DataFrame, pages: DataFrame) -> DataFrame:
     """
     ids = id_list_pieces(lines, keep_empty=False)
     details = extract_title_author(latest_pages(pages)).withColumn("_page", F.lit(True))
-    joined = ids.join(details, "asin", "left")
+    # A list may repeat one id many times: a hot key, salted.
+    joined = salted_join(ids, details, "asin", "left")
     status = (
         F.when(F.col("_page").isNull(), F.lit("no_page"))
         .when(F.col("title").isNull(), F.lit("no_title"))

@@ -91,3 +91,24 @@ def test_repeating_a_book_batch_adds_nothing(spark, odd):
     assert again.count() == 0
     result, _ = up.book_submission(subs, books)
     assert result.count() == subs.count()
+
+
+# Made-up page text: letters, spaces, entities' characters and line breaks.
+titles = st.text(alphabet=st.sampled_from(list("ab Zé&<>\"'\n")), min_size=0, max_size=20)
+
+
+@settings(max_examples=50, deadline=None)
+@given(titles, titles)
+def test_page_extraction_recovers_escaped_text(title, author):
+    import html
+
+    from quire.functions.html import element_text
+
+    page = (
+        "<html><head><script>var x = '<h1 id=\"title\">decoy</h1>';</script></head><body>"
+        f"<h1 id=\"title\"><b>{html.escape(title)}</b></h1>"
+        f"<span class=\"author\">no</span><span class=\"author notFaded\">{html.escape(author)}</span>"
+        "</body></html>"
+    )
+    assert element_text(page, "h1", "id", "title") == title.replace("\n", "")
+    assert element_text(page, "span", "class", "author notFaded") == author.replace("\n", "")

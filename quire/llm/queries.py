@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import decontaminate, language, quality, vectors
+from quire.llm import decontaminate, language, quality, toxicity, vectors
 from quire.sources.tables import read_table
 
 
@@ -46,3 +46,11 @@ def document_language(spark: SparkSession, base: str) -> DataFrame:
     models = language.train_languages(docs.where(_share(4) != 2))
     found = language.identify_language(docs, models)
     return found.select("doc_id", (_share(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's toxicity, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    model = toxicity.train_toxicity(docs.where(_share(4) != 2), read_table(spark, base, "labels"))
+    found = toxicity.score_toxicity(docs, model)
+    return found.select("doc_id", (_share(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -7,11 +7,14 @@ search hit.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import decontaminate, language, quality, toxicity, vectors
-from quire.sources.tables import read_table
+from quire.llm import decontaminate, language, pieces, quality, toxicity, vectors, warc
+from quire.sources.tables import read_table, work_dir
 
 
 def _share(parts: int):
@@ -54,3 +57,21 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     model = toxicity.train_toxicity(docs.where(_share(4) != 2), read_table(spark, base, "labels"))
     found = toxicity.score_toxicity(docs, model)
     return found.select("doc_id", (_share(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def archive_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write every stored page to WARC archives and list what they hold."""
+    path = work_dir(spark, "archives")
+    warc.write_archives(read_table(spark, base, "pages"), path)
+    found = warc.read_archives(spark, path).where("gap is null")
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def _piece_model() -> bytes:
+    """The public 32,000-piece vocabulary in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
+def document_pieces(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's three best segmentations into pieces."""
+    return pieces.encode_texts(read_table(spark, base, "documents").select("doc_id", "text"), _piece_model()).drop("text")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators.catalogue import related_books
-from quire.operators.skew import salted_join
 from quire.sources.tables import require_checkpoint_dir
 
 
@@ -26,55 +25,56 @@ def related_edges(books: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, max_iterations: int = 200
-) -> DataFrame:
-    """`(node, component)`: the smallest node id of each node's undirected component.
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """`(node, label)`: the smallest node id of each node's undirected component.
 
-    Minimum-label propagation with shortcutting: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label. Labels always name a node of the same component, so the
-    shortcut is safe, and it shrinks long chains quickly. Stops when no
-    label changes.
+    Works on edges alone and ends with a star around each component's smallest
+    node. Every round links, for each node, its larger neighbours to the
+    smallest node it knows, then its smaller ones, which shortens paths of any
+    shape about by half. Ids can be of any type that sorts. A node with very
+    many neighbours is a hot key of the joins, whose large partitions adaptive
+    execution splits.
     """
     require_checkpoint_dir(nodes.sparkSession)
-    # The undirected edge list is derived once and stored, not re-derived
-    # from its sources in every round.
-    both = (
-        edges.select("src", "dst")
-        .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    # From the larger to the smaller node.
+    links = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
         .distinct()
         .checkpoint()
     )
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        # A high-degree node is a hot key of the edge list.
-        from_neighbours = salted_join(
-            both, labels.withColumnRenamed("node", "src"), "src", "inner"
-        ).select(F.col("dst").alias("node"), F.lit(None).cast("string").alias("old"), "label")
-        hashed = (
-            labels.select("node", F.col("label").alias("old"), "label")
-            .unionByName(from_neighbours)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
-        )
-        # Shortcut: take the label's own label. Every node of a large cluster
-        # can share one label, so this join key is hot and is salted.
-        hop = hashed.select(F.col("node").alias("label"), F.col("label").alias("_ll"))
-        new = (
-            salted_join(hashed, hop, "label", "left")
-            .select(
-                "node",
-                F.least("label", F.coalesce("_ll", "label")).alias("label"),
-                "old",
-            )
-            .withColumn("changed", F.col("label") != F.col("old"))
-            .checkpoint()
-        )
-        labels = new.select("node", "label")
-        if new.where("changed").limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_iterations} rounds")
+    state = None
+    while (new := _fingerprint(links)) != state:
+        state = new
+        links = _link_smaller(_link_larger(links)).checkpoint()
+    return nodes.join(links.select(F.col("u").alias("node"), "v"), "node", "left").select(
+        "node", F.coalesce("v", "node").alias("label")
+    )
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Row count and an order-free sum of hashes; equal when a round changed nothing."""
+    hashed = F.xxhash64("u", "v").cast("decimal(38, 0)")
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(hashed)).first())
+
+
+def _link_larger(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of the node and its neighbours."""
+    # Larger neighbours reach the node through `links`; its smallest neighbour,
+    # if smaller than the node itself, is one that the node links to.
+    least = links.groupBy("u").agg(F.min("v").alias("least")).withColumnRenamed("u", "v")
+    return links.join(least, "v", "left").select("u", F.coalesce("least", "v").alias("v")).distinct()
+
+
+def _link_smaller(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = links.groupBy("u").agg(F.min("v").alias("least"))
+    others = links.join(least, "u").where(F.col("v") != F.col("least"))
+    return (
+        others.select(F.col("v").alias("u"), F.col("least").alias("v"))
+        .unionByName(least.select("u", F.col("least").alias("v")))
+        .distinct()
+    )
 
 
 def related_book_components(books: DataFrame) -> DataFrame:
@@ -102,9 +102,9 @@ def within_hops(edges: DataFrame, h: int = 2) -> DataFrame:
     ).checkpoint()
     frontier = reached
     for step in range(2, h + 1):
-        # A popular book is reached from many others: a hot key, salted.
         nxt = (
-            salted_join(frontier.withColumnRenamed("reached_asin", "src"), e, "src", "inner")
+            frontier.withColumnRenamed("reached_asin", "src")
+            .join(e, "src")
             .select("asin", F.col("dst").alias("reached_asin"))
             .where(F.col("asin") != F.col("reached_asin"))
             .distinct()

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from quire.functions import review_tokens
 from quire.operators.ordering import with_row_number
-from quire.operators.skew import salted_join
 
 # Spark ML CountVectorizer's default vocabulary size.
 DEFAULT_VOCAB_SIZE = 1 << 18
@@ -127,10 +126,7 @@ def fit_tfidf(corpus: Corpus, vocab_size: int = DEFAULT_VOCAB_SIZE) -> TfidfMode
 def score_terms(tf: DataFrame, model: TfidfModel) -> DataFrame:
     """Keep vocabulary terms of per-document counts and add idf and tf * idf."""
     v = model.vocab.select("term", "rank", "idf")
-    # A common word appears in most documents; its rows are split over
-    # salts. The vocabulary's document frequency is its row count in `tf`.
-    counts = model.vocab.select("term", F.col("df").alias("_n"))
-    return salted_join(tf, v, "term", "inner", counts=counts).withColumn(
+    return tf.join(v, "term").withColumn(
         "tfidf", F.col("tf") * F.col("idf")
     )
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from quire.functions import fold_name, parse_form_number, parse_rating, split_words
 from quire.operators.ordering import with_row_number
-from quire.operators.skew import salted_join
 from quire.sources.tables import RELATED_LISTS, REVIEWS_SCHEMA
 
 
@@ -29,9 +28,7 @@ def _first_in_batch(rows: DataFrame, key: str, eligible: str = "_ok") -> DataFra
         .groupBy(key)
         .agg(F.min("seq").alias("_min_seq"))
     )
-    # A name or id repeated by much of the batch, or missing on much of it,
-    # is a hot key of the join back; it is salted.
-    return salted_join(rows, firsts, key, "left").withColumn(
+    return rows.join(firsts, key, "left").withColumn(
         "_first", F.coalesce(F.col("seq") == F.col("_min_seq"), F.lit(False))
     ).drop("_min_seq")
 
@@ -108,9 +105,7 @@ def account_registration(
     taken = accounts.select(fold_name("username").alias("_name")).distinct().withColumn(
         "_taken", F.lit(True)
     )
-    rows = salted_join(
-        registrations.withColumn("_name", fold_name("username")), taken, "_name", "left"
-    )
+    rows = registrations.withColumn("_name", fold_name("username")).join(taken, "_name", "left")
     early = (
         F.when(F.col("_name").isNull() | (F.col("_name") == ""), F.lit("missing_name"))
         .when(F.col("password").isNull(), F.lit("missing_password"))
@@ -149,7 +144,7 @@ def resolve_accounts(requests: DataFrame, accounts: DataFrame) -> DataFrame:
         fold_name("username").alias("_name"), F.col("id"), F.col("isadmin")
     )
     rows = requests.select("seq", "username", fold_name("username").alias("_name"))
-    joined = salted_join(rows, acc, "_name", "left")
+    joined = rows.join(acc, "_name", "left")
     return joined.select(
         "seq",
         "username",
@@ -182,7 +177,7 @@ def book_submission(
         *[split_words(n).alias(n) for n in RELATED_LISTS],
         F.array(split_words("category")).alias("categories"),
     )
-    shaped = salted_join(shaped, known, "asin", "left")
+    shaped = shaped.join(known, "asin", "left")
     early = (
         F.when(F.col("asin").isNull() | (F.col("asin") == ""), F.lit("missing_asin"))
         .when(F.col("price").isNull(), F.lit("bad_price"))

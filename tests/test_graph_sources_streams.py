@@ -73,6 +73,18 @@ def test_components_of_a_long_chain(spark):
     assert got["n039"] == "n000"
 
 
+def test_components_of_a_chain_in_falling_order_settle_quickly(spark, monkeypatch):
+    n = 400
+    chain = [0, *range(n - 1, 0, -1)]
+    e = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+    rounds = []
+    step = gr._link_smaller
+    monkeypatch.setattr(gr, "_link_smaller", lambda links: rounds.append(1) or step(links))
+    got = gr.connected_components(spark.range(n).toDF("node"), e).collect()
+    assert {r.label for r in got} == {0} and len(got) == n
+    assert len(rounds) < 15
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_graph_jobs_match_brute_force(spark, data_root, folder):
     base = f"{data_root}/{folder}"

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import decontaminate, language, pieces, quality, toxicity, vectors, warc
+from quire.llm import decontaminate, language, near_copies, pieces, quality, toxicity, vectors, warc
 from quire.sources.tables import read_table, work_dir
 
 
@@ -75,3 +75,8 @@ def _piece_model() -> bytes:
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Every document's three best segmentations into pieces."""
     return pieces.encode_texts(read_table(spark, base, "documents").select("doc_id", "text"), _piece_model()).drop("text")
+
+
+def near_copies_of_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share 85% of their four-word sequences."""
+    return near_copies.similar_documents(read_table(spark, base, "documents"), shingle=4, percent=85)

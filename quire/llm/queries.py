@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import decontaminate, language, near_copies, pieces, quality, toxicity, vectors, warc
+from quire.llm import decontaminate, language, near_copies, pieces, quality, repeats, toxicity, vectors, warc
 from quire.sources.tables import read_table, work_dir
 
 
@@ -80,3 +80,8 @@ def document_pieces(spark: SparkSession, base: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share 85% of their four-word sequences."""
     return near_copies.similar_documents(read_table(spark, base, "documents"), shingle=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages of 20 words that occur before."""
+    return repeats.kept_words(read_table(spark, base, "documents"), window=20)

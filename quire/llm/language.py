@@ -173,7 +173,8 @@ def train_languages(docs: DataFrame, max_grams: int = 4_000_000) -> LanguageMode
 
     Rows with a null language or text are left out. Grams rarer than one in
     `max_grams` of all are not kept, which bounds the models that tasks hold
-    whatever the size of the table.
+    whatever the size of the table. Without any training text there is no
+    model, and every text is `und`.
     """
     counts = gram_counts(docs).persist()
     total = counts.agg(F.sum("n")).first()[0] or 0
@@ -182,8 +183,6 @@ def train_languages(docs: DataFrame, max_grams: int = 4_000_000) -> LanguageMode
     langs = np.array(rows["lang"].to_pylist(), object)
     keys, n = rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy()
     names = sorted(set(langs))
-    if not names:
-        raise ValueError("training needs texts with a known language")
     return LanguageModels(names, [KneserNey.fit(keys[langs == x], n[langs == x]) for x in names])
 
 
@@ -206,6 +205,8 @@ def identify_language(docs: DataFrame, models: LanguageModels, doc_id: str = "do
             for words in split_words(pc.utf8_lower(batch.column(1)), letters, False):
                 n = len(words.offsets) - 1
                 loss, size = _losses(words, shared.value.models)
+                if not names:
+                    loss, lettered = np.zeros((n, 1)), np.zeros(len(batch), bool)
                 best = loss.argmin(1)
                 least = loss[np.arange(n), best]
                 score = 1 / np.exp((least[:, None] - loss) * np.minimum(size, 50)[:, None]).sum(1)
@@ -213,7 +214,7 @@ def identify_language(docs: DataFrame, models: LanguageModels, doc_id: str = "do
                 if limits is not None:
                     known &= least <= limits[best]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(words.first, n), pa.array([names[b] if k else "und" for b, k in zip(best, known)]), pa.array(np.where(known, score, 0.0)), pa.array(least)],
+                    [batch.column(0).slice(words.first, n), pa.array([names[b] if k else "und" for b, k in zip(best, known)], pa.string()), pa.array(np.where(known, score, 0.0)), pa.array(least)],
                     ["doc_id", "lang_pred", "score", "entropy"],
                 )
 
@@ -228,7 +229,7 @@ def _losses(words: Words, models: list[KneserNey]) -> tuple[np.ndarray, np.ndarr
     docs, kinds = words.docs, int(which.max()) + 1 if len(which) else 0
     size = np.bincount(docs, np.bincount(owner, minlength=kinds)[which], n)
     loss = [np.bincount(docs, np.bincount(owner, -m.log_prob(distinct)[at], kinds)[which], n) for m in models]
-    return np.stack(loss, 1) / np.maximum(size, 1)[:, None], size
+    return np.array(loss).reshape(len(models), n).T / np.maximum(size, 1)[:, None], size
 
 
 def calibrate_rejection(docs: DataFrame, models: LanguageModels, spread: float = 6.0) -> LanguageModels:

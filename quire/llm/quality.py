@@ -83,6 +83,7 @@ class QuadraticDiscriminant:
     inverses: np.ndarray  # of the Cholesky factors
     constants: np.ndarray  # log prior less half the log determinant
     scale: float  # evidence a statistic carries, 1 if all were independent
+    always: float | None = None  # the score of everything, if there was only one class to learn
 
     @classmethod
     def fit(cls, counts, sums, products, shrinkage: float = 0.05, scale: float = 0.5) -> QuadraticDiscriminant:
@@ -101,6 +102,8 @@ class QuadraticDiscriminant:
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """The posterior of class 1 for each row."""
+        if self.always is not None:
+            return np.full(len(x), self.always)
         log = [c - 0.5 * (((x - m) @ i.T) ** 2).sum(1) for m, i, c in zip(self.means, self.inverses, self.constants)]
         return 1 / (1 + np.exp(np.clip(self.scale * (log[0] - log[1]), -500, 500)))
 
@@ -122,8 +125,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", la
     """Fit the discriminant on every labelled document of `docs`.
 
     `labels` holds a document id and a label of 0 or 1; others are ignored, and
-    repeated equal labels of one document count once. Both classes need at
-    least one document.
+    repeated equal labels of one document count once. With documents of one
+    class only, everything scores as that class, and without any as 1.
     """
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("int").alias("y")).where("y in (0, 1)").distinct()
     size = len(STATISTICS)
@@ -138,7 +141,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", la
         .collect()  # one row for each of the two labels
     )
     if len(rows) < 2:
-        raise ValueError("training needs labelled documents of both classes")
+        none = np.zeros(0)
+        return QuadraticDiscriminant(none, none, none, 1.0, float(rows[0][0]) if rows else 1.0)
     products = np.zeros((2, size, size))
     for p, r in zip(products, rows):
         for (i, j), v in zip(pairs, r[3]):

@@ -67,14 +67,14 @@ def archive_pages(spark: SparkSession, base: str) -> DataFrame:
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def _piece_model() -> bytes:
+def piece_model() -> bytes:
     """The public 32,000-piece vocabulary in the folder that TOKENIZER_DIR names."""
     return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
 
 
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Every document's three best segmentations into pieces."""
-    return pieces.encode_texts(read_table(spark, base, "documents").select("doc_id", "text"), _piece_model()).drop("text")
+    return pieces.encode_texts(read_table(spark, base, "documents").select("doc_id", "text"), piece_model()).drop("text")
 
 
 def near_copies_of_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -145,8 +145,8 @@ def kept_words(docs: DataFrame, window: int = 20) -> DataFrame:
 def without_copies(docs: DataFrame, window: int = 20) -> DataFrame:
     """The documents with later copies of passages cut out of their texts.
 
-    All columns stay. What is kept keeps its white space; a text that only
-    repeats others becomes empty, one that repeats nothing stays as it is.
+    All columns stay. What is kept keeps its white space. A document that only
+    repeats others is left out; one that repeats nothing stays as it is.
     """
 
     def cut(batches):
@@ -162,4 +162,4 @@ def without_copies(docs: DataFrame, window: int = 20) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(words.first, n), pa.array(texts, pa.string())], ["doc_id", "_cut"])
 
     texts = later_copies(docs, window).mapInArrow(cut, "doc_id long, _cut string").dropDuplicates(["doc_id"])
-    return docs.join(texts, "doc_id", "left").withColumn("text", F.coalesce("_cut", "text")).select(docs.columns)
+    return docs.join(texts, "doc_id", "left").where("_cut is null or _cut != ''").withColumn("text", F.coalesce("_cut", "text")).select(docs.columns)

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.llm.recurring import recurring
@@ -186,9 +186,11 @@ def entries(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndar
 def _links(nodes: DataFrame, percent: int) -> DataFrame:
     """`(src, dst)`: links that connect whatever is similar, not all of them.
 
-    First every entry's sets are compared with one of them, the one with the
-    fewest shingles of its own. Most copies of a text are then in one
-    component, and only sets of different components are compared pair by pair.
+    First every entry's sets are compared with one of them, its hub, the one
+    with the fewest shingles of its own. Most copies of a text are then in one
+    component. What is left are similar sets in different components. Those
+    near a hub are found by what they both do differently from it, which in
+    a large group few sets share; the others by their entries again.
     """
     shared = nodes.sparkSession.sparkContext.broadcast(_frequent(nodes))
 
@@ -203,36 +205,78 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
     hubs = rows.groupBy("entry").agg(F.min(F.struct("private", "node", "n")).alias("hub"), F.count("*").alias("sets")).where("sets > 1")
     rows = stored(rows.join(hubs, "entry").select("entry", "node", "n", "private", "hub"), "shingle-index")
 
-    def close(n, private, other_n, other_private):
-        """Whether the sets can be similar, judged by their sizes and own shingles."""
-        most = F.least(n - private, other_n - other_private)
-        return most * 100 >= (n + other_n - most) * percent
-
     node, hub = F.col("node"), F.col("hub.node")
-    near = rows.where((node != hub) & close(F.col("n"), F.col("private"), F.col("hub.n"), F.col("hub.private")))
-    links = stored(_similar(near.select(node.alias("src"), hub.alias("dst")).distinct(), nodes, percent), "links-to-hubs")
+    compared = stored(_compared(rows.where(node != hub).select(node.alias("src"), hub.alias("dst")).distinct(), nodes, percent), "compared-with-hubs")
+    links = compared.where("similar").select("src", "dst")
     labels = stored(connected_components(nodes.select("node"), links), "first-components")
-    labelled = rows.select("entry", "node", "n", "private").join(labels, "node")
-    open_entries = labelled.groupBy("entry").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b").select("entry")
-    left = stored(labelled.join(open_entries, "entry"), "open-entries")
+    more = _by_differences(compared, labels, percent).unionByName(_by_entries(rows, compared, labels, percent)).distinct()
+    return links.unionByName(_compared(more, nodes, percent).where("similar").select("src", "dst"))
+
+
+def _by_entries(rows: DataFrame, compared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that share an entry, at least one of them far from its hub."""
+    far = compared.where("apart is null").select(F.col("src").alias("node"), F.col("dst").alias("hub"), F.lit(True).alias("far"))
+    every = rows.select("entry", "node", "n", "private", F.col("hub.node").alias("hub")).join(far, ["node", "hub"], "left").join(labels, "node")
+    open_entries = every.groupBy("entry").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.max("far").alias("c")).where("a != b and c").select("entry")
+    left = stored(every.join(open_entries, "entry"), "open-entries")
     a, b = left.alias("a"), left.alias("b")
+    most = F.least(F.col("a.n") - F.col("a.private"), F.col("b.n") - F.col("b.private"))
+    close = most * 100 >= (F.col("a.n") + F.col("b.n") - most) * percent
     apart = (F.col("a.entry") == F.col("b.entry")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.label") != F.col("b.label"))
-    pairs = a.join(b, apart & close(F.col("a.n"), F.col("a.private"), F.col("b.n"), F.col("b.private")))
-    return links.unionByName(_similar(pairs.select(F.col("a.node").alias("src"), F.col("b.node").alias("dst")).distinct(), nodes, percent))
+    return a.join(b, apart & close & F.coalesce("a.far", "b.far", F.lit(False))).select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
+
 
+def _by_differences(compared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components that share enough of their differences from one hub.
 
-def _similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sets are similar, compared in full."""
+    Sets that differ from the hub in p and q shingles, c of them the same, differ
+    from each other in p + q - 2c. If they are similar but not both similar to the
+    hub, c is at least `needed`, so some shared difference is among all but
+    the last `needed` - 1 of each, in one order, rare ones first.
+    """
+    mine = compared.where("apart is not null").select(F.col("src").alias("node"), F.col("dst").alias("hub"), "n", "n_hub", "similar", "apart").join(labels, "node")
+    open_hubs = mine.groupBy("hub").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b").select("hub")
+
+    def spread(batches):
+        for batch in batches:
+            found = [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(6)]
+            which = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
+            sizes = pa.array([len(f) for f in found])
+            rows = [batch.column(i).take(which) for i in range(6)]
+            yield pa.RecordBatch.from_arrays([*rows, sizes.take(which), pa.array(np.concatenate(found))], ["node", "hub", "n", "n_hub", "similar", "label", "p", "shingle"])
+
+    schema = "node binary, hub binary, n long, n_hub long, similar boolean, label binary, p long, shingle long"
+    each = stored(mine.join(open_hubs, "hub").select("node", "hub", "n", "n_hub", "similar", "label", "apart").mapInArrow(spread, schema), "differences")
+    often = each.groupBy("hub", "shingle").agg(F.count("*").alias("times")).where("times > 1")
+    shared = each.join(often, ["hub", "shingle"])
+    from_hub = ((100 + percent) * F.col("p") - (100 - percent) * (F.col("n") + F.col("n_hub"))) / 200
+    needed = F.when(F.col("similar"), F.floor(percent * F.col("p") / (100 + percent)) + 1).otherwise(F.greatest(F.ceil(from_hub), F.lit(1)))
+    own = Window.partitionBy("hub", "node")
+    ranked = shared.withColumn("k", F.count("*").over(own)).withColumn("rank", F.row_number().over(own.orderBy("times", "shingle")))
+    index = stored(ranked.where(F.col("rank") <= F.col("k") - needed + 1).select("hub", "shingle", "node", "label", "n", "p", "k"), "difference-index")
+    a, b = index.alias("a"), index.alias("b")
+    least = F.col("a.p") + F.col("b.p") - 2 * F.least("a.k", "b.k")
+    close = least * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)
+    same = (F.col("a.hub") == F.col("b.hub")) & (F.col("a.shingle") == F.col("b.shingle"))
+    return a.join(b, same & (F.col("a.node") < F.col("b.node")) & (F.col("a.label") != F.col("b.label")) & close).select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
+
+
+def _compared(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Add to each pair its sizes, whether it is similar, and, if at least half alike, the shingles that only one has."""
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            rows = []
             for a, b in zip(batch.column(2), batch.column(3)):
                 a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(both * 100 >= (len(a) + len(b) - both) * percent)
-            yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
+                apart = np.setxor1d(a, b, assume_unique=True)
+                both = (len(a) + len(b) - len(apart)) // 2
+                rows.append((len(a), len(b), both * 100 >= (both + len(apart)) * percent, apart.tobytes() if both >= len(apart) else None))
+            kinds = (pa.int64(), pa.int64(), pa.bool_(), pa.binary())
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["src", "dst", "n", "n_hub", "similar", "apart"])
 
     left = nodes.select(F.col("node").alias("src"), F.col("shingles").alias("x"))
     right = nodes.select(F.col("node").alias("dst"), F.col("shingles").alias("y"))
-    return pairs.join(left, "src").join(right, "dst").select("src", "dst", "x", "y").mapInArrow(run, "src binary, dst binary")
+    sets = pairs.join(left, "src").join(right, "dst").select("src", "dst", "x", "y")
+    return sets.mapInArrow(run, "src binary, dst binary, n long, n_hub long, similar boolean, apart binary")

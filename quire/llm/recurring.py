@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]  # hashes, document ids, places
 
-_HELD = 4_000_000  # entries a task gathers before it sends them
-_RANGE = 2_000_000  # entries a range should get
+_HELD = 1_000_000  # entries a task gathers before it sends them
+_RANGE = 1_000_000  # entries a range should get
 _PACKED = "range long, hashes binary, ids binary, places binary"
 
 

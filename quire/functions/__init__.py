@@ -12,21 +12,24 @@ from quire.functions.text import (
     review_length,
     review_tokens,
     split_words,
-    strip_ascii_punctuation,
 )
 from quire.functions.traffic import (
     admin_flag,
+    day_start,
     event_ts,
     is_view,
     recent_cutoff,
     signed_in_user,
     url_last_segment,
-    weekday_monday1,
+    utc_date,
+    utc_hour,
+    utc_weekday,
 )
 
 __all__ = [
     "admin_flag",
     "contains_ci",
+    "day_start",
     "event_ts",
     "fold_name",
     "is_view",
@@ -39,7 +42,8 @@ __all__ = [
     "round_half_even",
     "signed_in_user",
     "split_words",
-    "strip_ascii_punctuation",
     "url_last_segment",
-    "weekday_monday1",
+    "utc_date",
+    "utc_hour",
+    "utc_weekday",
 ]

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quire.functions.text import trimmed
+
 # Text accepted as a number in a form: optional sign, digits with an
 # optional fraction, optional exponent; or nan / infinity in any case.
-NUMBER_PATTERN = r"^[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))$"
+NUMBER_PATTERN = r"\A[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\z"
 
 
 def round_half_even(x: Column, places: int) -> Column:
@@ -33,7 +35,7 @@ def pearson(x: Column, y: Column) -> Column:
 
 def parse_form_number(text: Column) -> Column:
     """Parse trimmed form text as a double; NULL when it is not a number."""
-    t = F.trim(text)
+    t = trimmed(text)
     unsigned = F.regexp_replace(F.lower(t), "^[+-]", "")
     negative = t.startswith("-")
     special = F.when(unsigned == "nan", F.lit(float("nan"))).when(
@@ -48,5 +50,5 @@ def parse_form_number(text: Column) -> Column:
 
 def parse_rating(text: Column) -> Column:
     """A submitted rating: the trimmed text exactly one of 1 to 5, else NULL."""
-    t = F.trim(text)
+    t = trimmed(text)
     return F.when(t.isin("1", "2", "3", "4", "5"), t.cast("int"))

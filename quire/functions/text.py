@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 # vertical tab, form feed and CR (Java's \s without the Unicode flag).
 TOKEN_SEPARATORS = r"[ \t\n\x0B\f\r]"
 
-# Python's string.punctuation: the 32 printable ASCII punctuation characters.
-ASCII_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -40,20 +37,20 @@ def review_tokens(text: Column | str) -> Column:
     Punctuation and non-ASCII spaces stay inside the tokens.
     """
     t = F.lower(F.coalesce(_col(text), F.lit("")))
-    trimmed = F.regexp_replace(t, TOKEN_SEPARATORS + "+$", "")
+    trimmed = F.regexp_replace(t, TOKEN_SEPARATORS + r"+\z", "")
     return F.when(
-        t.rlike("^" + TOKEN_SEPARATORS + "+$"), F.array().cast("array<string>")
+        t.rlike(r"\A" + TOKEN_SEPARATORS + r"+\z"), F.array().cast("array<string>")
     ).otherwise(F.split(trimmed, TOKEN_SEPARATORS, -1))
 
 
-def strip_ascii_punctuation(text: Column | str) -> Column:
-    """Remove every ASCII punctuation character."""
-    return F.regexp_replace(_col(text), r"\p{Punct}", "")
+def trimmed(text: Column | str) -> Column:
+    """Form text without the white space around it (the token separators)."""
+    return F.regexp_replace(_col(text), rf"\A{TOKEN_SEPARATORS}+|{TOKEN_SEPARATORS}+\z", "")
 
 
 def fold_name(name: Column | str) -> Column:
     """User name as compared for uniqueness: lower-case, trailing spaces cut."""
-    return F.lower(F.regexp_replace(_col(name), " +$", ""))
+    return F.lower(F.regexp_replace(_col(name), r" +\z", ""))
 
 
 def split_words(text: Column | str, sep: str = " ") -> Column:

@@ -1,8 +1,8 @@
 """Request-log operators: typed log, views, daily trend, heat map and top lists.
 
 Every log row is one event; retries and the double logging of posted
-reviews count as events, as the site recorded them. Days and hours are in
-the session time zone (UTC for the stored logs).
+reviews count as events, as the site recorded them. Days and hours are
+UTC, whatever the session's time zone.
 """
 
 from __future__ import annotations
@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from quire.functions import (
     admin_flag,
+    day_start,
     event_ts,
     is_view,
     recent_cutoff,
     signed_in_user,
     url_last_segment,
-    weekday_monday1,
+    utc_date,
+    utc_hour,
+    utc_weekday,
 )
 
 
@@ -32,7 +35,7 @@ def typed_log(raw: DataFrame) -> DataFrame:
     return raw.select(
         "seq",
         ts.alias("ts"),
-        F.to_date(ts).alias("date"),
+        utc_date("time_stamp").alias("date"),
         "query_type",
         "query",
         "response",
@@ -55,7 +58,7 @@ def book_views(logs: DataFrame, prefix: str = "B") -> DataFrame:
 def daily_book_views(logs: DataFrame, prefix: str = "B") -> DataFrame:
     """Views per book per day."""
     views = logs.where(is_view("query", prefix)).select(
-        F.to_date(event_ts("time_stamp")).alias("date"),
+        utc_date("time_stamp").alias("date"),
         url_last_segment("query").alias("asin"),
     )
     return views.groupBy("date", "asin").agg(F.count(F.lit(1)).alias("views"))
@@ -63,7 +66,7 @@ def daily_book_views(logs: DataFrame, prefix: str = "B") -> DataFrame:
 
 def daily_traffic(logs: DataFrame) -> DataFrame:
     """Events per calendar day over the whole log."""
-    return logs.groupBy(F.to_date(event_ts("time_stamp")).alias("date")).agg(
+    return logs.groupBy(utc_date("time_stamp").alias("date")).agg(
         F.count(F.lit(1)).alias("cnt")
     )
 
@@ -84,9 +87,9 @@ def daily_traffic_filled(logs: DataFrame, start, end) -> DataFrame:
             )
         ).alias("date")
     )
-    dated = logs.select(F.to_date(event_ts("time_stamp")).alias("date")).where(
-        (F.col("date") >= s) & (F.col("date") < e)
-    )
+    dated = logs.where(
+        (F.col("time_stamp") >= day_start(s)) & (F.col("time_stamp") < day_start(e))
+    ).select(utc_date("time_stamp").alias("date"))
     counts = dated.groupBy("date").agg(F.count(F.lit(1)).alias("cnt"))
     return days.join(counts, "date", "left").select(
         "date", F.coalesce("cnt", F.lit(0)).cast("bigint").alias("cnt")
@@ -98,9 +101,8 @@ def filter_logs(logs: DataFrame, as_of, user: str | None = None) -> DataFrame:
 
     The user is compared as text; anonymous rows ('None' or NULL) match no user.
     """
-    ts = event_ts("time_stamp")
-    out = logs.select("seq", ts.alias("ts"), "query", "user_id").where(
-        F.col("ts") >= recent_cutoff(as_of)
+    out = logs.where(F.col("time_stamp") >= recent_cutoff(as_of)).select(
+        "seq", event_ts("time_stamp").alias("ts"), "query", "user_id"
     )
     if user is not None:
         out = out.where(signed_in_user("user_id") == F.lit(user))
@@ -109,16 +111,14 @@ def filter_logs(logs: DataFrame, as_of, user: str | None = None) -> DataFrame:
 
 def heatmap_events(logs: DataFrame, recent: bool = False, as_of=None) -> DataFrame:
     """One `(seq, day, hour, value=1)` record per event; day 1 is Monday."""
-    ts = event_ts("time_stamp")
-    events = logs.select("seq", ts.alias("ts"))
     if recent:
         if as_of is None:
             raise ValueError("recent heat maps need an as_of date")
-        events = events.where(F.col("ts") >= recent_cutoff(as_of))
-    return events.select(
+        logs = logs.where(F.col("time_stamp") >= recent_cutoff(as_of))
+    return logs.select(
         "seq",
-        weekday_monday1("ts").alias("day"),
-        F.hour("ts").cast("int").alias("hour"),
+        utc_weekday("time_stamp").alias("day"),
+        utc_hour("time_stamp").alias("hour"),
         F.lit(1).alias("value"),
     )
 
@@ -217,15 +217,17 @@ def search_keyword_counts(logs: DataFrame) -> DataFrame:
 
     Search events are rows whose response is a JSON object with a
     `search_keyword` member. The mean takes `results_length` only where it
-    is a JSON number.
+    is a JSON number, and responses with text after the object don't count.
     """
     # A JSON string where a number belongs parses to NULL for a double field,
     # while the other field of the same record is kept.
     parsed = logs.select(
-        F.from_json("response", "search_keyword string, results_length double").alias("j"),
+        F.from_json("response", "search_keyword string, results_length double", {"allowNonNumericNumbers": "false"}).alias("j"),
+        # Text after the object breaks the list that it is put in.
+        F.size(F.from_json(F.concat(F.lit("["), "response", F.lit("]")), "array<string>")).alias("objects"),
         F.json_object_keys("response").alias("keys"),
     )
-    searches = parsed.where(F.array_contains(F.col("keys"), "search_keyword")).select(
+    searches = parsed.where(F.array_contains(F.col("keys"), "search_keyword") & (F.col("objects") == 1)).select(
         F.col("j.search_keyword").alias("keyword"),
         F.col("j.results_length").alias("results"),
     )
@@ -267,7 +269,7 @@ def category_daily_views(
     from quire.operators.catalogue import books_in_category
 
     per_book = logs.where(is_view("query", prefix)).groupBy(
-        F.to_date(event_ts("time_stamp")).alias("date"),
+        utc_date("time_stamp").alias("date"),
         url_last_segment("query").alias("asin"),
     ).agg(F.count(F.lit(1)).alias("views"))
     members = books_in_category(books, categories).select("category", "asin").distinct()

@@ -141,15 +141,18 @@ def read_bookinfo_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_bookinfo_csv(rows: DataFrame, path: str) -> None:
-    """Append `(asin, title, author)` rows, every field quoted, CRLF line ends."""
-    rows.select("asin", "title", "author").write.mode("append").options(
-        quoteAll=True,
-        escape='"',
-        quote='"',
-        lineSep="\r\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    ).csv(path)
+    """Append `(asin, title, author)` rows, every field quoted, CRLF line ends.
+
+    Lines are built here, since the CSV writer would change line breaks inside
+    fields.
+    """
+    quoted = [
+        F.concat(F.lit('"'), F.replace(F.coalesce(c, F.lit("")), F.lit('"'), F.lit('""')), F.lit('"'))
+        for c in ("asin", "title", "author")
+    ]
+    rows.select(F.concat_ws(",", *quoted).alias("value")).write.mode("append").option(
+        "lineSep", "\r\n"
+    ).text(path)
 
 
 def export_tfidf_csv(rows: DataFrame, path: str) -> None:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from quire.functions import event_ts, signed_in_user, weekday_monday1
+from quire.functions import event_ts, signed_in_user, utc_hour, utc_weekday
 from quire.operators import traffic as tr
 from quire.operators import updates as up
 from quire.sources.tables import REQUEST_LOG_SCHEMA, REVIEW_SUBMISSIONS_SCHEMA, REVIEWS_SCHEMA
@@ -162,7 +162,7 @@ def stream_heatmap(
     """Weekday-by-hour event counts (at most 168 keys of state)."""
     events = _log_events(spark, landing_dir, max_files)
     agg = events.groupBy(
-        weekday_monday1("ts").alias("day"), F.hour("ts").cast("int").alias("hour")
+        utc_weekday("time_stamp").alias("day"), utc_hour("time_stamp").alias("hour")
     ).agg(F.count(F.lit(1)).alias("value"))
     run_updates(agg, out_dir, checkpoint, ["day", "hour"])
     return latest_state(spark, out_dir, ["day", "hour"])
@@ -269,7 +269,9 @@ def stream_review_append(
                 .agg(F.max("high"))
                 .first()[0]
             )
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             earlier = None
         base_value = max(stored_max, earlier or 0)
         base = s.range(1).select(F.lit(base_value).cast("bigint").alias("_base"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quire.llm import decontaminate, near_copies, pieces, quality, repeats
 from quire.llm.queries import piece_model
-from quire.llm.tables import stored
+from quire.llm.tables import small_batches, stored
 from quire.sources.tables import read_table
 
 
@@ -22,29 +22,34 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on their labels, rejects."""
+    small_batches(spark)
     model = quality.train_quality(docs, read_table(spark, base, "labels"))
     return quality.score_quality(docs, model, "_quality").where("_quality >= 0.3").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
+    small_batches(spark)
     return _without(docs, near_copies.similar_documents(docs).where("doc_id != component_id").select("doc_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut passages of 20 words that occur before, and documents that hold nothing else."""
+    small_batches(spark)
     cut = repeats.without_copies(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that repeat ten words or more of a benchmark item."""
+    small_batches(spark)
     found = decontaminate.benchmark_overlap(docs, read_table(spark, base, "benchmark"))
     return _without(docs, found.where("contaminated").select("doc_id"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Replace each text by its best segmentations into pieces."""
+    small_batches(spark)
     return pieces.encode_texts(docs, piece_model()).drop("text")
 
 

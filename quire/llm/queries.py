@@ -14,9 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm import decontaminate, language, near_copies, pieces, quality, repeats, toxicity, vectors, warc
+from quire.llm.tables import small_batches
 from quire.sources.tables import read_table, work_dir
 
 
+def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    small_batches(spark)
+    return read_table(spark, base, name)
+
+
 def _share(parts: int):
     """A stable number from 0 to parts - 1 for each document, to hold some out."""
     return F.crc32(F.col("doc_id").cast("string")) % parts
@@ -24,19 +30,19 @@ def _share(parts: int):
 
 def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
     """Training documents that repeat ten words or more of a benchmark item."""
-    return decontaminate.benchmark_overlap(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+    return decontaminate.benchmark_overlap(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
 
 
 def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The five nearest vectors, by inner product, of every fiftieth vector."""
-    all_vectors = vectors.whole_weights(read_table(spark, base, "embeddings"))
+    all_vectors = vectors.whole_weights(_table(spark, base, "embeddings"))
     return vectors.top_k(all_vectors.where(F.col("vec_id") % 50 == 0), all_vectors)
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Every document's quality, learned from four fifths of the labelled ones."""
-    docs = read_table(spark, base, "documents").select("doc_id", "text")
-    model = quality.train_quality(docs.where(_share(5) != 0), read_table(spark, base, "labels"))
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    model = quality.train_quality(docs.where(_share(5) != 0), _table(spark, base, "labels"))
     score = F.col("quality_score")
     return quality.score_quality(docs, model).select(
         "doc_id", (_share(5) == 0).alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted")
@@ -45,7 +51,7 @@ def document_quality(spark: SparkSession, base: str) -> DataFrame:
 
 def document_language(spark: SparkSession, base: str) -> DataFrame:
     """Every document's language, learned from three quarters of the labelled ones."""
-    docs = read_table(spark, base, "documents").select("doc_id", "lang", "text")
+    docs = _table(spark, base, "documents").select("doc_id", "lang", "text")
     models = language.train_languages(docs.where(_share(4) != 2))
     found = language.identify_language(docs, models)
     return found.select("doc_id", (_share(4) == 2).alias("held_out"), "lang_pred", "score")
@@ -53,8 +59,8 @@ def document_language(spark: SparkSession, base: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Every document's toxicity, learned from three quarters of the labelled ones."""
-    docs = read_table(spark, base, "documents").select("doc_id", "text")
-    model = toxicity.train_toxicity(docs.where(_share(4) != 2), read_table(spark, base, "labels"))
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    model = toxicity.train_toxicity(docs.where(_share(4) != 2), _table(spark, base, "labels"))
     found = toxicity.score_toxicity(docs, model)
     return found.select("doc_id", (_share(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
@@ -62,7 +68,7 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
 def archive_pages(spark: SparkSession, base: str) -> DataFrame:
     """Write every stored page to WARC archives and list what they hold."""
     path = work_dir(spark, "archives")
-    warc.write_archives(read_table(spark, base, "pages"), path)
+    warc.write_archives(_table(spark, base, "pages"), path)
     found = warc.read_archives(spark, path).where("gap is null")
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
@@ -74,14 +80,14 @@ def piece_model() -> bytes:
 
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Every document's three best segmentations into pieces."""
-    return pieces.encode_texts(read_table(spark, base, "documents").select("doc_id", "text"), piece_model()).drop("text")
+    return pieces.encode_texts(_table(spark, base, "documents").select("doc_id", "text"), piece_model()).drop("text")
 
 
 def near_copies_of_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share 85% of their four-word sequences."""
-    return near_copies.similar_documents(read_table(spark, base, "documents"), shingle=4, percent=85)
+    return near_copies.similar_documents(_table(spark, base, "documents"), shingle=4, percent=85)
 
 
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without passages of 20 words that occur before."""
-    return repeats.kept_words(read_table(spark, base, "documents"), window=20)
+    return repeats.kept_words(_table(spark, base, "documents"), window=20)

@@ -34,7 +34,7 @@ def recurring(source: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[En
     def send(batches):
         held: list[Entries] = []
         for batch in batches:
-            held += entries(batch)
+            held += [(h, ids, places.astype(np.int32)) for h, ids, places in entries(batch)]
             if sum(len(e[0]) for e in held) > _HELD:
                 yield from _settle_here(held, ranges, spare_first)
                 held = []

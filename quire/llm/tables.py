@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.sources.tables import work_dir
 
 
+def small_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Pass rows to Python in batches of at most `rows`, for this session.
+
+    Texts run from a word to megabytes; Spark's default of 10,000 rows can fill
+    an executor's memory several times over on both sides.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, rows)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a result to the shared folder and read it back.
 

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]  # hashes, document ids, places
 
 _HELD = 1_000_000  # entries a task gathers before it sends them
-_RANGE = 1_000_000  # entries a range should get
+_RANGE = 1_000_000  # entries a range should get at most
+_RANGES = 256  # least number of ranges, so that smaller tables also use many tasks
 _PACKED = "range long, hashes binary, ids binary, places binary"
 
 
@@ -29,7 +30,7 @@ def recurring(source: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[En
     and place, is left out. A document can have several rows; `places` packs
     32-bit integers.
     """
-    ranges = max(1, -(-expected // _RANGE))
+    ranges = max(_RANGES, -(-expected // _RANGE))
 
     def send(batches):
         held: list[Entries] = []

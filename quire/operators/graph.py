@@ -115,3 +115,37 @@ def within_hops(edges: DataFrame, h: int = 2) -> DataFrame:
         reached = reached.unionByName(nxt)
         frontier = nxt
     return reached.select("asin", "reached_asin", F.col("hops").cast("int"))
+
+
+def book_importance(books: DataFrame, follow: float = 0.85, error: float = 1e-4) -> DataFrame:
+    """`(asin, score, links_in)`: how often a reader who follows related-book links meets each book.
+
+    The reader follows a random link with probability `follow`, else, or where a
+    book has none, goes on at any book. Scores sum to 1, each within the
+    relative `error`.
+
+    Leaving out the jumps from books without links changes all scores by one
+    factor, which the final division by their sum removes. Without them a score
+    is 1 plus what links bring, and a step that changes no score by more than
+    x proves all of them right within x.
+    """
+    require_checkpoint_dir(books.sparkSession)
+    edges = related_edges(books).checkpoint()
+    out = edges.groupBy(F.col("src").alias("asin")).agg(F.count("*").alias("out"))
+    into = edges.groupBy(F.col("dst").alias("asin")).agg(F.count("*").alias("links_in"))
+    nodes = books.select("asin").distinct().join(out, "asin", "left").join(into, "asin", "left").na.fill(0).checkpoint()
+    scores = nodes.select("asin", "out", "links_in", F.lit(1.0).alias("score"), F.lit(1.0).alias("change"))
+    n, total, passed_on, change = scores.agg(F.count("*"), F.sum("score"), F.sum(F.when(F.col("out") > 0, F.col("score"))), F.max("change")).first()
+    while n and change > error / 4:
+        # The factor that makes the sum right saves many steps.
+        factor = n / (total - follow * (passed_on or 0.0))
+        share = scores.where("out > 0").select(F.col("asin").alias("src"), (F.col("score") * factor * follow / F.col("out")).alias("share"))
+        gained = edges.join(share, "src").groupBy(F.col("dst").alias("asin")).agg(F.sum("share").alias("gained"))
+        new = 1 + F.coalesce("gained", F.lit(0.0))
+        scores = (
+            scores.join(gained, "asin", "left")
+            .select("asin", "out", "links_in", new.alias("score"), F.abs(new - F.col("score") * factor).alias("change"))
+            .checkpoint()
+        )
+        total, passed_on, change = scores.agg(F.sum("score"), F.sum(F.when(F.col("out") > 0, F.col("score"))), F.max("change")).first()
+    return scores.select("asin", (F.col("score") / F.lit(total)).alias("score"), "links_in")

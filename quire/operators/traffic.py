@@ -22,6 +22,7 @@ from quire.functions import (
     utc_hour,
     utc_weekday,
 )
+from quire.functions.variants import as_number, as_text, as_whole_number, member
 
 
 def typed_log(raw: DataFrame) -> DataFrame:
@@ -142,25 +143,51 @@ def heatmap_classes(grid: DataFrame, classes: int = 9, low: int = 8) -> DataFram
 
     With M the largest value and d the sorted list [0, low, M], threshold t_k
     (k = 1 .. classes - 1) interpolates d linearly at position 2k/classes;
-    the class is the number of thresholds <= value. M is a scalar subquery,
-    computed once and handed to every task.
+    the class is the number of thresholds <= value. Both sides are compared
+    times `classes`, in whole numbers. M is a scalar subquery, computed once
+    and handed to every task.
     """
-    m = grid.agg(F.max("value").cast("double").alias("_m")).scalar()
-    sorted_d = [
-        F.lit(0.0),
-        F.least(F.lit(float(low)), m),
-        F.greatest(F.lit(float(low)), m),
-    ]
-    thresholds = []
+    m = grid.agg(F.max("value")).scalar()
+    d = [F.lit(0).cast("long"), F.least(F.lit(low), m), F.greatest(F.lit(low), m)]
+    reached = F.lit(0)
     for k in range(1, classes):
-        pos = 2.0 * k / classes
-        i = min(int(pos), 1)
-        frac = pos - i
-        a, b = sorted_d[i], sorted_d[i + 1]
-        thresholds.append(a + (b - a) * F.lit(frac))
-    value = F.col("value")
-    count = sum((F.when(t <= value, 1).otherwise(0) for t in thresholds), F.lit(0))
-    return grid.select("day", "hour", "value", count.cast("int").alias("class"))
+        i, part = divmod(2 * k, classes)
+        threshold = d[i] * (classes - part) + d[min(i + 1, 2)] * part
+        reached += F.when(threshold <= F.col("value") * classes, 1).otherwise(0)
+    return grid.select("day", "hour", "value", reached.cast("int").alias("class"))
+
+
+def latest_day(logs: DataFrame):
+    """The UTC date of the latest request, as a scalar."""
+    return logs.agg(utc_date(F.max("time_stamp"))).scalar()
+
+
+def typed_export(records: DataFrame) -> DataFrame:
+    """Shape exported request records into the typed log with their search and rating details.
+
+    `response` and `user_type` are variants: details count only where the
+    response is an object and the member is of the right kind. A rating can also
+    be a text that is a plain decimal number; NaN is no rating.
+    """
+    response, flag = F.col("response"), F.col("user_type")
+    rating = member(response, "rating")
+    text = as_text(rating)
+    stars = F.coalesce(as_number(rating), F.when(text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), text.try_cast("double")))
+    truth = F.when(F.schema_of_variant(flag) == "BOOLEAN", F.try_variant_get(flag, "$", "boolean"))
+    return records.select(
+        "seq",
+        "time_stamp",
+        utc_date("time_stamp").alias("date"),
+        "query_type",
+        "query",
+        signed_in_user("user_id").alias("user_id"),
+        F.coalesce(truth, F.when(as_number(flag) == 1, F.lit(True))).alias("is_admin"),
+        as_text(member(response, "search_keyword")).alias("search_keyword"),
+        as_whole_number(member(response, "results_length")).alias("results_length"),
+        as_text(member(response, "bookNumber")).alias("bookNumber"),
+        as_whole_number(member(response, "number_of_reviews")).alias("number_of_reviews"),
+        F.when(~F.isnan(stars), stars).alias("rating"),
+    )
 
 
 def view_counts(logs: DataFrame, prefix: str = "B", per_user: bool = False) -> DataFrame:

@@ -110,3 +110,8 @@ reach(src, dst) AS (
 comp AS (SELECT src AS asin, min(dst) AS component FROM reach GROUP BY src)
 SELECT asin, component, count(*) OVER (PARTITION BY component) AS size FROM comp
 """
+
+
+def book_importance(spark: SparkSession, base: str) -> DataFrame:
+    """Every book's score by the related-book links that lead to it."""
+    return gr.book_importance(read_table(spark, base, "books"))

@@ -276,3 +276,46 @@ SELECT json_extract_string(response, '$.search_keyword') AS keyword, count(*) AS
                 THEN CAST(json_extract(response, '$.results_length') AS DOUBLE) END) AS avg_results
 FROM s GROUP BY 1
 """
+
+
+def recent_traffic_heatmap(spark: SparkSession, base: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """The heat map of requests since midnight eight days before `as_of`, with intensity classes.
+
+    `as_of` is by default the day of the latest request. The grid is also
+    written as a TSV, in place of the one that `out_dir` held.
+    """
+    out_dir = out_dir or work_dir(spark, "recent-traffic")
+    log = logs(spark, base)
+    events = tr.heatmap_events(log, recent=True, as_of=tr.latest_day(log) if as_of is None else as_of)
+    grid = files.materialize(tr.heatmap_classes(tr.heatmap_grid(events)), f"{out_dir}/grid")
+    files.write_heatmap_tsv(grid, f"{out_dir}/heatmap_tsv")
+    return grid
+
+
+RECENT_TRAFFIC_HEATMAP_SQL = f"""
+WITH l AS (SELECT {_TS_SQL} AS ts FROM request_logs),
+e AS (SELECT isodow(ts) AS day, hour(ts) AS hour FROM l
+      WHERE ts >= (SELECT CAST(max(ts) AS DATE) FROM l) - INTERVAL 8 DAY),
+s AS (SELECT day, hour, count(*) AS value FROM e GROUP BY ALL),
+c AS (SELECT d.day, h.hour, coalesce(s.value, 0) AS value
+      FROM range(1, 8) d(day) CROSS JOIN range(0, 24) h(hour) LEFT JOIN s ON s.day = d.day AND s.hour = h.hour),
+m AS (SELECT least(8, max(value)) AS low, greatest(8, max(value)) AS high FROM c)
+SELECT CAST(day AS INTEGER) AS day, CAST(hour AS INTEGER) AS hour, value,
+       CAST(len(list_filter(range(1, 9), lambda k: CASE WHEN k <= 4 THEN 2 * k * low
+            ELSE 9 * low + (2 * k - 9) * (high - low) END <= 9 * value)) AS INTEGER) AS class
+FROM c, m
+"""
+
+
+def log_export_load(spark: SparkSession, export: str, out_dir: str | None = None) -> DataFrame:
+    """Load exported request records into a typed log partitioned by date.
+
+    Appends to the log in `out_dir` and keeps unreadable lines in a table next
+    to it. Returns the log.
+    """
+    out_dir = out_dir or work_dir(spark, "log-export")
+    records, unreadable = files.split_malformed(files.read_log_export(spark, export), work_dir(spark, "log-scan"))
+    unreadable.write.mode("append").parquet(f"{out_dir}/unreadable")
+    typed = tr.typed_export(records)
+    append_log(typed, f"{out_dir}/log")
+    return spark.read.parquet(f"{out_dir}/log").select(typed.columns)

@@ -131,6 +131,19 @@ def read_books_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BOOKS_SCHEMA).json(path)
 
 
+def read_log_export(spark: SparkSession, path: str) -> DataFrame:
+    """Exported request records from JSON lines, `response` and `user_type` as variants.
+
+    `_corrupt_record` holds the text of lines that are cut off or otherwise
+    unreadable; split them off with `split_malformed`.
+    """
+    schema = (
+        "seq bigint, time_stamp double, query_type string, query string, "
+        f"response variant, user_id string, user_type variant, {CORRUPT_COLUMN} string"
+    )
+    return spark.read.schema(schema).options(mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_COLUMN).json(path)
+
+
 def read_bookinfo_csv(spark: SparkSession, path: str) -> DataFrame:
     """The scraped `(asin, title, author)` file: no header, all quoted, CRLF."""
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quire.plans import catalogue, enrich, reviews, text, traffic, updates
+from quire.plans import catalogue, enrich, readers, repair, reviews, text, traffic, updates
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -69,6 +69,12 @@ CASES = {
         enrich.RELATED_BOOKS_WITHIN_TWO_HOPS_SQL,
     ),
     "search_keyword_counts": (traffic.search_keyword_counts, traffic.SEARCH_KEYWORD_COUNTS_SQL),
+    "reader_recommendations": (readers.reader_recommendations, readers.READER_RECOMMENDATIONS_SQL),
+    "recover_lost_reviews": (repair.recover_lost_reviews, repair.RECOVER_LOST_REVIEWS_SQL),
+    "recent_traffic_heatmap": (traffic.recent_traffic_heatmap, traffic.RECENT_TRAFFIC_HEATMAP_SQL),
+    "site_visits": (readers.site_visits, readers.SITE_VISITS_SQL),
+    "store_consistency_check": (repair.store_consistency_check, repair.STORE_CONSISTENCY_CHECK_SQL),
+    "next_viewed_books": (readers.next_viewed_books, readers.NEXT_VIEWED_BOOKS_SQL),
     "catalogue_rank_assignment": (
         catalogue.catalogue_rank_assignment,
         catalogue.CATALOGUE_RANK_ASSIGNMENT_SQL,

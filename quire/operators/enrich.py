@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.functions.html import element_text
+from quire.functions.html import element_texts
 from quire.operators.updates import id_list_pieces
 
 # Where the product page keeps its details: (tag, attribute, exact value).
@@ -37,12 +37,9 @@ def extract_title_author(
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
+            found = [element_texts(h, title_selector, author_selector) for h in b["html"]]
             yield pd.DataFrame(
-                {
-                    "asin": b["asin"],
-                    "title": [element_text(h, *title_selector) for h in b["html"]],
-                    "author": [element_text(h, *author_selector) for h in b["html"]],
-                }
+                {"asin": b["asin"], "title": [t for t, _ in found], "author": [a for _, a in found]}
             )
 
     return pages.select("asin", "html").mapInPandas(
@@ -53,12 +50,13 @@ def extract_title_author(
 def scrape_bookinfo(lines: DataFrame, pages: DataFrame) -> DataFrame:
     """For every listed id: status and extracted title and author.
 
-    Ids are the non-empty comma-separated pieces of each line. Each page is
-    parsed once, however often its id is listed. status is 'ok', or the first
+    Ids are the non-empty comma-separated pieces of each line. Only
+    listed pages are parsed, each once, however often its id is listed. status is 'ok', or the first
     failure of 'no_page', 'no_title', 'no_author'; failures carry no values.
     """
     ids = id_list_pieces(lines, keep_empty=False)
-    details = extract_title_author(latest_pages(pages)).withColumn("_page", F.lit(True))
+    listed = latest_pages(pages.join(ids, "asin", "left_semi"))
+    details = extract_title_author(listed).withColumn("_page", F.lit(True))
     joined = ids.join(details, "asin", "left")
     status = (
         F.when(F.col("_page").isNull(), F.lit("no_page"))

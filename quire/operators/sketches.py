@@ -1,39 +1,40 @@
 """Approximate review and traffic statistics for very large tables.
 
-Distinct reviewers are estimated with HyperLogLog++ (`approx_count_distinct`),
-whose per-group state is a few kilobytes whatever the group's size, so a
-book holding a third of all reviews costs the same as any other. The heavy
+Distinct reviewers are estimated with HyperLogLog sketches, which are as small as
+the few reviewers of most books need and stop growing at a few kilobytes, so a
+book holding a third of all reviews costs little more than any other. The heavy
 hitter list uses exact partial counts, which already combine map-side; their
 error is zero, well inside the stated bound.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators.traffic import book_views
 
-# Relative standard deviation of the distinct-count sketch. At 1% the 5%
-# bound is five standard errors.
-DEFAULT_RSD = 0.01
+# Sketches of 2^13 registers have a relative standard error of 0.9%.
+DEFAULT_LOG_SIZE = 13
 
 
-def approx_book_rating_stats(reviews: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def _distinct(column: str, log_size: int) -> Column:
+    """An estimate of a column's distinct values, NULL left out."""
+    # Sketches would skip an empty text, so they get hashes.
+    value = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, log_size)), F.lit(0)).cast("bigint")
+
+
+def approx_book_rating_stats(reviews: DataFrame, log_size: int = DEFAULT_LOG_SIZE) -> DataFrame:
     """Per book: exact mean rating and an estimate of distinct reviewers."""
     return reviews.groupBy("asin").agg(
-        F.avg("overall").alias("avg_rating"),
-        F.approx_count_distinct("reviewerID", rsd).cast("bigint").alias("approx_reviewers"),
+        F.avg("overall").alias("avg_rating"), _distinct("reviewerID", log_size).alias("approx_reviewers")
     )
 
 
-def approx_most_rated_books(
-    reviews: DataFrame, n: int = 20, rsd: float = DEFAULT_RSD
-) -> DataFrame:
+def approx_most_rated_books(reviews: DataFrame, n: int = 20, log_size: int = DEFAULT_LOG_SIZE) -> DataFrame:
     """The n books with the most (estimated) distinct reviewers, ties by asin."""
-    est = reviews.groupBy("asin").agg(
-        F.approx_count_distinct("reviewerID", rsd).cast("bigint").alias("approx_reviewers")
-    )
+    est = reviews.groupBy("asin").agg(_distinct("reviewerID", log_size).alias("approx_reviewers"))
     return est.orderBy(F.desc("approx_reviewers"), F.asc("asin")).limit(n)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import review_tokens
 from quire.operators.ordering import with_row_number
+from quire.sources.files import materialize
 
 # Spark ML CountVectorizer's default vocabulary size.
 DEFAULT_VOCAB_SIZE = 1 << 18
@@ -39,10 +40,10 @@ def token_rows(reviews: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ).select(*keep, F.col("pos").cast("int").alias("pos"), "token")
 
 
-def term_frequencies(docs: DataFrame, doc_col: str = "_doc") -> DataFrame:
-    """`(doc, term, tf)`: occurrences of each term in each document."""
-    toks = docs.select(doc_col, F.explode(review_tokens("reviewText")).alias("term"))
-    return toks.groupBy(doc_col, "term").agg(F.count(F.lit(1)).alias("tf"))
+def term_frequencies(docs: DataFrame, *doc_cols: str) -> DataFrame:
+    """`(*doc_cols, term, tf)`: occurrences of each term in each document."""
+    toks = docs.select(*doc_cols, F.explode(review_tokens("reviewText")).alias("term"))
+    return toks.groupBy(*doc_cols, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
 def term_totals(tf: DataFrame) -> DataFrame:
@@ -105,15 +106,20 @@ class TfidfModel:
 
 @dataclass
 class Corpus:
-    """Reviews with row ids and their per-row term counts."""
+    """Reviews with row ids, without their texts, and their per-row term counts."""
 
     docs: DataFrame
     tf: DataFrame
 
 
-def build_corpus(reviews: DataFrame) -> Corpus:
+def build_corpus(reviews: DataFrame, path: str, *kept: str) -> Corpus:
+    """Count every review's terms once and store the counts under `path`.
+
+    Vocabulary, document frequencies and weights all come from the stored
+    counts, which carry the `kept` columns of their review.
+    """
     docs = with_doc_id(reviews)
-    return Corpus(docs=docs, tf=term_frequencies(docs))
+    return Corpus(docs=docs.drop("reviewText"), tf=materialize(term_frequencies(docs, "_doc", *kept), path))
 
 
 def fit_tfidf(corpus: Corpus, vocab_size: int = DEFAULT_VOCAB_SIZE) -> TfidfModel:
@@ -169,5 +175,5 @@ def score_new_texts(
 
     Terms outside the vocabulary are dropped.
     """
-    tf = term_frequencies(texts, doc_col=key)
+    tf = term_frequencies(texts, key)
     return score_terms(tf, model).select(key, "term", "tf", "tfidf")

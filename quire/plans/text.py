@@ -17,6 +17,12 @@ def _reviews(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "reviews")
 
 
+def _corpus(spark: SparkSession, base: str, *columns: str, kept: tuple[str, ...] = ()) -> tx.Corpus:
+    """Term counts of the stored reviews, counted once for all that a job derives from them."""
+    reviews = _reviews(spark, base).select("reviewText", *columns, *kept)
+    return tx.build_corpus(reviews, f"{work_dir(spark, 'terms')}/counts", *kept)
+
+
 def review_tokens(spark: SparkSession, base: str) -> DataFrame:
     """One row per review and token, with its position."""
     return tx.token_rows(_reviews(spark, base), keep=["idx", "asin"])
@@ -26,7 +32,7 @@ def vocabulary(
     spark: SparkSession, base: str, vocab_size: int = tx.DEFAULT_VOCAB_SIZE
 ) -> DataFrame:
     """Review terms ranked by total count, capped."""
-    corpus = tx.build_corpus(_reviews(spark, base))
+    corpus = _corpus(spark, base)
     return tx.rank_vocabulary(tx.term_totals(corpus.tf), vocab_size).select(
         "term", "rank", "total_count"
     )
@@ -36,19 +42,16 @@ def term_counts(
     spark: SparkSession, base: str, vocab_size: int = tx.DEFAULT_VOCAB_SIZE
 ) -> DataFrame:
     """Raw count of each vocabulary term in each review row."""
-    corpus = tx.build_corpus(_reviews(spark, base).select("idx", "reviewText"))
+    corpus = _corpus(spark, base, kept=("idx",))
     model = tx.fit_tfidf(corpus, vocab_size)
-    scored = tx.score_terms(corpus.tf, model)
-    return scored.join(corpus.docs.select("_doc", "idx"), "_doc").select(
-        "idx", "term", "tf"
-    )
+    return tx.score_terms(corpus.tf, model).select("idx", "term", "tf")
 
 
 def term_idf(
     spark: SparkSession, base: str, vocab_size: int = tx.DEFAULT_VOCAB_SIZE
 ) -> DataFrame:
     """Document frequency and IDF of every vocabulary term."""
-    corpus = tx.build_corpus(_reviews(spark, base).select("reviewText"))
+    corpus = _corpus(spark, base)
     return tx.fit_tfidf(corpus, vocab_size).vocab.select("term", "df", "idf")
 
 
@@ -56,20 +59,16 @@ def review_tfidf(
     spark: SparkSession, base: str, vocab_size: int = tx.DEFAULT_VOCAB_SIZE
 ) -> DataFrame:
     """Unnormalised TF-IDF weight of each vocabulary term in each review row."""
-    corpus = tx.build_corpus(_reviews(spark, base).select("idx", "reviewText"))
+    corpus = _corpus(spark, base, kept=("idx",))
     scored = tx.score_terms(corpus.tf, tx.fit_tfidf(corpus, vocab_size))
-    return scored.join(corpus.docs.select("_doc", "idx"), "_doc").select(
-        "idx", "term", "tf", "idf", "tfidf"
-    )
+    return scored.select("idx", "term", "tf", "idf", "tfidf")
 
 
 def tfidf_map_by_review(
     spark: SparkSession, base: str, vocab_size: int = tx.DEFAULT_VOCAB_SIZE
 ) -> DataFrame:
     """One row per review with its term-to-weight map."""
-    corpus = tx.build_corpus(
-        _reviews(spark, base).select("idx", "asin", "reviewerID", "reviewText")
-    )
+    corpus = _corpus(spark, base, "idx", "asin", "reviewerID")
     scored = tx.score_terms(corpus.tf, tx.fit_tfidf(corpus, vocab_size))
     return tx.tfidf_maps(corpus.docs, scored).select("idx", "asin", "reviewerID", "weights")
 
@@ -80,9 +79,7 @@ def tfidf_export(
     vocab_size: int = tx.DEFAULT_VOCAB_SIZE,
 ) -> DataFrame:
     """Per review row: reviewer, book, date and the 'term:weight, ...' string."""
-    corpus = tx.build_corpus(
-        _reviews(spark, base).select("reviewerID", "asin", "reviewTime", "reviewText")
-    )
+    corpus = _corpus(spark, base, "reviewerID", "asin", "reviewTime")
     scored = tx.score_terms(corpus.tf, tx.fit_tfidf(corpus, vocab_size))
     return tx.tfidf_strings(corpus.docs, scored).select(
         "reviewerID", "asin", "reviewTime", "tfidf"
@@ -111,7 +108,7 @@ def tfidf_score_submissions(
     spark: SparkSession, base: str, vocab_size: int = tx.DEFAULT_VOCAB_SIZE
 ) -> DataFrame:
     """Score submitted review texts with the vocabulary and IDF of the stored reviews."""
-    corpus = tx.build_corpus(_reviews(spark, base).select("reviewText"))
+    corpus = _corpus(spark, base)
     model = tx.fit_tfidf(corpus, vocab_size)
     subs = read_table(spark, base, "review_submissions").select("seq", "reviewText")
     return tx.score_new_texts(subs, model, key="seq")

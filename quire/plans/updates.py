@@ -25,7 +25,8 @@ def review_submission(
     """
     out_dir = out_dir or work_dir(spark, "reviews")
     reviews = read_table(spark, base, "reviews")
-    day = run_date if run_date is not None else F.current_date()
+    # Read once: two jobs use it, and midnight can fall between them.
+    day = run_date if run_date is not None else spark.range(1).select(F.current_date()).first()[0]
     result, new_rows = up.review_submission(
         read_table(spark, base, "review_submissions"), reviews, day
     )

@@ -240,48 +240,44 @@ def stream_book_rating(
 def stream_review_append(
     spark: SparkSession,
     landing_dir: str,
-    reviews: DataFrame,
+    table: str,
     out_dir: str,
     checkpoint: str,
     run_date=None,
     max_files: int = 1,
 ) -> DataFrame:
-    """Validate and append submitted reviews batch by batch.
-
-    Submissions must land in seq order. Each batch numbers its accepted rows
-    after the stored maximum idx and every earlier batch's accepted rows.
-    Outcomes, appended rows and a one-row high-water mark go to `batch=<id>`
-    folders, so a replayed batch rewrites its own output. The stored maximum
-    is read once per run and each batch reads only the small marks, so a
-    batch's cost does not grow with the stored or appended reviews.
+    """Validate submitted reviews batch by batch and append them to the review table at `table`.
+
+    Submissions must land in seq order, and nothing else may add to the table
+    while the stream is in use. Each batch numbers its accepted rows after the
+    stored maximum idx and every earlier batch's accepted rows. Outcomes and a
+    one-row high-water mark go to `batch=<id>` folders, which a replayed batch
+    rewrites; it appends its reviews only if the table doesn't hold them yet.
     Returns all outcomes so far.
     """
     subs = read_stream(spark, landing_dir, REVIEW_SUBMISSIONS_SCHEMA, max_files)
-    day = run_date if run_date is not None else F.current_date()
-    stored_max = reviews.agg(F.max("idx")).first()[0] or 0
+    marks = f"{out_dir}/marks"
+    try:
+        spark.read.parquet(marks)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        start = spark.read.parquet(table).agg(F.coalesce(F.max("idx"), F.lit(0)).cast("bigint").alias("high"))
+        start.write.parquet(f"{marks}/batch=-1")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        try:
-            earlier = (
-                s.read.parquet(f"{out_dir}/marks")
-                .where(F.col("batch") < batch_id)
-                .agg(F.max("high"))
-                .first()[0]
-            )
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            earlier = None
-        base_value = max(stored_max, earlier or 0)
-        base = s.range(1).select(F.lit(base_value).cast("bigint").alias("_base"))
+        last = s.read.parquet(marks).where(F.col("batch") < batch_id).agg(F.max("high")).first()[0]
+        base = s.range(1).select(F.lit(last).cast("bigint").alias("_base"))
+        day = run_date if run_date is not None else s.range(1).select(F.current_date()).first()[0]
         result, new_rows = up.review_submission(batch, None, day, base=base)
         stored = f"{out_dir}/outcome/batch={batch_id}"
         result.write.mode("overwrite").parquet(stored)
-        new_rows.write.mode("overwrite").parquet(f"{out_dir}/appended/batch={batch_id}")
-        s.read.parquet(stored).agg(
-            F.coalesce(F.max("idx"), F.lit(base_value)).cast("bigint").alias("high")
-        ).write.mode("overwrite").parquet(f"{out_dir}/marks/batch={batch_id}")
+        s.read.parquet(stored).agg(F.coalesce(F.max("idx"), F.lit(last)).cast("bigint").alias("high")).write.mode(
+            "overwrite"
+        ).parquet(f"{marks}/batch={batch_id}")
+        if s.read.parquet(table).where(F.col("idx") > last).isEmpty():
+            new_rows.write.mode("append").parquet(table)
 
     q = (
         subs.writeStream.foreachBatch(process)

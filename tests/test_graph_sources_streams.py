@@ -213,9 +213,12 @@ def test_review_streams_equal_batch(spark, odd, tmp_path):
     steps = _land(subs, sub_landing, 3)
     steps[0]()
 
+    table = str(tmp_path / "table")
+    reviews.write.parquet(table)
+
     def run():
         return jobs.stream_review_append(
-            spark, sub_landing, reviews, str(tmp_path / "ra"), str(tmp_path / "rc"), "2024-05-02"
+            spark, sub_landing, table, str(tmp_path / "ra"), str(tmp_path / "rc"), "2024-05-02"
         )
 
     run()
@@ -224,5 +227,7 @@ def test_review_streams_equal_batch(spark, odd, tmp_path):
     streamed = sorted(tuple(r) for r in run().collect())
     from quire.operators.updates import review_submission
 
-    batch, _ = review_submission(subs, reviews, "2024-05-02")
+    batch, new_rows = review_submission(subs, reviews, "2024-05-02")
     assert streamed == sorted(tuple(r) for r in batch.collect())
+    grown, expected = spark.read.parquet(table), reviews.unionByName(new_rows)
+    assert grown.exceptAll(expected).isEmpty() and expected.exceptAll(grown).isEmpty()

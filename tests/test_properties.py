@@ -15,7 +15,7 @@ from quire.operators import reviews as rv
 from quire.operators import text as tx
 from quire.operators import traffic as tr
 from quire.operators import updates as up
-from quire.sources.tables import read_table
+from quire.sources.tables import read_table, work_dir
 
 SEPARATORS = " \t\n\x0b\f\r"
 
@@ -68,7 +68,7 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
         lambda b, r, l: cat.book_overview(b, r),
         lambda b, r, l: tr.top_viewed_per_user(l),
         lambda b, r, l: tr.heatmap_grid(tr.heatmap_events(l)),
-        lambda b, r, l: tx.rank_vocabulary(tx.term_totals(tx.build_corpus(r).tf), 50),
+        lambda b, r, l: tx.rank_vocabulary(tx.term_totals(tx.build_corpus(r, work_dir(spark, "terms")).tf), 50),
     ]
     for job in jobs:
         base = _rows(job(books, reviews, logs))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quire.functions import review_length, review_tokens
 from quire.operators import text as tx
 from quire.plans import text as text_plans
-from quire.sources.tables import read_table
+from quire.sources.tables import read_table, work_dir
 
 ROWS = [
     (0, "B1", "good good book"),
@@ -48,7 +48,7 @@ def test_tokenizer_edges(spark):
 
 
 def test_weights_of_hand_made_rows(spark):
-    corpus = tx.build_corpus(_reviews(spark))
+    corpus = tx.build_corpus(_reviews(spark), work_dir(spark, "terms"))
     scored = tx.score_terms(corpus.tf, tx.fit_tfidf(corpus))
     got = {
         (r.idx, r.term): round(r.tfidf, 6)
@@ -70,7 +70,7 @@ def test_weights_of_hand_made_rows(spark):
 
 
 def test_vocabulary_cap_keeps_the_most_frequent(spark):
-    corpus = tx.build_corpus(_reviews(spark))
+    corpus = tx.build_corpus(_reviews(spark), work_dir(spark, "terms"))
     vocab = tx.rank_vocabulary(tx.term_totals(corpus.tf), vocab_size=3)
     assert [(r.term, r.rank) for r in vocab.orderBy("rank").collect()] == [
         ("book", 1),
@@ -93,7 +93,7 @@ def test_matches_spark_ml_on_stored_reviews(spark, data_root):
     for r in idf.transform(counted).select("_doc", "w").collect():
         for i, v in zip(r.w.indices, r.w.values):
             ml[(r._doc, vocab[i])] = round(float(v), 6)
-    corpus = tx.build_corpus(reviews)
+    corpus = tx.build_corpus(reviews, work_dir(spark, "terms"))
     ours = {
         (r._doc, r.term): round(r.tfidf, 6)
         for r in tx.score_terms(corpus.tf, tx.fit_tfidf(corpus)).collect()

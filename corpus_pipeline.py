@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quire.llm import decontaminate, near_copies, pieces, quality, repeats
 from quire.llm.queries import piece_model
-from quire.llm.tables import small_batches, stored
+from quire.llm.tables import small_batches, stored, with_row_key
 from quire.sources.tables import read_table
 
 
@@ -28,9 +28,14 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, and one of several equal rows."""
     small_batches(spark)
-    return _without(docs, near_copies.similar_documents(docs).where("doc_id != component_id").select("doc_id"))
+    keyed = with_row_key(docs)
+    found = near_copies.similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
+    kept = keyed.join(stored(copies, "dropped-documents"), "_row", "left_anti")
+    equal = F.col("_unsure") & F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    return kept.where(~equal).unionByName(kept.where(equal).dropDuplicates(["_row"])).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

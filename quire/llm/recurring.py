@@ -27,8 +27,8 @@ def recurring(source: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[En
 
     `entries` turns a batch of `source` into entries; `expected` is about how many
     there will be. With `spare_first`, the first occurrence of a hash, by id
-    and place, is left out. A document can have several rows; `places` packs
-    32-bit integers.
+    and place, is left out, however often it is given. A document can have
+    several rows; `places` packs 32-bit integers.
     """
     ranges = max(_RANGES, -(-expected // _RANGE))
 
@@ -50,26 +50,30 @@ def recurring(source: DataFrame, entries: Callable[[pa.RecordBatch], Iterator[En
             full_ids, full_places = np.zeros(len(h), np.int64), np.zeros(len(h), np.int32)
             full_ids[asked], full_places[asked] = ids, places
             order = np.lexsort((full_places, full_ids, h))
-            again = _again(h[order], spare_first) & asked[order]
-            ids, places = full_ids[order][again], full_places[order][again]
+            h, ids, places = h[order], full_ids[order], full_places[order]
+            again = _again(h, ids, places, spare_first) & asked[order]
+            ids, places = ids[again], places[again]
         return _by_document(ids, places)
 
     packed = source.mapInArrow(send, _PACKED)
     return packed.groupBy("range").applyInArrow(settle, "id long, places binary")
 
 
-def _again(h: np.ndarray, spare_first: bool) -> np.ndarray:
-    """Which of the sorted hashes occur more than once, with or without the first of each."""
+def _again(h: np.ndarray, ids: np.ndarray, places: np.ndarray, spare_first: bool) -> np.ndarray:
+    """Which of the sorted entries have a hash that occurs more than once, with or without the first of each."""
     same = h[1:] == h[:-1]
-    again = np.append(False, same)
-    return again if spare_first else again | np.append(same, False)
+    if not spare_first:
+        return np.append(False, same) | np.append(same, False)
+    # A row stored twice gives the same entries twice, which are no copies of each other.
+    first = np.maximum.accumulate(np.where(np.append(False, same), 0, np.arange(len(same) + 1)))[: len(h)]
+    return (ids != ids[first]) | (places != places[first])
 
 
 def _settle_here(held: list[Entries], ranges: int, spare_first: bool) -> Iterator[pa.RecordBatch]:
     h, ids, places = (np.concatenate(x) for x in zip(*held))
     order = np.lexsort((places, ids, h))
     h, ids, places = h[order], ids[order].astype(np.int64), places[order].astype(np.int32)
-    again = _again(h, spare_first)
+    again = _again(h, ids, places, spare_first)
     # What recurs here needs no answer; negative ranges pass it on as it is.
     known = np.flatnonzero(again)
     known = known[np.lexsort((places[known], ids[known]))]
@@ -77,7 +81,7 @@ def _settle_here(held: list[Entries], ranges: int, spare_first: bool) -> Iterato
     first = np.append(True, h[1:] != h[:-1])[: len(h)]
     witness = first & again
     target = ((h >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
-    sent = np.flatnonzero(first | ~again)
+    sent = np.flatnonzero(first)
     # In order of id, in which the packed ids compress well.
     sent = sent[np.lexsort((places[sent], ids[sent], witness[sent], target[sent]))]
     for part in np.split(sent, np.flatnonzero(np.diff(target[sent])) + 1):

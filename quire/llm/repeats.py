@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.recurring import Entries, recurring
-from quire.llm.tables import stored, text_bytes
+from quire.llm.tables import stored, text_bytes, with_row_key
 from quire.llm.words import Words, grams, spaced, split_words
 
 
@@ -52,8 +52,8 @@ def later_copies(docs: DataFrame, window: int = 20, phrase: int = 8) -> DataFram
     `places` holds, packed, the first word of every window of `window` words that
     also begins earlier: in a document with a smaller id, or before in the
     same one. Words are runs of anything but white space. Null, empty and short
-    texts have no window. Rows without an id are left out; rows that share
-    one count as the same document.
+    texts have no window. Rows without an id are left out. A row may be stored
+    several times, but different texts need different ids.
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     expected = text_bytes(docs) // 6
@@ -117,12 +117,16 @@ def kept_words(docs: DataFrame, window: int = 20) -> DataFrame:
     """`(doc_id, n_words, n_removed, kept_sha256)`: what is left without later copies.
 
     The digest is over the kept words, joined by one space. See `later_copies`.
+    There is one result for each row. Equal rows count as one document; rows
+    without an id and further texts of an id come after all others.
     """
+    keyed = with_row_key(docs.select("doc_id", "text"))
+    rows = keyed.select(F.col("_row").alias("doc_id"), "text")
 
     def whole(batches):
         for batch in batches:
             words = [(t or "").encode().split() for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(w) for w in words]), pa.array([hashlib.sha256(b" ".join(w)).hexdigest() for w in words])], ["doc_id", "n_words", "digest"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(w) for w in words]), pa.array([hashlib.sha256(b" ".join(w)).hexdigest() for w in words]), batch.column(2)], ["doc_id", "n_words", "digest", "_row"])
 
     def rest(batches):
         for batch in batches:
@@ -137,17 +141,20 @@ def kept_words(docs: DataFrame, window: int = 20) -> DataFrame:
                     removed.append(int((~mine).sum()))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(words.first, n), pa.array(removed, pa.int64()), pa.array(digests)], ["doc_id", "n_removed", "kept"])
 
-    cut = later_copies(docs, window).mapInArrow(rest, "doc_id long, n_removed long, kept string").dropDuplicates(["doc_id"])
-    every = docs.select("doc_id", "text").mapInArrow(whole, "doc_id long, n_words long, digest string")
-    return every.join(cut, "doc_id", "left").select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"), F.coalesce("kept", "digest").alias("kept_sha256"))
+    cut = later_copies(rows, window).mapInArrow(rest, "doc_id long, n_removed long, kept string").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "_row")
+    every = keyed.select("doc_id", "text", "_row").mapInArrow(whole, "doc_id long, n_words long, digest string, _row long")
+    return every.join(cut, "_row", "left").select("doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"), F.coalesce("kept", "digest").alias("kept_sha256"))
 
 
 def without_copies(docs: DataFrame, window: int = 20) -> DataFrame:
     """The documents with later copies of passages cut out of their texts.
 
     All columns stay. What is kept keeps its white space. A document that only
-    repeats others is left out; one that repeats nothing stays as it is.
+    repeats others is left out; one that repeats nothing stays as it is. Equal
+    rows count as one document; rows without an id and further texts of an id
+    come after all others.
     """
+    keyed = with_row_key(docs)
 
     def cut(batches):
         for batch in batches:
@@ -159,7 +166,7 @@ def without_copies(docs: DataFrame, window: int = 20) -> DataFrame:
                 for end, low, high in zip(words.bytes[1:], words.offsets[:-1], words.offsets[1:]):
                     until = np.append(words.starts[low + 1 : high], end)
                     texts.append(b"".join(words.data[a:b].tobytes() for a, b, k in zip(words.starts[low:high], until, keep[low:high]) if k).decode().rstrip())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(words.first, n), pa.array(texts, pa.string())], ["doc_id", "_cut"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(words.first, n), pa.array(texts, pa.string())], ["_row", "_cut"])
 
-    texts = later_copies(docs, window).mapInArrow(cut, "doc_id long, _cut string").dropDuplicates(["doc_id"])
-    return docs.join(texts, "doc_id", "left").where("_cut is null or _cut != ''").withColumn("text", F.coalesce("_cut", "text")).select(docs.columns)
+    texts = later_copies(keyed.select(F.col("_row").alias("doc_id"), "text"), window).mapInArrow(cut, "_row long, _cut string").dropDuplicates(["_row"])
+    return keyed.join(texts, "_row", "left").where("_cut is null or _cut != ''").withColumn("text", F.coalesce("_cut", "text")).select(docs.columns)

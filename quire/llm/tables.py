@@ -33,3 +33,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def text_bytes(docs: DataFrame, column: str = "text") -> int:
     """Bytes of text in the whole table."""
     return docs.agg(F.sum(F.octet_length(column))).first()[0] or 0
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add `_row`, a number that only rows with equal id and text share, and `_unsure`.
+
+    `_row` is the `doc_id` wherever that names one text. Rows without an id and
+    further texts of a repeated id get numbers made from their content, from
+    2^62 up, so they come after the others. `_unsure` marks all rows whose id
+    is null or repeated.
+    """
+    content = F.xxhash64("text")
+    ids = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min(content).alias("_first"), F.count("*").alias("n"))
+    # Stored first: Spark then knows that they are few.
+    repeated = stored(ids.where("n > 1").select("doc_id", "_first"), "repeated-ids")
+    other = F.shiftrightunsigned(F.xxhash64("text", "doc_id"), 2) + F.lit(1 << 62)
+    named = F.col("doc_id").isNotNull() & (F.col("_first").isNull() | (F.col("_first") == content))
+    keyed = docs.join(repeated, "doc_id", "left")
+    return keyed.select(*docs.columns, F.when(named, F.col("doc_id")).otherwise(other).alias("_row"), (F.col("doc_id").isNull() | F.col("_first").isNotNull()).alias("_unsure"))

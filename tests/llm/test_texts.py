@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from quire.llm import decontaminate, near_copies, quality, recurring, repeats, toxicity
 from quire.llm import language as lang
 
@@ -102,6 +103,19 @@ def test_later_copies_are_removed(spark, monkeypatch, held):
         assert whole is True or left[i] == whole
 
 
+@pytest.mark.parametrize("parts", [1, 4])
+def test_a_row_stored_twice_keeps_its_text(spark, parts):
+    text, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "ab")
+    rows = [(5, text), (5, text), (7, other), (7, "x " + text), (None, other + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+    removed = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in repeats.kept_words(docs).collect())
+    assert removed == [(0, 41, 40), (5, 40, 0), (5, 40, 0), (7, 40, 0), (7, 41, 40)]
+    left = sorted((r.doc_id or 0, r.text) for r in repeats.without_copies(docs).collect())
+    assert left == [(0, "end"), (5, text), (5, text), (7, other), (7, "x")]
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(tuple(r) for r in kept.collect()) == [(5, text), (7, other)]
+
+
 @pytest.mark.parametrize("block_bytes", [16_000_000, 300])
 def test_benchmark_overlap_matches_search(spark, block_bytes):
     texts = _texts(3)

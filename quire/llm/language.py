@@ -1,14 +1,15 @@
 """Language identification by interpolated Kneser-Ney character models.
 
 Each language has a four-character model of its words, trained on every
-labelled document. Counts are gathered by Spark; smoothed probabilities lie in
-sorted arrays of packed character codes, 16 bits a character. A text gets the
+labelled document. Spark gathers all counts, and keeps them in parts that a task
+can hold, so models can be of any size. Smoothed probabilities lie in sorted
+arrays of packed character codes, 16 bits a character. A text gets the
 language with the lowest cross-entropy a character.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.tables import stored
 from quire.llm.words import Words, split_words
+from quire.sources.tables import work_dir
 
 ORDER = 4
 _START, _END = 1, 2
@@ -113,10 +116,24 @@ def _count_rows(seen: dict[str, list]):
 
 def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     known, values = table
+    if not len(known):
+        return np.zeros(len(keys), bool), np.zeros(len(keys))
     at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
     return known[at] == keys, values[at]
 
 
+def _discount(once: int, twice: int) -> float:
+    return once / (once + 2 * twice) if once and twice else 0.5
+
+
+@dataclass
+class Overall:
+    """What every part of one language's model needs to know of the whole."""
+
+    discounts: list[float]  # by order from 1
+    endings: tuple[np.ndarray, np.ndarray]  # characters, and how many different ones each follows
+
+
 @dataclass
 class KneserNey:
     """Log probabilities of one language, by order from 1 to `ORDER`."""
@@ -125,16 +142,22 @@ class KneserNey:
     backoffs: list[tuple[np.ndarray, np.ndarray]]  # by context
 
     @classmethod
-    def fit(cls, keys: np.ndarray, counts: np.ndarray) -> KneserNey:
-        """Interpolated smoothing: lower orders count the different grams that end in theirs."""
+    def fit(cls, keys: np.ndarray, counts: np.ndarray, overall: Overall | None = None) -> KneserNey:
+        """Interpolated smoothing: lower orders count the different grams that end in theirs.
+
+        With `overall`, the grams are one part of a model: all that have certain
+        characters in the last place but one.
+        """
         levels = [_total(keys, counts)]
         for order in range(ORDER - 1, 0, -1):
             ends = levels[0][0] & np.uint64((1 << 16 * order) - 1)
             levels.insert(0, _total(ends, np.ones(len(ends))))
+        discounts = [_discount((n == 1).sum(), (n == 2).sum()) for _, n in levels]
+        if overall:
+            discounts, levels[0] = overall.discounts, overall.endings
         grams, backoffs, lower = [], [], None
         for order, (keys, counts) in enumerate(levels, 1):
-            once, twice = (counts == 1).sum(), (counts == 2).sum()
-            discount = once / (once + 2 * twice) if once and twice else 0.5
+            discount = discounts[order - 1]
             contexts, which = np.unique(keys >> _CHAR, return_inverse=True)
             total, kinds = np.bincount(which, counts), np.bincount(which)
             rest = discount * kinds / total
@@ -163,27 +186,62 @@ class KneserNey:
 
 @dataclass
 class LanguageModels:
+    """All grams of all languages, stored in parts by their last character but one."""
+
     names: list[str]
-    models: list[KneserNey]
+    overall: list[Overall]
+    counts: DataFrame  # (lang, gram, n, part)
+    bounds: np.ndarray  # first character of each part
     limits: np.ndarray | None = None  # highest accepted cross-entropy of each language
 
+    def part(self, i: int) -> list[KneserNey]:
+        """Each language's model of the grams in one part."""
+        rows = self.counts.where(F.col("part") == i).select("lang", "gram", "n").toArrow()
+        langs = rows["lang"].combine_chunks().dictionary_encode()
+        places = {x: k for k, x in enumerate(langs.dictionary.to_pylist())}
+        which, keys, n = langs.indices.to_numpy(), rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+        chosen = [which == places.get(x, -1) for x in self.names]
+        return [KneserNey.fit(keys[c], n[c], o) for c, o in zip(chosen, self.overall)]
+
+
+def _before_last(gram):
+    return F.shiftright(gram, 16).bitwiseAND(0xFFFF)
+
 
-def train_languages(docs: DataFrame, max_grams: int = 4_000_000) -> LanguageModels:
+def train_languages(docs: DataFrame, part_grams: int = 4_000_000) -> LanguageModels:
     """One model for each value of `lang`, counted over all of `docs`.
 
-    Rows with a null language or text are left out. Grams rarer than one in
-    `max_grams` of all are not kept, which bounds the models that tasks hold
-    whatever the size of the table. Without any training text there is no
-    model, and every text is `und`.
+    Rows with a null language or text are left out. Every gram is kept, so a
+    language's model depends on its own texts only. Parts hold about
+    `part_grams` grams, or all with one character in the last place but one.
+    Without any training text there is no model, and every text is `und`.
     """
-    counts = gram_counts(docs).persist()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    rows = counts.where(F.col("n") * max_grams >= total).toArrow()
-    counts.unpersist()
-    langs = np.array(rows["lang"].to_pylist(), object)
-    keys, n = rows["gram"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-    names = sorted(set(langs))
-    return LanguageModels(names, [KneserNey.fit(keys[langs == x], n[langs == x]) for x in names])
+    counts = stored(gram_counts(docs), "language-grams")
+    level, rare = counts, []
+    for order in range(ORDER, 0, -1):
+        if order < ORDER:
+            ends = F.col("gram").bitwiseAND(F.lit((1 << 16 * order) - 1))
+            level = level.select("lang", ends.alias("gram")).groupBy("lang", "gram").agg(F.count("*").alias("n"))
+        found = level.groupBy("lang").agg(F.sum((F.col("n") == 1).cast("long")), F.sum((F.col("n") == 2).cast("long"))).collect()
+        rare.insert(0, {lang: _discount(once, twice) for lang, once, twice in found})
+    endings: dict[str, list] = {}
+    for lang, gram, n in level.collect():
+        endings.setdefault(lang, []).append((gram, n))
+    names = sorted(endings)
+    overall = [Overall([r[x] for r in rare], _total(*np.array(endings[x]).T.astype(np.uint64))) for x in names]
+    bounds, held = [0], 0
+    for char, n in sorted(map(tuple, counts.groupBy(_before_last("gram")).count().collect())):
+        if held and held + n > part_grams:
+            bounds.append(char)
+            held = 0
+        held += n
+    part = F.lit(0)
+    for i, char in enumerate(bounds[1:], 1):
+        part = F.when(_before_last("gram") >= char, i).otherwise(part)
+    path = work_dir(docs.sparkSession, "language-models")
+    counts.withColumn("part", part).write.partitionBy("part").parquet(path)
+    kept = docs.sparkSession.read.schema("lang string, gram long, n long, part int").parquet(path)
+    return LanguageModels(names, overall, kept, np.array(bounds))
 
 
 def identify_language(docs: DataFrame, models: LanguageModels, doc_id: str = "doc_id") -> DataFrame:
@@ -193,43 +251,82 @@ def identify_language(docs: DataFrame, models: LanguageModels, doc_id: str = "do
     first name. `score` is its share of the likelihood, taken over at most 50
     characters so that long texts don't all score 1. A null text, one without
     letters, and one above its language's limit (see `calibrate_rejection`)
-    get `und` with score 0.
+    get `und` with score 0. The texts are read once for each part of the models.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(models)
-
-    def run(batches):
-        names, limits = shared.value.names, shared.value.limits
+    names, limits, bounds = models.names, models.limits, models.bounds
+
+    def losses(shared, part):
+        """Batches' first columns with each text's losses, number of characters, and whether it has letters."""
+
+        def run(batches):
+            for batch in batches:
+                lettered = pc.fill_null(pc.match_substring_regex(batch.column(1), r"\p{L}"), False).to_numpy(False)
+                for words in split_words(pc.utf8_lower(batch.column(1)), letters, False):
+                    n = len(words.offsets) - 1
+                    loss, size = _losses(words, shared.value, bounds, part)
+                    yield batch.column(0).slice(words.first, n), loss, size, lettered[words.first : words.first + n]
+
+        return run
+
+    def decided(ids, loss, size, lettered):
+        if not names:
+            loss, lettered = np.zeros((len(ids), 1)), np.zeros(len(ids), bool)
+        loss = loss / np.maximum(size, 1)[:, None]
+        best = loss.argmin(1)
+        least = loss[np.arange(len(ids)), best]
+        score = 1 / np.exp((least[:, None] - loss) * np.minimum(size, 50)[:, None]).sum(1)
+        known = lettered if limits is None or not names else lettered & (least <= limits[best])
+        return pa.RecordBatch.from_arrays(
+            [ids, pa.array([names[b] if k else "und" for b, k in zip(best, known)], pa.string()), pa.array(np.where(known, score, 0.0)), pa.array(least)],
+            ["doc_id", "lang_pred", "score", "entropy"],
+        )
+
+    schema = "doc_id long, lang_pred string, score double, entropy double"
+    rows = docs.select(F.col(doc_id).alias("doc_id"), "text")
+    if len(bounds) == 1:
+        one = losses(spark.sparkContext.broadcast(models.part(0)), 0)
+        return rows.mapInArrow(lambda batches: (decided(*x) for x in one(batches)), schema)
+
+    def packed(one, part):
+        def run(batches):
+            for keys, loss, size, lettered in one(batches):
+                values = np.column_stack([loss, size, lettered]).astype(np.float64)
+                yield pa.RecordBatch.from_arrays([keys, pa.array([part] * len(keys), pa.int32()), pa.array([v.tobytes() for v in values], pa.binary())], ["key", "part", "found"])
+
+        return run
+
+    def summed(batches):
         for batch in batches:
-            lettered = pc.fill_null(pc.match_substring_regex(batch.column(1), r"\p{L}"), False).to_numpy(False)
-            for words in split_words(pc.utf8_lower(batch.column(1)), letters, False):
-                n = len(words.offsets) - 1
-                loss, size = _losses(words, shared.value.models)
-                if not names:
-                    loss, lettered = np.zeros((n, 1)), np.zeros(len(batch), bool)
-                best = loss.argmin(1)
-                least = loss[np.arange(n), best]
-                score = 1 / np.exp((least[:, None] - loss) * np.minimum(size, 50)[:, None]).sum(1)
-                known = lettered[words.first : words.first + n].copy()
-                if limits is not None:
-                    known &= least <= limits[best]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(words.first, n), pa.array([names[b] if k else "und" for b, k in zip(best, known)], pa.string()), pa.array(np.where(known, score, 0.0)), pa.array(least)],
-                    ["doc_id", "lang_pred", "score", "entropy"],
-                )
-
-    return docs.select(F.col(doc_id).alias("doc_id"), "text").mapInArrow(run, "doc_id long, lang_pred string, score double, entropy double")
-
-
-def _losses(words: Words, models: list[KneserNey]) -> tuple[np.ndarray, np.ndarray]:
-    """Each document's cross-entropy under each model, and its number of characters."""
+            if len(batch):
+                found = np.array([np.sum([np.frombuffer(x["found"]) for x in sorted(parts, key=lambda x: x["part"])], 0) for parts in batch.column(1).to_pylist()])
+                yield decided(batch.column(0), found[:, :-2], found[:, -2] / len(bounds), found[:, -1] > 0)
+
+    # Equal texts have equal losses, so the parts' findings meet by text.
+    key = F.md5(F.coalesce("text", F.lit("")))
+    each = None
+    for i in range(len(bounds)):
+        one = packed(losses(spark.sparkContext.broadcast(models.part(i)), i), i)
+        found = rows.select(key.alias("key"), "text").mapInArrow(one, "key string, part int, found binary")
+        each = found if each is None else each.unionByName(found)
+    whole = each.groupBy("key", "part").agg(F.max("found").alias("found")).groupBy("key").agg(F.collect_list(F.struct("part", "found")).alias("parts"))
+    return rows.select("doc_id", key.alias("key")).join(whole, "key").select("doc_id", "parts").mapInArrow(summed, schema)
+
+
+def _losses(words: Words, models: list[KneserNey], bounds: np.ndarray, part: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's loss under each model from the grams of one part, and its number of characters."""
     n = len(words.offsets) - 1
     grams, owner, which = word_grams(words)
     distinct, at = np.unique(grams, return_inverse=True)
     docs, kinds = words.docs, int(which.max()) + 1 if len(which) else 0
     size = np.bincount(docs, np.bincount(owner, minlength=kinds)[which], n)
-    loss = [np.bincount(docs, np.bincount(owner, -m.log_prob(distinct)[at], kinds)[which], n) for m in models]
-    return np.array(loss).reshape(len(models), n).T / np.maximum(size, 1)[:, None], size
+    own = np.searchsorted(bounds, ((distinct >> _CHAR) & np.uint64(0xFFFF)).astype(np.int64), "right") - 1 == part
+    loss = []
+    for m in models:
+        value = np.zeros(len(distinct))
+        value[own] = -m.log_prob(distinct[own])
+        loss.append(np.bincount(docs, np.bincount(owner, value[at], kinds)[which], n))
+    return np.array(loss).reshape(len(models), n).T, size
 
 
 def calibrate_rejection(docs: DataFrame, models: LanguageModels, spread: float = 6.0) -> LanguageModels:
@@ -238,6 +335,6 @@ def calibrate_rejection(docs: DataFrame, models: LanguageModels, spread: float =
     A text is later rejected when its cross-entropy lies more than `spread`
     standard deviations above the mean of its predicted language.
     """
-    found = identify_language(docs, LanguageModels(models.names, models.models))
+    found = identify_language(docs, replace(models, limits=None))
     rows = {r[0]: r[1] + spread * (r[2] or 0) for r in found.where("lang_pred != 'und'").groupBy("lang_pred").agg(F.avg("entropy"), F.stddev("entropy")).collect()}
-    return LanguageModels(models.names, models.models, np.array([rows.get(x, np.inf) for x in models.names]))
+    return replace(models, limits=np.array([rows.get(x, np.inf) for x in models.names]))

@@ -189,6 +189,19 @@ def test_language_on_held_out_documents(spark, data_root):
     assert {r.lang_pred for r in lang.identify_language(foreign, strict).collect()} == {"und"}
 
 
+def test_a_rare_language_keeps_its_model_beside_a_large_one(spark):
+    rows = [(1, "large", "ab " * 3_000_000), (2, "rare", "xyz uvw"), (3, "other", "abba xylo"), (4, None, None), (4, None, "uvw")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = []
+    for part_grams in (4_000_000, 5):
+        models = lang.train_languages(docs, part_grams)
+        found.append(sorted(map(tuple, lang.identify_language(docs, models).collect())))
+    assert len(models.bounds) > 2
+    assert [r[:2] for r in found[0]] == [(1, "large"), (2, "rare"), (3, "other"), (4, "rare"), (4, "und")]
+    for one, many in zip(*found):
+        assert one[:2] == many[:2] and one[2:] == pytest.approx(many[2:])
+
+
 def test_smoothed_probabilities_sum_to_one():
     words = next(lang.split_words(lang.pa.array(["abab aba bab abba baab"]), lang.letters, False))
     grams, owner, which = lang.word_grams(words)

@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFra
     """Keep the document with the smallest id of each group of near copies, and one of several equal rows."""
     small_batches(spark)
     keyed = with_row_key(docs)
-    found = near_copies.similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    found = near_copies.similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"), count_links=False)
     copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
     kept = keyed.join(stored(copies, "dropped-documents"), "_row", "left_anti")
     equal = F.col("_unsure") & F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))

@@ -6,7 +6,8 @@ rare ones first, and a prefix of them is indexed that is long enough for any sim
 document to share an entry: single shingles for the rare ones, pairs for the
 frequent ones. Frequent shingles fall into small groups by hash, and in a group
 of p one pair more survives for every shingle beyond the first that two
-documents share. Documents that share an entry are compared exactly.
+documents share. Documents that share an entry are compared exactly. That gives
+the groups; all links lie inside them and are counted there, tile by tile.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from quire.operators.graph import connected_components
 
 _LOW = np.uint64(1 << 62)  # a quarter of all hashes lie below
 _FREQUENT = 32  # documents that make a shingle frequent
+_TILE = 512  # sets of a group that a task compares with as many others
 _LISTED = 1_000_000  # frequent shingles that tasks are told of, the most frequent ones
 
 
@@ -51,28 +53,99 @@ def _name(shingles: np.ndarray) -> bytes:
     return np.array([mix(shingles).sum(), mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum() + np.uint64(len(shingles))], np.uint64).tobytes()
 
 
-def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """`(doc_id, n_shingles, component_id)`: groups of documents linked by similarity.
+def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
+    """`(doc_id, n_shingles, component_id, n_links)`: groups of documents linked by similarity.
 
     Words are runs of anything but white space, A-Z in lower case. Two
     documents are linked if their sets of `shingle`-word sequences have a
     Jaccard similarity of `percent` or more; a shorter text counts as one
     sequence. `component_id` is the smallest `doc_id` that links lead to,
-    itself included. Null, empty and blank texts have no shingles and no
+    itself included. `n_links` is the number of other documents that a document
+    is linked with, those with an equal set included; it takes a comparison of
+    all pairs in a group and is left out without `count_links`. Null, empty and blank texts have no shingles and no
     links. Documents with equal sets are compared once, and rows that repeat
     an id are each grouped by their own text. Rows without an id are left out.
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     expected = text_bytes(docs) // 6
     known = _without_partner(docs, shingle, percent, expected)
-    groups = known.groupBy("node").agg(F.min("doc_id").alias("first"), F.max("possible").alias("possible"))
+    groups = known.groupBy("node").agg(F.min("doc_id").alias("first"), F.max("possible").alias("possible"), F.count("*").alias("docs"), F.max("n_shingles").alias("size"))
     sets = stored(_sets(docs, groups.where("possible").select(F.col("first").alias("doc_id"), "node"), shingle), "shingle-sets")
     nodes = stored(_with_private(sets, percent, expected), "comparable-sets")
     links = _links(nodes, percent)
     labels = connected_components(nodes.select("node"), links)
-    member = known.join(labels.where("node != label"), "node", "left").withColumn("class", F.coalesce("label", "node"))
+    if count_links:
+        labels = stored(labels, "groups")
+        equal = stored(groups.where("size > 0").select("node", "docs"), "equal-sets")
+        counts = _link_counts(nodes, equal, labels, percent)
+        n_links = F.coalesce("links", F.lit(0)) + F.col("docs") - 1
+        labels = equal.join(labels, "node", "left").join(counts, "node", "left").select("node", F.coalesce("label", "node").alias("label"), n_links.alias("n_links"))
+        found = stored(labels.where("node != label or n_links > 0"), "link-counts")
+    else:
+        found = labels.where("node != label")
+    member = known.join(found, "node", "left").withColumn("class", F.coalesce("label", "node"))
     least = member.groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    return member.join(least, "class").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    more = [F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")] if count_links else []
+    return member.join(least, "class").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), *more)
+
+
+def _link_counts(nodes: DataFrame, equal: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """`(node, links)`: how many documents with other sets are similar to each set.
+
+    Large groups are dealt into tiles by hash, and every two tiles meet in one
+    task; small groups share tasks.
+    """
+    linked = labels.where("node != label")
+    members = stored(linked.unionByName(linked.select(F.col("label").alias("node"), "label").distinct()), "linked-sets")
+    large = stored(members.groupBy("label").agg(F.ceil(F.count("*") / _TILE).cast("int").alias("tiles")).where("tiles > 1"), "large-groups")
+    buckets = max(64, members.count() // _TILE)
+    full = members.join(large, "label", "left").join(nodes.select("node", "shingles"), "node").join(equal, "node")
+    tiles = F.coalesce("tiles", F.lit(1))
+    dealt = full.withColumn("tile", F.pmod(F.xxhash64("node"), tiles).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    bucket = F.when(F.col("tiles").isNull(), F.pmod(F.xxhash64("label"), F.lit(buckets))).otherwise(F.xxhash64("label"))
+    pairs = dealt.select(bucket.alias("bucket"), F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"), "tile", "label", "node", "docs", "shingles")
+
+    def count(table: pa.Table) -> pa.Table:
+        first, second = table["a"][0].as_py(), table["b"][0].as_py()
+        tile, docs = table["tile"].to_numpy(), table["docs"].to_numpy()
+        sets = [np.frombuffer(b, np.uint64) for b in table["shingles"].to_pylist()]
+        group = table["label"].combine_chunks().dictionary_encode().indices.to_numpy()
+        order = np.argsort(group, kind="stable")
+        links = np.zeros(len(sets), np.int64)
+        for rows in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            left, right = rows[tile[rows] == first], rows[tile[rows] == second]
+            similar = _similar([sets[i] for i in left], [sets[i] for i in right], percent, first == second)
+            links[left] += similar @ docs[right]
+            if first != second:
+                links[right] += docs[left] @ similar
+        return pa.table({"node": table["node"], "links": links})
+
+    return pairs.groupBy("bucket", "a", "b").applyInArrow(count, "node binary, links long").groupBy("node").agg(F.sum("links").alias("links"))
+
+
+def _similar(left: list[np.ndarray], right: list[np.ndarray], percent: int, same: bool) -> np.ndarray:
+    """Which sets of one list are similar to which of another, as a matrix; if both are the `same`, to which others."""
+    sizes = np.array([len(s) for s in left + right], np.int64)
+    both = np.zeros((len(left), len(right)), np.int64)
+    if left and right:
+        _, column, times = np.unique(np.concatenate(left + right), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        shared = times > 1 + same
+        used = shared[column]
+        column, row = (np.cumsum(shared) - 1)[column[used]], row[used]
+        order = np.argsort(column, kind="stable")
+        column, row = column[order], row[order]
+        width = min(4096, int(column[-1]) + 1) if len(column) else 1
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+            low, high = np.searchsorted(column, [start, start + width])
+            held = np.zeros((len(sizes), width), np.float32)
+            held[row[low:high], column[low:high] - start] = 1
+            both += (held[: len(left)] @ held[len(left) :].T).astype(np.int64)
+    either = sizes[: len(left), None] + sizes[None, len(left) :] - both
+    similar = (both * 100 >= either * percent).astype(np.int64)
+    if same:
+        np.fill_diagonal(similar, 0)
+    return similar
 
 
 def _without_partner(docs: DataFrame, shingle: int, percent: int, expected: int) -> DataFrame:

@@ -50,19 +50,21 @@ def _words(text):
 @pytest.mark.parametrize(("size", "percent", "frequent"), [(4, 85, 32), (5, 80, 2), (2, 60, 2)])
 def test_near_copies_match_all_pairs(spark, monkeypatch, size, percent, frequent):
     monkeypatch.setattr(near_copies, "_FREQUENT", frequent)
+    monkeypatch.setattr(near_copies, "_TILE", 8)
     texts = _texts(size)
     sets = []
     for t in texts:
         w = _words(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
         sets.append({tuple(w[i : i + size]) for i in range(len(w) - size + 1)} or ({tuple(w)} if w else set()))
+    links = [sum(i != j and bool(a and b) and 100 * len(a & b) >= percent * len(a | b) for j, b in enumerate(sets)) for i, a in enumerate(sets)]
     label = list(range(len(sets)))
     for _ in sets:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets):
                 if a and b and 100 * len(a & b) >= percent * len(a | b):
                     label[i] = label[j] = min(label[i], label[j])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.similar_documents(_frame(spark, texts), size, percent).collect()}
-    assert got == {i * 3: (len(s), label[i] * 3) for i, s in enumerate(sets)}
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in near_copies.similar_documents(_frame(spark, texts), size, percent).collect()}
+    assert got == {i * 3: (len(s), label[i] * 3, links[i]) for i, s in enumerate(sets)}
     assert len(set(label)) < len(sets) - 5
 
 

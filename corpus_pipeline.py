@@ -15,11 +15,6 @@ from quire.llm.tables import small_batches, stored, with_row_key
 from quire.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents except some; stored first, so that Spark sees whether the ids are few."""
-    return docs.join(stored(ids, "dropped-documents"), "doc_id", "left_anti").select(docs.columns)
-
-
 def keep_good_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on their labels, rejects."""
     small_batches(spark)
@@ -48,8 +43,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> Da
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that repeat ten words or more of a benchmark item."""
     small_batches(spark)
-    found = decontaminate.benchmark_overlap(docs, read_table(spark, base, "benchmark"))
-    return _without(docs, found.where("contaminated").select("doc_id"))
+    # By text, since ids can be null or name several texts.
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    found = decontaminate.benchmark_overlap(keyed, read_table(spark, base, "benchmark"), doc_id="_key")
+    dropped = stored(found.where("contaminated").select(F.col("doc_id").alias("_key")), "dropped-documents")
+    return keyed.join(dropped, "_key", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

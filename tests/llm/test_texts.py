@@ -144,6 +144,14 @@ def test_benchmark_overlap_matches_search(spark, block_bytes):
     assert {r[0]: tuple(r[1:]) for r in got.collect()} == expected
 
 
+def test_benchmark_text_is_dropped_by_row(spark, tmp_path):
+    item = " ".join(f"w{i}" for i in range(12))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (2, item), (2, "fine"), (3, None)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path)).collect()
+    assert {tuple(r) for r in kept} == {(None, "clean"), (2, "fine"), (3, None)}
+
+
 def _held_out(spark, data_root, label):
     base = f"{data_root}/sf0.1"
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")

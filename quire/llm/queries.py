@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import decontaminate, language, near_copies, pieces, quality, repeats, toxicity, vectors, warc
+from quire.llm import alignment, decontaminate, language, near_copies, periodic, pieces, private_data, quality, repeats, toxicity, vectors, warc
 from quire.llm.tables import small_batches
 from quire.sources.tables import read_table, work_dir
 
@@ -73,9 +73,14 @@ def archive_pages(spark: SparkSession, base: str) -> DataFrame:
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def _vocabulary(name: str) -> bytes:
+    """A public vocabulary file in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
 def piece_model() -> bytes:
-    """The public 32,000-piece vocabulary in the folder that TOKENIZER_DIR names."""
-    return Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    """The public vocabulary of 32,000 pieces."""
+    return _vocabulary("piece_bpe_32k.model")
 
 
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
@@ -91,3 +96,34 @@ def near_copies_of_documents(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document without passages of 20 words that occur before."""
     return repeats.kept_words(_table(spark, base, "documents"), window=20)
+
+
+def token_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """How every document's byte-level tokens and pieces correspond, against the whole corpus."""
+    return alignment.link_counts(_table(spark, base, "documents"), _vocabulary("byte_bpe_50k.json"), piece_model())
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's addresses, card and phone numbers, and the words that reveal them."""
+    spans = F.col("spans")
+    listed = F.filter(spans, lambda s: s["kind"] != "term")
+    counts = [F.size(F.filter(spans, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in private_data.PATTERNS]
+    digest = F.sha2(private_data.span_list(listed), 256)
+    return private_data.private_spans(_table(spark, base, "documents")).select("doc_id", *counts, digest.alias("base_sha256"), private_data.span_list(spans).alias("spans"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Every text's repeated stretches: their number, the longest one, and digests of all and of the text without them."""
+    found = periodic.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("top", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("top.start")).alias("start"),
+        F.col("top.length").alias("length"),
+        (-F.col("top.period")).alias("period"),
+        F.floor(1000 * F.col("top.length") / -F.col("top.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quire.sources.tables import BOOKINFO_SCHEMA, BOOKS_SCHEMA, REVIEWS_SCHEMA
+from quire.sources.tables import work_dir, BOOKINFO_SCHEMA, BOOKS_SCHEMA, REVIEWS_SCHEMA
 
 # Options that make Spark's CSV writer keep values exactly: doubled quotes,
 # no trimming, LF line ends.
@@ -201,6 +201,17 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def settled(df: DataFrame, name: str) -> DataFrame:
+    """Write one step of a long computation to a fresh shared folder and read it back.
+
+    Unlike a checkpoint, the files tell the optimiser nothing about how they
+    came about; what it infers from column names otherwise piles up in loops.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,

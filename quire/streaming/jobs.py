@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from quire.functions import event_ts, signed_in_user, utc_hour, utc_weekday
+from quire.operators import bursts
 from quire.operators import traffic as tr
 from quire.operators import updates as up
 from quire.sources.tables import REQUEST_LOG_SCHEMA, REVIEW_SUBMISSIONS_SCHEMA, REVIEWS_SCHEMA
@@ -287,3 +288,35 @@ def stream_review_append(
     )
     q.awaitTermination()
     return spark.read.parquet(f"{out_dir}/outcome").drop("batch")
+
+
+def stream_request_bursts(
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, least: int = 3, width: float = 60.0, max_files: int = 1
+) -> DataFrame:
+    """Alerts for users who send `least` requests or more within `width` seconds; returns all bursts so far.
+
+    Late requests can complete or join bursts at any time, so the requests' times
+    are kept in a table by day, not in memory. Each micro-batch compares the
+    hours around its own requests with and without them, and writes the bursts
+    that are new or longer to `alerts/batch=<id>`. Both folders of a replayed
+    batch are written anew, so nothing is lost or counted twice.
+    """
+    requests = f"{out_dir}/requests"
+
+    def known() -> DataFrame:
+        return spark.read.schema("user_id string, time_stamp double, seq long, hour long, batch long, day long").parquet(requests)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        hour = F.floor(F.col("time_stamp") / bursts.SLOT)
+        times = bursts.request_times(batch).withColumn("hour", hour).withColumn("day", F.floor(hour / 24))
+        times.write.mode("overwrite").partitionBy("day").parquet(f"{requests}/batch={batch_id}")
+        so_far = known().where(F.col("batch") <= batch_id)
+        touched = so_far.where(F.col("batch") == batch_id).select("user_id", F.explode(F.sequence(F.col("hour") - 1, F.col("hour") + 1)).alias("hour"))
+        touched = touched.select("user_id", "hour", F.floor(F.col("hour") / 24).alias("day")).distinct()
+        near = so_far.join(touched, ["user_id", "hour", "day"], "left_semi")
+        after, before = (bursts.request_bursts(x.select("user_id", "time_stamp", "seq"), least, width) for x in (near, near.where(F.col("batch") < batch_id)))
+        after.join(before, after.columns, "left_anti").write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
+
+    stream = read_stream(spark, landing_dir, REQUEST_LOG_SCHEMA, max_files)
+    stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    return bursts.request_bursts(known().select("user_id", "time_stamp", "seq"), least, width)

@@ -107,7 +107,9 @@ def personal_data(spark: SparkSession, base: str) -> DataFrame:
     """Every document's addresses, card and phone numbers, and the words that reveal them."""
     spans = F.col("spans")
     listed = F.filter(spans, lambda s: s["kind"] != "term")
-    counts = [F.size(F.filter(spans, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in private_data.PATTERNS]
+    kinds = F.transform(spans, lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, "term")).cast("long") - F.size(F.array_remove(F.array_remove(kinds, "term"), kind)) for kind in private_data.PATTERNS]
+    counts = [n.alias(f"n_{kind}") for n, kind in zip(counts, private_data.PATTERNS)]
     digest = F.sha2(private_data.span_list(listed), 256)
     return private_data.private_spans(_table(spark, base, "documents")).select("doc_id", *counts, digest.alias("base_sha256"), private_data.span_list(spans).alias("spans"))
 

@@ -104,8 +104,9 @@ def benchmark_overlap(
     Items are broadcast in blocks of at most `block_bytes` of text (one item at
     least), one pass over the documents each, so any number of items works.
     Null and empty texts have no words and match nothing; items with a null id
-    count under the id ''. Items that repeat an id count once. Other columns of
-    either table are ignored.
+    count under the id ''. Items that repeat an id count once. One row comes back
+    for each document row, also where ids are null or repeated. Other columns
+    of either table are ignored.
     """
     named = items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("i"), F.col("text").alias("t")).where(F.length("t") > 0)
     size = named.agg(F.sum(F.octet_length("t"))).first()[0] or 0
@@ -115,18 +116,37 @@ def benchmark_overlap(
     if blocks == 1:
         block = spark.sparkContext.broadcast(_Block([tuple(r) for r in named.collect()], window, k))
         return plain.mapInArrow(_scan(block, True), _SCHEMA)
+    # What is found depends on the text alone, so texts name the findings, not ids.
+    keyed = plain.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"), "text", "doc_id")
     found = None
     for b in range(2 * blocks):
         # Twice as many blocks as needed on average keeps each near the bound.
         part = named.where(F.pmod(F.xxhash64("i", "t"), F.lit(2 * blocks)) == b)
         block = spark.sparkContext.broadcast(_Block([tuple(r) for r in part.collect()], window, k))
-        one = plain.mapInArrow(_scan(block, False), _PART_SCHEMA)
+        one = keyed.mapInArrow(_scan(block, False), _PART_SCHEMA).where(F.size("items") > 0).withColumn("block", F.lit(b))
         found = one if found is None else found.unionByName(one)
-    return found.groupBy("doc_id").applyInArrow(_merge, _SCHEMA)
+    merged = found.dropDuplicates(["key", "block"]).groupBy("key").applyInArrow(_merge, _FOUND_SCHEMA)
+    counted = keyed.select("key", "text", "doc_id").mapInArrow(_count, "doc_id long, key long, n_words long")
+    return counted.join(merged, "key", "left").select(
+        "doc_id",
+        "n_words",
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_hit", "n_items")),
+        F.coalesce("items_sha256", F.sha2(F.lit(""), 256)).alias("items_sha256"),
+        F.col("n_hit").isNotNull().alias("contaminated"),
+    )
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of words of every text."""
+    for batch in batches:
+        for words in split_words(batch.column(1), alphanumeric, True):
+            n = len(words.offsets) - 1
+            yield pa.RecordBatch.from_arrays([batch.column(2).slice(words.first, n), batch.column(0).slice(words.first, n), pa.array(np.diff(words.offsets))], ["doc_id", "key", "n_words"])
 
 
 _SCHEMA = "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
-_PART_SCHEMA = "doc_id long, n_words long, spans binary, items array<string>"
+_PART_SCHEMA = "key long, spans binary, items array<string>"
+_FOUND_SCHEMA = "key long, n_hit long, n_items long, items_sha256 string"
 
 
 def _scan(block, final: bool):
@@ -158,7 +178,7 @@ def _report(ids: pa.Array, words: Words, table: _Block, final: bool) -> pa.Recor
     items = [sorted(matched.get(d, ())) for d in range(n)]
     if not final:
         spans = [np.flatnonzero(hit[a:b]).astype(np.int64).tobytes() if d in matched else b"" for d, (a, b) in enumerate(zip(words.offsets, words.offsets[1:]))]
-        return pa.RecordBatch.from_arrays([own, counts, pa.array(spans, pa.binary()), pa.array(items, pa.list_(pa.string()))], ["doc_id", "n_words", "spans", "items"])
+        return pa.RecordBatch.from_arrays([own, pa.array(spans, pa.binary()), pa.array(items, pa.list_(pa.string()))], ["key", "spans", "items"])
     total = np.concatenate([[0], np.cumsum(hit)])
     return _rows(own, counts, np.diff(total[words.offsets]), items)
 
@@ -172,8 +192,8 @@ def _rows(ids, counts, hit, items: list[list[str]]) -> pa.RecordBatch:
 
 
 def _merge(rows: pa.Table) -> pa.Table:
-    """A document's findings over all blocks; one row for each block."""
+    """A text's findings over all blocks; one row for each block that found something."""
     spans = [np.frombuffer(x, np.int64) for x in rows["spans"].to_pylist()]
     items = sorted({i for x in rows["items"].to_pylist() for i in x})
-    first = rows.slice(0, 1)
-    return pa.Table.from_batches([_rows(first["doc_id"].combine_chunks(), first["n_words"].combine_chunks(), [len(np.unique(np.concatenate(spans)))], [items])])
+    digest = hashlib.sha256(",".join(items).encode()).hexdigest()
+    return pa.table({"key": rows["key"].slice(0, 1), "n_hit": [len(np.unique(np.concatenate(spans)))], "n_items": [len(items)], "items_sha256": [digest]})

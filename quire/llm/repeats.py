@@ -2,9 +2,10 @@
 
 Every window of consecutive words has a key phrase, the one with the smallest
 hash among its phrases, so equal windows have equal key phrases. Key phrases
-that recur are confirmed first. Then each shard of documents gets an
-Aho-Corasick automaton of the recurring phrases it holds, which finds all their
-occurrences in one reading. Only windows around those are compared in full.
+that recur are confirmed first, each by its first two uses in a document. Then
+each shard of documents gets an Aho-Corasick automaton of the confirmed phrases
+it holds, which finds all their occurrences in one reading. Only windows around
+those are compared in full.
 """
 
 from __future__ import annotations
@@ -37,6 +38,15 @@ def _key_phrases(words: Words, window: int, phrase: int) -> tuple[np.ndarray, np
     return at, place, parts
 
 
+def _first_uses(place: np.ndarray, words: Words, parts: np.ndarray) -> np.ndarray:
+    """The first two places of every phrase in each document; two show that it recurs there."""
+    own, h = words.docs[place], parts[place]
+    order = np.lexsort((place, h, own))
+    own, h = own[order], h[order]
+    third = np.append([False, False], (own[2:] == own[:-2]) & (h[2:] == h[:-2]))[: len(place)]
+    return np.sort(place[order[~third]])
+
+
 def _places(lists: pa.Array) -> list[np.ndarray]:
     """Each document's places from what `recurring` found, in no order."""
     return [np.frombuffer(b"".join(x or ()), np.int32) for x in lists.to_pylist()]
@@ -62,7 +72,7 @@ def later_copies(docs: DataFrame, window: int = 20, phrase: int = 8) -> DataFram
         ids = batch.column(0).to_numpy()
         for words in split_words(batch.column(1), spaced, False):
             _, place, parts = _key_phrases(words, window, phrase)
-            place = np.unique(place)
+            place = _first_uses(np.unique(place), words, parts)
             own = words.docs[place]
             yield parts[place], ids[words.first + own], place - words.offsets[own]
 

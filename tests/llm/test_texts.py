@@ -177,13 +177,47 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert len(toxicity.score_toxicity(_frame(spark, ODD), model).collect()) == len(ODD)
 
 
-def test_clause_labels():
-    model = toxicity.ToxicityModel(dict.fromkeys(toxicity.INSULTS, 1.0))
-    texts = toxicity.pa.array(["You are not an idiot. Fine.", "He said: moron", "trash", "I will kill you", "kill the lights", None])
-    words = next(toxicity.split_words(texts, toxicity._word, True))
-    found = {int(d): label for d, label, _ in toxicity._Matcher(model.stems).clauses(words)}
-    labels = toxicity._LABELS
-    assert found == {0: labels[True, True, False], 1: labels[True, False, True], 2: labels[False, False, False], 3: 8 + labels[True, False, False]}
+def test_word_order_decides_how_a_clause_is_read():
+    # Made-up insults and threats.
+    stems = dict.fromkeys(("moron", "hurt"), 1.0)
+    texts = ["You moron, not now", "Not a moron, you know", "he said: moron", "moron, he said", "I will hurt you", "moron.", None]
+    words = next(toxicity.split_words(toxicity.pa.array(texts), toxicity._word, True))
+    found = {int(d): label for d, label, _ in toxicity._Matcher(stems).clauses(words)}
+    labels = {i: state for state, i in toxicity._LABELS.items()}
+    # The side on which someone is addressed; negated and reported before the head.
+    assert [labels[found[i]] for i in range(6)] == [(1, False, False), (2, True, False), (1, False, True), (2, False, False), (2, False, False), (0, False, False)]
+    assert 6 not in found
+
+
+def test_word_order_changes_the_score(spark):
+    # Made-up texts: only unnegated insults are marked as toxic.
+    texts = [f"w{i} you moron not w{i}" if i % 2 else f"w{i} not you moron w{i}" for i in range(400)]
+    model = toxicity.ToxicityModel({"moron": 6.0})
+    known = spark.createDataFrame([(i % 2, t) for i, t in enumerate(texts)], "y int, text string")
+    model.weights = toxicity._fit(known, model)
+    scores = [r.score for r in toxicity.score_toxicity(_frame(spark, ["you moron not", "not you moron", None]), model).collect()]
+    assert scores[0] > 0.8 and scores[1] < 0.2
+
+
+def test_contamination_does_not_depend_on_blocks_or_ids(spark):
+    rng = random.Random(9)
+    items = [" ".join(f"w{rng.randrange(50)}" for _ in range(n)) for n in (30, 30, 12, 3, 10)]
+    texts = ["a b " + items[0] + " c", items[1] + " " + items[2], items[3], "clean words only", None, items[0], items[0]]
+    ids = [1, 1, None, None, 2, 3, 3]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(f"i{i}", t) for i, t in enumerate(items)], "item_id string, text string")
+    whole = decontaminate.benchmark_overlap(docs, bench).collect()
+    parts = decontaminate.benchmark_overlap(docs, bench, block_bytes=40).collect()
+    assert sorted(map(str, whole)) == sorted(map(str, parts)) and len(whole) == 7
+    assert decontaminate.benchmark_overlap(docs, bench.limit(0)).where("contaminated").count() == 0
+
+
+def test_automaton_finds_what_was_not_confirmed_itself(spark):
+    passage = " ".join(f"p{i}" for i in range(25))
+    texts = [" ".join(f"{passage} x{i}{j}" for j in range(5)) for i in range(2)]
+    found = {r.doc_id: r for r in repeats.kept_words(_frame(spark, texts)).collect()}
+    assert [found[i * 3].n_removed for i in range(2)] == [100, 125]
+
 
 
 def test_language_on_held_out_documents(spark, data_root):

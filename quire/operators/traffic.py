@@ -248,7 +248,7 @@ def search_keyword_counts(logs: DataFrame) -> DataFrame:
     """
     # A JSON string where a number belongs parses to NULL for a double field,
     # while the other field of the same record is kept.
-    parsed = logs.select(
+    parsed = logs.where(F.contains("response", F.lit("search_keyword"))).select(
         F.from_json("response", "search_keyword string, results_length double", {"allowNonNumericNumbers": "false"}).alias("j"),
         # Text after the object breaks the list that it is put in.
         F.size(F.from_json(F.concat(F.lit("["), "response", F.lit("]")), "array<string>")).alias("objects"),

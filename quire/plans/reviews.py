@@ -141,9 +141,8 @@ def table_profile(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def leaderboards(reviews: DataFrame, n: int = 20, min_reviewers: int = 4) -> DataFrame:
-    """Both leaderboards as one `(board, rank, asin, avg_rating, rate_count)` frame."""
-    stats = rv.leaderboard_stats(reviews)
+def leaderboards(stats: DataFrame, n: int = 20, min_reviewers: int = 4) -> DataFrame:
+    """Both leaderboards of `leaderboard_stats` as one `(board, rank, asin, avg_rating, rate_count)` frame."""
     cols = ["board", "rank", "asin", "avg_rating", "rate_count"]
     most = rv.most_rated(stats, n).withColumn("board", F.lit("most_rated")).select(*cols)
     high = rv.highest_rated(stats, n, min_reviewers).withColumn(
@@ -157,7 +156,9 @@ def leaderboard_refresh(
 ) -> DataFrame:
     """Rebuild the stored most-rated and highest-rated tables and read both back."""
     out_dir = out_dir or work_dir(spark, "leaderboards")
-    boards = leaderboards(read_table(spark, base, "reviews"))
+    # Both boards rank the same statistics, which are computed once.
+    stats = files.materialize(rv.leaderboard_stats(read_table(spark, base, "reviews")), f"{out_dir}/statistics")
+    boards = leaderboards(stats)
     most = files.materialize(
         boards.where(F.col("board") == "most_rated"), f"{out_dir}/most_rated"
     )

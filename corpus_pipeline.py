@@ -15,39 +15,50 @@ from quire.llm.tables import small_batches, stored, with_row_key
 from quire.sources.tables import read_table
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """`(doc_id, text, whole)`: stages then add columns of their own without touching the table's."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("whole"))
+
+
+def _unpacked(kept: DataFrame) -> DataFrame:
+    """The table's own columns, with the texts that a stage left."""
+    return kept.select(F.col("whole").withField("text", F.col("text")).alias("whole")).select("whole.*")
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on their labels, rejects."""
     small_batches(spark)
     model = quality.train_quality(docs, read_table(spark, base, "labels"))
-    return quality.score_quality(docs, model, "_quality").where("_quality >= 0.3").select(docs.columns)
+    return _unpacked(quality.score_quality(_named(docs), model, "quality").where("quality >= 0.3"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and one of several equal rows."""
     small_batches(spark)
-    keyed = with_row_key(docs)
+    keyed = with_row_key(_named(docs))
     found = near_copies.similar_documents(keyed.select(F.col("_row").alias("doc_id"), "text"), count_links=False)
     copies = found.where("doc_id != component_id").select(F.col("doc_id").alias("_row"))
     kept = keyed.join(stored(copies, "dropped-documents"), "_row", "left_anti")
     equal = F.col("_unsure") & F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
-    return kept.where(~equal).unionByName(kept.where(equal).dropDuplicates(["_row"])).select(docs.columns)
+    return _unpacked(kept.where(~equal).unionByName(kept.where(equal).dropDuplicates(["_row"])))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Cut passages of 20 words that occur before, and documents that hold nothing else."""
     small_batches(spark)
-    cut = repeats.without_copies(docs)
+    cut = _unpacked(repeats.without_copies(_named(docs)))
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that repeat ten words or more of a benchmark item."""
+    """Drop documents that repeat ten words or more of a benchmark item; shorter items prove nothing."""
     small_batches(spark)
+    items = read_table(spark, base, "benchmark").where(F.regexp_count(F.lower("text"), F.lit(r"[0-9a-z\x{80}-\x{10FFFF}]+")) >= 10)
     # By text, since ids can be null or name several texts.
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
-    found = decontaminate.benchmark_overlap(keyed, read_table(spark, base, "benchmark"), doc_id="_key")
-    dropped = stored(found.where("contaminated").select(F.col("doc_id").alias("_key")), "dropped-documents")
-    return keyed.join(dropped, "_key", "left_anti").select(docs.columns)
+    keyed = _named(docs).withColumn("key", F.xxhash64("text"))
+    found = decontaminate.benchmark_overlap(keyed, items, doc_id="key")
+    dropped = stored(found.where("contaminated").select(F.col("doc_id").alias("key")), "dropped-documents")
+    return _unpacked(keyed.join(dropped, "key", "left_anti"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quire.sources.tables import work_dir, BOOKINFO_SCHEMA, BOOKS_SCHEMA, REVIEWS_SCHEMA
+from quire.sources.tables import BOOKINFO_SCHEMA, BOOKS_SCHEMA, REVIEWS_SCHEMA, work_dir
 
 # Options that make Spark's CSV writer keep values exactly: doubled quotes,
 # no trimming, LF line ends.

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.llm.tables import stored
+
 
 def whole_weights(vectors: DataFrame, scale: int = 256, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
     """`(vec_id, weights)`: every component x as floor(scale * x).
@@ -71,43 +73,49 @@ def _best(scores: np.ndarray, ids: np.ndarray, own: int, k: int) -> np.ndarray:
     return rows[np.lexsort((ids[rows], -scores[rows]))][: k - 1]
 
 
+def _blocks(vectors: DataFrame, size: int, name: str) -> DataFrame:
+    """`({name}_ids, {name}_weights)`: rows of about `size` vectors, stored so that Spark knows their size."""
+    vectors = vectors.where("vec_id is not null and weights is not null")
+    parts = -(-vectors.count() // size) or 1
+    one = vectors.groupBy("vec_id").agg(F.max("weights").alias("weights"))
+    lists = [F.collect_list("vec_id").alias(f"{name}_ids"), F.collect_list("weights").alias(f"{name}_weights")]
+    return stored(one.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("block")).agg(*lists).drop("block"), f"{name}-blocks")
+
+
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, block: int = 4096) -> DataFrame:
     """`(query_id, rank, vec_id, score)`: each query's k best candidates.
 
     Both inputs hold `(vec_id, weights)`, weights being whole numbers by term; a
     term that one side lacks counts as 0. A query never finds the row with its
     own id. Ties go to the smaller id, and with fewer than k candidates all are
-    returned. Queries are broadcast in blocks of about `block` rows, one pass
-    over the candidates each, so their number has no limit.
+    returned. An id that is stored several times counts once, with the largest
+    of its weight lists; rows without an id take no part.
+
+    Every block of about `block` queries meets every block of candidates in a
+    task of its own, so neither side has to fit into one place. Spark copies
+    the queries to all executors where they are few.
     """
-    spark = candidates.sparkSession
-    blocks = -(-queries.count() // block) or 1
-    found = None
-    for b in range(blocks):
-        rows = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b).select("vec_id", "weights").toArrow().combine_chunks()
-        ids = rows["vec_id"].to_numpy()
-        row, term, weight = _matrix(rows["weights"].combine_chunks()) if len(ids) else (ids, ids, ids)
-        bounds = np.searchsorted(row, np.arange(len(ids) + 1))
-        shared = spark.sparkContext.broadcast((ids, bounds, term, weight))
-        part = candidates.select("vec_id", "weights").mapInArrow(_search(shared, k), "query_id long, vec_id long, score long")
-        found = part if found is None else found.unionByName(part)
+    pairs = _blocks(candidates, block, "candidate").crossJoin(_blocks(queries, block, "query"))
+    found = pairs.select("query_ids", "query_weights", "candidate_ids", "candidate_weights").mapInArrow(_search(k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _search(shared, k: int):
+def _search(k: int):
     def run(batches):
-        ids, bounds, term, weight = shared.value
         for batch in batches:
-            own = batch.column(0).to_numpy()
-            order = np.argsort(own, kind="stable")
-            own, postings = own[order], _Postings(batch.column(1).take(pa.array(order)))
-            out = []
-            for q, a, b in zip(ids.tolist(), bounds[:-1], bounds[1:]):
-                scores = postings.scores(term[a:b], weight[a:b])
-                best = _best(scores, own, q, k)
-                out.append((np.full(len(best), q), own[best], scores[best]))
-            if out:
+            for i in range(len(batch)):
+                queries, weights, ids, lists = (c.slice(i, 1).flatten() for c in batch.columns)
+                row, term, weight = _matrix(weights)
+                bounds = np.searchsorted(row, np.arange(len(queries) + 1))
+                own = ids.to_numpy()
+                order = np.argsort(own)
+                own, postings = own[order], _Postings(lists.take(pa.array(order)))
+                out = []
+                for q, a, b in zip(queries.to_pylist(), bounds[:-1], bounds[1:]):
+                    scores = postings.scores(term[a:b], weight[a:b])
+                    best = _best(scores, own, q, k)
+                    out.append((np.full(len(best), q), own[best], scores[best]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["query_id", "vec_id", "score"])
 
     return run

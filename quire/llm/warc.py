@@ -13,7 +13,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -77,23 +77,35 @@ def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     return found.join(kept, "digest").where("page_id != refers_to").select("page_id", "refers_to")
 
 
-def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "2024-01-01T00:00:00Z", records_a_file: int = 5000) -> None:
+def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "2024-01-01T00:00:00Z", archive_bytes: int = 32 << 20) -> None:
     """Write a record for each page of `(page_id, url, html)` to archives below `path`.
 
-    Page ids must differ. Files hold at most `records_a_file` records, so that
-    a reader can take one whole.
+    Page ids must differ. An archive holds at most `archive_bytes`, or one larger
+    record, so that a reader can take it whole.
     """
     # Stored first: Spark then knows its size and copies it to all tasks only if it is small.
     known = stored(revisits(pages, least_bytes), "revisits")
 
     def run(batches):
+        held, size = [], 0
         for batch in batches:
-            rows = zip(*(c.to_pylist() for c in batch.columns))
-            # The writer ends each record with the line feed left out here.
-            yield pa.RecordBatch.from_arrays([pa.array([make_record(i, u, (h or "").encode(), r, date)[:-1].decode() for i, u, h, r in rows], pa.string())], ["value"])
+            for i, url, html, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+                record = make_record(i, url, (html or "").encode(), refers_to, date)
+                if held and size + len(record) > archive_bytes:
+                    yield _archive(held)
+                    held, size = [], 0
+                held.append(record)
+                size += len(record)
+        if held:
+            yield _archive(held)
 
-    records = pages.select("page_id", "url", "html").join(known, "page_id", "left").mapInArrow(run, "value string")
-    records.write.option("lineSep", "\n").option("maxRecordsPerFile", records_a_file).text(path)
+    archives = pages.select("page_id", "url", "html").join(known, "page_id", "left").mapInArrow(run, "value string")
+    archives.write.option("lineSep", "\n").option("maxRecordsPerFile", 1).text(path)
+
+
+def _archive(records: list[bytes]) -> pa.RecordBatch:
+    """Records as one line of text; the writer ends it with the line feed left out here."""
+    return pa.RecordBatch.from_arrays([pa.array([b"".join(records)[:-1]], pa.binary()).cast(pa.string())], ["value"])
 
 
 @dataclass
@@ -132,28 +144,47 @@ def _parse(data: bytes, at: int) -> Record:
     return Record(at, stop + 4 - at, headers, block)
 
 
-def _member(data: bytes, at: int) -> tuple[list[Record], int]:
-    """The records of one gzip member, and where it ends."""
+def _readable(data: bytes, at: int, step: int = 1 << 16) -> bytes:
+    """What a damaged gzip member holds up to the first byte that can't be decompressed."""
+    unzip, out = zlib.decompressobj(31), bytearray()
+    for low in range(at, len(data), step):
+        before = unzip.copy()
+        try:
+            out += unzip.decompress(data[low : low + step])
+        except zlib.error:
+            # An error discards all that its call gave, so take the last step in bytes.
+            for i in range(low, low + step):
+                try:
+                    out += before.decompress(data[i : i + 1])
+                except zlib.error:
+                    return bytes(out)
+    return bytes(out)
+
+
+def _member(data: bytes, at: int) -> tuple[list[Record], int | None]:
+    """The records of one gzip member with the gaps between, and where it ends: None if it is damaged."""
     unzip = zlib.decompressobj(31)
     try:
         text = unzip.decompress(memoryview(data)[at:])
-    except zlib.error as e:
-        raise ValueError("bad gzip member") from e
-    if not unzip.eof:
-        raise ValueError("unfinished gzip member")
-    end = len(data) - len(unzip.unused_data)
-    records, inner = [], 0
-    while inner < len(text):
-        record = _parse(text, inner)
-        inner += record.length
-        records.append(Record(at, end - at, record.headers, record.block))
-    return records, end
+    except zlib.error:
+        text = _readable(data, at)
+    end = len(data) - len(unzip.unused_data) if unzip.eof else None
+    records = list(read_records(text))
+    if all(r.reason for r in records):
+        raise ValueError("bad gzip member")
+    return [replace(r, offset=at, length=(end or at) - at) for r in records if end or not r.reason], end
 
 
 def read_records(data: bytes) -> Iterator[Record]:
-    """Every valid record of an archive, compressed by record or not, and the gaps between."""
+    """Every valid record of an archive, compressed or not, and the gaps between.
+
+    Records of a gzip member have the member's place. Of a damaged member, the
+    records before the damage are returned, with length 0, and then a gap.
+    """
     at, gap, reason = 0, None, ""
+    saved: list[dict[str, str]] = []  # of the damaged member in the present gap
     while at < len(data):
+        records, end, problem = [], None, "damaged gzip member"
         try:
             if data[at : at + 2] == b"\x1f\x8b":
                 records, end = _member(data, at)
@@ -161,16 +192,21 @@ def read_records(data: bytes) -> Iterator[Record]:
                 records = [_parse(data, at)]
                 end = at + records[0].length
         except ValueError as e:
-            if gap is None:
-                gap, reason = at, str(e)
-            found = _NEXT.search(data, at + 1)
-            at = found.start() if found else len(data)
+            problem = str(e)
+        # Gzip may store text as it is, so the search can meet saved records again.
+        records = [r for r in records if not saved or r.headers not in saved]
+        if end and records:
+            if gap is not None:
+                yield Record(gap, at - gap, {}, b"", reason)
+            yield from records
+            at, gap, saved = end, None, []
             continue
-        if gap is not None:
-            yield Record(gap, at - gap, {}, b"", reason)
-            gap = None
+        if gap is None:
+            gap, reason = at, problem
         yield from records
-        at = end
+        saved += [r.headers for r in records]
+        found = _NEXT.search(data, at + 1)
+        at = found.start() if found else len(data)
     if gap is not None:
         yield Record(gap, at - gap, {}, b"", reason)
 

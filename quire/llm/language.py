@@ -10,6 +10,8 @@ language with the lowest cross-entropy a character.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +28,25 @@ _START, _END = 1, 2
 _CHAR = np.uint64(16)
 
 
+@cache
+def _letter_table() -> np.ndarray:
+    """Whether each character is a letter or a mark on one; planes beyond the third hold none."""
+    return np.array([category(chr(i))[0] in "LM" for i in range(0x40000)] + [False])
+
+
 def letters(data: np.ndarray) -> np.ndarray:
-    """Words are runs of a-z and non-ASCII characters outside the symbol blocks."""
-    out = ((data - np.uint8(97)) < 26) | (data > 127)
-    # Latin-1 signs begin with C2, punctuation and symbols with E2, emoji with F0.
-    for lead, size in ((0xC2, 2), (0xE2, 3), (0xF0, 4)):
-        at = np.flatnonzero(data == lead)
-        for i in range(size):
-            out[np.minimum(at + i, len(data) - 1)] = False
+    """Words are runs of a-z and of other scripts' letters and marks."""
+    out = (data - np.uint8(97)) < 26
+    lead = np.flatnonzero(data >= 0xC0)
+    size = 2 + (data[lead] >= 0xE0) + (data[lead] >= 0xF0)
+    code = data[lead] & (0x7F >> size)
+    code = code.astype(np.int64)
+    for i in (1, 2, 3):
+        more = size > i
+        code[more] = (code[more] << 6) | (data[lead[more] + i] & 63)
+    known = _letter_table()[np.minimum(code, 0x40000)]
+    for i in range(4):
+        out[lead[known & (size > i)] + i] = True
     return out
 
 

@@ -46,6 +46,33 @@ def test_reader_recovers_after_deliberate_damage(pack):
     assert list(warc.read_records(b"")) == []
 
 
+def test_one_damaged_record_leaves_the_others_of_its_gzip_member():
+    # Random text hardly compresses, so gzip keeps parts of it as they are.
+    rng = np.random.default_rng(3)
+    parts = [warc.make_record(i, "u", bytes(rng.integers(33, 127, 3000).tolist()), None, "2024-01-01T00:00:00Z") for i in range(8)]
+
+    def found(data: bytes) -> tuple[list[int], int]:
+        records = list(warc.read_records(data))
+        return [warc._page_id(r.headers["warc-record-id"]) for r in records if not r.reason], sum(bool(r.reason) for r in records)
+
+    overwritten = [*parts]
+    overwritten[2] = parts[2][:-100] + b"!" * 50 + parts[2][-50:]
+    for level in (0, 9):
+        member, after = gzip.compress(b"".join(overwritten), level), gzip.compress(parts[7])
+        assert found(member + after) == ([0, 1, 3, 4, 5, 6, 7, 7], 1)
+        whole = gzip.compress(b"".join(parts[:6]), level)
+        assert found(whole[: len(whole) * 7 // 12] + after) == ([0, 1, 2, 7], 1)
+
+
+def test_archives_hold_a_limited_number_of_bytes(spark):
+    pages = spark.range(60).selectExpr("id as page_id", "'u' as url", "repeat(cast(id as string), if(id = 7, 40000, 2000)) as html")
+    path = work_dir(spark, "test-archives")
+    warc.write_archives(pages.coalesce(1), path, archive_bytes=20_000)
+    sizes = spark.read.format("binaryFile").load(path).select("length").toPandas()["length"]
+    assert sorted(sizes)[-2] <= 20_000 < max(sizes) < 41_000
+    assert sorted(r.page_id for r in warc.read_archives(spark, path).where("gap is null").collect()) == list(range(60))
+
+
 def _toy_model() -> bytes:
     """A hand-written vocabulary with made-up log probabilities."""
     from sentencepiece import sentencepiece_model_pb2 as pb
@@ -122,3 +149,20 @@ def test_top_k_matches_sorting(spark):
     for block in (4096, 5):
         got = vectors.top_k(frame.where("vec_id % 10 = 0"), frame, k=4, block=block).collect()
         assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_repeated_ids_count_once_in_a_search(spark):
+    rows = [(0, [1, 0])] * 3 + [(0, [2, 0]), (None, [9, 9]), (1, [5, 1]), (1, [5, 1]), (2, [4, 1]), (3, [3, 1]), (3, None)]
+    frame = spark.createDataFrame(rows, "vec_id long, weights array<long>")
+    assert sorted(map(tuple, vectors.top_k(frame.where("vec_id = 0"), frame, k=3).collect())) == [(0, 1, 1, 10), (0, 2, 2, 8), (0, 3, 3, 6)]
+    assert vectors.top_k(frame.limit(0), frame).count() == vectors.top_k(frame, frame.limit(0)).count() == 0
+    assert vectors.top_k(frame.where("vec_id = 1"), frame.where("vec_id = 1")).count() == 0
+
+
+def test_empty_tables(spark):
+    path = work_dir(spark, "test-archives")
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert warc.read_archives(spark, path).count() == 0
+    assert pieces.encode_texts(spark.createDataFrame([], "doc_id long, text string"), _toy_model()).count() == 0
+    turns = spark.createDataFrame([], "conv_id long, turn long, message long, seq long, role string, kind string, text string")
+    assert chat.conversation_digests(chat.formatted(chat.final_messages(turns))).count() == 0

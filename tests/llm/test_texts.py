@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 
 import corpus_pipeline
 from quire.llm import decontaminate, near_copies, quality, recurring, repeats, toxicity
@@ -253,3 +256,48 @@ def test_smoothed_probabilities_sum_to_one():
     for context in np.unique(grams >> np.uint64(16)):
         every = (context << np.uint64(16)) | np.arange(65536, dtype=np.uint64)
         assert np.exp(model.log_prob(every)).sum() == pytest.approx(1, abs=1e-6)
+
+
+def _plain_model(texts: list[str]):
+    """Kneser-Ney from dictionaries: the probability of a character after up to three others."""
+    counts = [Counter(g for t in texts for g in _plain_grams(t))]
+    for _ in range(3):
+        counts.insert(0, Counter(g[1:] for g in counts[0]))
+
+    def prob(gram: str) -> float:
+        if not gram:
+            return 1 / 65536
+        level = counts[len(gram) - 1]
+        after = [n for g, n in level.items() if g[:-1] == gram[:-1]]
+        if not after:
+            return prob(gram[1:])
+        once, twice = (sum(n == k for n in level.values()) for k in (1, 2))
+        discount = once / (once + 2 * twice) if once and twice else 0.5
+        return (max(level[gram] - discount, 0) + discount * len(after) * prob(gram[1:])) / sum(after)
+
+    return prob
+
+
+def _plain_grams(text: str) -> list[str]:
+    words = ["\1\1\1" + w + "\2" for w in regex.findall(r"[\p{L}\p{M}]+", text.lower())]
+    return [w[i : i + 4] for w in words for i in range(len(w) - 3)]
+
+
+def test_language_matches_a_plain_model_in_every_script(spark):
+    known = {
+        "english": ["The cat sat on the mat.", "“That” hat — 5 € a piece ☺"],
+        "greek": ["Η γάτα κάθισε στο χαλί", "το καπέλο"],
+        "tamazight": ["ⴰⵣⵓⵍ ⴰⵎⴰⴹⴰⵍ", "ⵜⴰⵎⴰⵣⵉⵖⵜ ⴷ ⵜⵓⵜⵍⴰⵢⵜ"],
+        "fulah": ["𞤢𞤣𞤤𞤢𞤥 𞤨𞤵𞤤𞤢𞤪", "𞤨𞤵𞤤𞤢𞤪"],
+    }
+    rows = [(i, name, t) for i, (name, t) in enumerate((n, t) for n, ts in known.items() for t in ts)]
+    models = lang.train_languages(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    texts = ["that cat, the hat", "γάτα και καπέλο", "ⴰⵣⵓⵍ ⵜⴰⵎⴰⵣⵉⵖⵜ", "𞤨𞤵𞤤𞤢𞤪 𞤢𞤣", "ça ⴰⵣ", "☺ 5 €"]
+    found = {r.doc_id // 3: r for r in lang.identify_language(_frame(spark, texts), models).collect()}
+    plain = {name: _plain_model(ts) for name, ts in known.items()}
+    for i, text in enumerate(texts[:-1]):
+        grams = _plain_grams(text)
+        losses = {name: -sum(math.log(prob(g)) for g in grams) / len(grams) for name, prob in plain.items()}
+        best = min(losses, key=losses.get)
+        assert (found[i].lang_pred, found[i].entropy) == (best, pytest.approx(losses[best]))
+    assert [found[i].lang_pred for i in range(6)][:4] == list(known) and found[5].lang_pred == "und"

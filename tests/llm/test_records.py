@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import itertools
 import os
 
@@ -134,6 +135,10 @@ def test_events_fold_into_messages(spark):
     assert chat.read_back(texts[2]) == [("a<|text|>", "")]
     digests = {r.conv_id: r for r in chat.conversation_digests(shown).collect()}
     assert digests[1].loss_chars == len(forged) and digests[1].n_turns == 4 and digests[1].formatted_chars == len(texts[1])
+    said = f"\nfirst\nuser\nHello\nassistant\n{forged}\nuser\n\n"
+    assert digests[1].turns_sha256 == hashlib.sha256(said.encode()).hexdigest()
+    assert digests[1].loss_sha256 == hashlib.sha256(forged.encode()).hexdigest()
+    assert digests[2].loss_chars == 0 and digests[2].loss_sha256 == hashlib.sha256(b"").hexdigest()
 
 
 def test_top_k_matches_sorting(spark):

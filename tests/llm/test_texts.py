@@ -11,9 +11,10 @@ from collections import Counter
 import numpy as np
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quire.llm import decontaminate, near_copies, quality, recurring, repeats, toxicity
+from quire.llm import decontaminate, near_copies, periodic, private_data, quality, recurring, repeats, toxicity
 from quire.llm import language as lang
 
 ODD = [None, "", " \n\t ", "one", "Two words", "é ß 漢字 🦙", "a\x0bb\x1cc"]
@@ -301,3 +302,60 @@ def test_language_matches_a_plain_model_in_every_script(spark):
         best = min(losses, key=losses.get)
         assert (found[i].lang_pred, found[i].entropy) == (best, pytest.approx(losses[best]))
     assert [found[i].lang_pred for i in range(6)][:4] == list(known) and found[5].lang_pred == "und"
+
+
+def _plain_statistics(text: str | None) -> list[float]:
+    words = [w.encode() for w in _words(text)]
+    count, chars = len(words), b"".join(words)
+    lines = (text or "").count("\n") + 1
+
+    def odds(part: int, whole: int) -> float:
+        return math.log((part + 0.5) / (whole - part + 0.5))
+
+    def number(pattern: bytes, data: bytes) -> int:
+        return len(re.findall(pattern, data))
+
+    letter, symbol = rb"[A-Za-z\x80-\xff]", rb"[!#$%&*+/<=>@\[\\\]^_`{|}~]"
+    return [
+        math.log1p(count), math.log1p(len(chars) / max(count, 1)),
+        odds(number(rb"[A-Z]", chars), len(chars)), odds(number(symbol, chars), len(chars)),
+        odds(number(rb"[0-9]", chars), len(chars)), odds(number(rb"[\x80-\xff]", chars), len(chars)),
+        odds(sum(not re.match(letter, w) for w in words), count), odds(sum(bool(re.match(symbol, w[-1:])) for w in words), count),
+        odds(sum(a == b for a, b in zip(words, words[1:])), count), odds(len(set(words)), count),
+        odds(max(Counter(words).values(), default=0), count), math.log1p(count / lines),
+    ]
+
+
+def test_quality_matches_plain_densities(spark):
+    """Against Gaussian densities from inverses and determinants, without cached factors."""
+    rng = random.Random(8)
+    good = [" ".join(rng.choice(["The", "cat", "sat,", "then", "it", "slept.", "été", "(so)"]) for _ in range(rng.randrange(5, 60))) for _ in range(20)]
+    bad = ["\n".join(rng.choice(["BUY", "now!!!", "$$$", "99", "<b>", "now!!!", "@x"]) for _ in range(rng.randrange(2, 30))) for _ in range(15)]
+    texts = [*good, *bad, *ODD]
+    docs = _frame(spark, texts)
+    labels = spark.createDataFrame([(i * 3, int(i < 20)) for i in range(35)] + [(0, 1), (None, 1), (3, None), (9999, 0)], "doc_id long, quality int")
+    found = {r.doc_id // 3: r.quality_score for r in quality.score_quality(docs, quality.train_quality(docs, labels)).collect()}
+    x = np.array([_plain_statistics(t) for t in texts])
+    logs = []
+    for rows in (x[20:35], x[:20]):
+        cov = np.cov(rows.T, bias=True)
+        cov = 0.95 * cov + (0.05 * np.trace(cov) / len(cov) + 1e-6) * np.eye(len(cov))
+        away = x - rows.mean(0)
+        density = -0.5 * (np.einsum("ij,jk,ik->i", away, np.linalg.inv(cov), away) + np.linalg.slogdet(cov)[1])
+        logs.append(math.log((len(rows) + 1) / 37) + 0.5 * density)
+    expected = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
+    assert [found[i] for i in range(len(texts))] == pytest.approx(expected.tolist(), abs=1e-6)
+    assert min(expected[:20]) > 0.9 and max(expected[20:35]) < 0.1
+
+
+def test_empty_table_of_documents(spark):
+    none = _frame(spark, ["x"]).limit(0)
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    items = spark.createDataFrame([("a", "one two three")], "item_id string, text string")
+    results = [
+        near_copies.similar_documents(none), repeats.kept_words(none), repeats.without_copies(none),
+        quality.score_quality(none, quality.train_quality(none, labels)), toxicity.score_toxicity(none, toxicity.train_toxicity(none, labels)),
+        lang.identify_language(none, lang.train_languages(none.withColumn("lang", F.lit("en")))), decontaminate.benchmark_overlap(none, items),
+        private_data.private_spans(none), periodic.periodic_runs(none),
+    ]
+    assert [r.count() for r in results] == [0] * len(results)

@@ -1,7 +1,9 @@
-"""The rating model predicts held-out stored reviews at least as well as the majority class."""
+"""The rating model learns ratings from words, and is no worse than the majority class on stored reviews."""
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from quire.operators import rating_model
@@ -28,6 +30,22 @@ def test_held_out_accuracy_and_error(spark, data_root):
     assert mae <= major_mae + 0.02
 
 
+def test_ratings_that_words_show_are_learned(spark):
+    # Made-up reviews: one word gives the rating, the rest is noise. Five stars are the commonest.
+    rng = random.Random(4)
+    told = {1: "awful", 2: "poor", 3: "fair", 4: "good", 5: "superb"}
+
+    def reviews(n: int) -> list[tuple[float, str]]:
+        stars = [rng.choice([1, 2, 3, 4, 5, 5, 5]) for _ in range(n)]
+        return [(float(s), " ".join([*rng.choices(["plot", "paper", "cover", "author", "chapter"], k=6), told[s], told[s]])) for s in stars]
+
+    schema = "overall double, reviewText string"
+    model = rating_model.fit_rating_model(spark.createDataFrame(reviews(300), schema))
+    scored = rating_model.predict_ratings(model, spark.createDataFrame(reviews(200), schema), keep=["overall"])
+    right = scored.where("overall = predicted_rating").count()
+    assert right >= 195
+
+
 def test_every_submission_gets_a_rating(spark, data_root):
     base = f"{data_root}/odd"
     out = text_plans.review_rating_from_text(spark, base)

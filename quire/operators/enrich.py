@@ -32,19 +32,18 @@ def extract_title_author(
     pages: DataFrame,
     title_selector: tuple[str, str, str] = TITLE_SELECTOR,
     author_selector: tuple[str, str, str] = AUTHOR_SELECTOR,
+    keep: tuple[str, ...] = ("asin",),
 ) -> DataFrame:
-    """`(asin, title, author)` from each page; NULL where the element is missing."""
+    """`title` and `author` of each page beside the columns to `keep`; NULL where the element is missing."""
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             found = [element_texts(h, title_selector, author_selector) for h in b["html"]]
-            yield pd.DataFrame(
-                {"asin": b["asin"], "title": [t for t, _ in found], "author": [a for _, a in found]}
-            )
+            yield b[list(keep)].assign(title=[t for t, _ in found], author=[a for _, a in found])
 
-    return pages.select("asin", "html").mapInPandas(
-        extract, "asin string, title string, author string"
-    )
+    text = F.lit(None).cast("string")
+    schema = pages.select(*keep, text.alias("title"), text.alias("author")).schema
+    return pages.select(*keep, "html").mapInPandas(extract, schema)
 
 
 def scrape_bookinfo(lines: DataFrame, pages: DataFrame) -> DataFrame:

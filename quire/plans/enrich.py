@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quire.operators import enrich as en
 from quire.operators import graph as gr
+from quire.operators import history as hist
 from quire.operators import updates as up
 from quire.sources import files
 from quire.sources.tables import read_table, work_dir
@@ -65,6 +66,16 @@ FROM reviews r LEFT JOIN c ON c.asin = r.asin AND c.rn = 1
 """
 
 
+def scraped_detail_history(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Every title and author that a book's pages showed, from when to when, and the views in that time.
+
+    Also writes the periods alone, for joining other events by their time.
+    """
+    out_dir = out_dir or work_dir(spark, "detail-history")
+    periods = files.materialize(hist.detail_history(read_table(spark, base, "book_pages")), f"{out_dir}/periods")
+    return hist.views_in_periods(periods, read_table(spark, base, "request_logs"))
+
+
 def related_book_components(spark: SparkSession, base: str) -> DataFrame:
     """Connected clusters of the related-books graph."""
     return gr.related_book_components(read_table(spark, base, "books"))

@@ -13,8 +13,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from quire.operators import bursts, communities, coordination, forecast, linkage, search, sharing
-from quire.plans import discovery, monitoring
+from quire.operators import bursts, communities, coordination, forecast, history, linkage, search, sharing
+from quire.plans import discovery, enrich, monitoring
 from quire.sources.tables import BOOKS_SCHEMA, REQUEST_LOG_SCHEMA, read_table
 from quire.streaming import jobs
 from tests.conftest import assert_same_rows, duck
@@ -256,3 +256,31 @@ def test_alerts_come_with_the_batch_that_completes_a_burst(spark, tmp_path):
     assert run() == {("7", 86_390.0, 86_460.0, 4)}
     alerts = spark.read.parquet(f"{tmp_path}/out/alerts").collect()
     assert {(r.batch, r.requests) for r in alerts} == {(1, 3), (2, 4)}
+
+
+def test_periods_of_scraped_details(spark):
+    def page(title, author="A"):
+        return None if title is None else f'<h1 id="title">{title}</h1><span class="author notFaded">{author}</span>'
+
+    # Made-up pages: seconds since 1970, in no order.
+    fetches = [("B1", 50, "New"), ("B1", 10, "Old"), ("B1", 20, "Old"), ("B1", 30, None), ("B1", 70, "Old"), ("B2", 10, "Other"), ("B2", 10, "Another"), ("B3", 5, None), (None, 5, "x"), ("B4", None, "x"), ("7", 1, "Number")]
+    pages = spark.createDataFrame([(a, t, page(x)) for a, t, x in fetches], "asin string, t long, html string").select("asin", F.timestamp_seconds("t").alias("fetched_at"), "html")
+    views = [("B1", 9.5), ("B1", 10.0), ("B1", 49.999), ("B1", 50.0), ("B1", 1e6), ("B2", 9.0), ("B3", 9.0), ("B1", None), ("B1", float("nan")), ("7/?ref=x", 60.0), ("8", 60.0)]
+    requests = [("GET", t, f"http://shop.test/book/{a}") for a, t in views] + [("POST", 60.0, "http://shop.test/book/B1"), ("GET", 60.0, None)]
+    logs = spark.createDataFrame(requests, "query_type string, time_stamp double, query string")
+    found = history.views_in_periods(history.detail_history(pages), logs)
+    rows = found.select("asin", "title", "author", F.unix_seconds("valid_from"), F.unix_seconds("valid_to"), "views").collect()
+    assert sorted(map(tuple, rows)) == [("7", "Number", "A", 1, None, 1), ("B1", "New", "A", 50, 70, 1), ("B1", "Old", "A", 10, 50, 2), ("B1", "Old", "A", 70, None, 1), ("B2", "Other", "A", 10, None, 0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stored_pages_have_gapless_periods(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    found = enrich.scraped_detail_history(spark, base).toPandas().sort_values(["asin", "valid_from"])
+    assert len(found)
+    for _, periods in found.groupby("asin"):
+        assert list(periods.valid_to[:-1]) == list(periods.valid_from[1:]) and periods.valid_to.isna().iloc[-1]
+    first = dict(found.groupby("asin").valid_from.min())
+    requests = read_table(spark, base, "request_logs").select("query_type", "query", F.timestamp_seconds("time_stamp").alias("at")).collect()
+    viewed = [(m[1], r["at"]) for r in requests if r.query_type == "GET" and (m := re.search("/book/([^/?]*)", r.query or ""))]
+    assert found.views.sum() == sum(a in first and at is not None and at >= first[a] for a, at in viewed) > 0

@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,10 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record_id(page_id: int) -> str:
-    """A record's URN; it ends with the page id in hexadecimal."""
+def _record_id(page_id: int | None, content: str = "") -> str:
+    """A record's URN; it ends with the page id in hexadecimal, or is made from the content where there is none."""
+    if page_id is None:
+        return f"<{uuid5(NAMESPACE_URL, content).urn}>"
     h = f"{page_id & (1 << 64) - 1:016x}"
     return f"<urn:uuid:70616765-0000-8000-{h[:4]}-{h[4:]}>"
 
@@ -42,15 +45,16 @@ def _page_id(record_id: str) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def make_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One record. A revisit keeps the HTTP header and leaves the payload to the page it names."""
     kind = "response" if refers_to is None else "revisit"
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     if refers_to is None:
         block += payload
-    uri = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url) if url else _record_id(page_id)[1:-1]
+    record_id = _record_id(page_id, f"{url} {payload_digest(payload)}")
+    uri = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url) if url else record_id[1:-1]
     head = [
-        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {_record_id(page_id)}", f"WARC-Date: {date}", f"WARC-Target-URI: {uri}",
+        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {record_id}", f"WARC-Date: {date}", f"WARC-Target-URI: {uri}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}", f"WARC-Block-Digest: sha1:{payload_digest(block)}",
     ]
     if refers_to is not None:
@@ -80,7 +84,8 @@ def revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str = "2024-01-01T00:00:00Z", archive_bytes: int = 32 << 20) -> None:
     """Write a record for each page of `(page_id, url, html)` to archives below `path`.
 
-    Page ids must differ. An archive holds at most `archive_bytes`, or one larger
+    Page ids must differ, but can be null: such pages are read back without an
+    id, and always whole. An archive holds at most `archive_bytes`, or one larger
     record, so that a reader can take it whole.
     """
     # Stored first: Spark then knows its size and copies it to all tasks only if it is small.

@@ -65,6 +65,14 @@ def test_one_damaged_record_leaves_the_others_of_its_gzip_member():
         assert found(whole[: len(whole) * 7 // 12] + after) == ([0, 1, 2, 7], 1)
 
 
+def test_pages_without_an_id_are_kept_whole(spark):
+    pages = spark.createDataFrame([(None, None, "same"), (None, "u", "same"), (4, "u", "same"), (None, None, None)], "page_id long, url string, html string")
+    path = work_dir(spark, "test-archives")
+    warc.write_archives(pages, path)
+    rows = warc.read_archives(spark, path).collect()
+    assert sorted((r.page_id or 0, r.record_type, bytes(r.payload)) for r in rows) == [(0, "response", b""), (0, "response", b"same"), (0, "response", b"same"), (4, "response", b"same")]
+
+
 def test_archives_hold_a_limited_number_of_bytes(spark):
     pages = spark.range(60).selectExpr("id as page_id", "'u' as url", "repeat(cast(id as string), if(id = 7, 40000, 2000)) as html")
     path = work_dir(spark, "test-archives")

@@ -33,6 +33,7 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 _BYTE = r"0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _TERM = r"[\p{L}\p{N}]++"
+_NO_TERM = r"[^\p{L}\p{N}]+"
 _SPAN = "struct<start:int,end:int,rank:int,kind:string,entity:string,before:string,after:string>"
 _EXTRA = "struct<start:int,end:int,rank:int,kind:string,general:string>"
 
@@ -64,16 +65,16 @@ def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
     return _let(values, lambda v: F.when(F.size(v) > 0, _let(blocks(v), whole)).otherwise(F.array().cast("array<int>")))
 
 
-def _matches(text: Column, pattern: str, make: Callable[[Column, Column, Column, Column], Column]) -> Column:
-    """`make(end, match, text before, text after)` of every match, up to the neighbouring ones; ends count characters."""
+def _matches(text: Column, pattern: str, make: Callable[[Column, Column, Column], Column]) -> Column:
+    """`make(end, match, place)` of every match; ends count characters, places matches."""
     parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("gaps"))
+    return F.when(text.rlike(pattern), _let(parts, lambda p: _placed(p, make)))
 
-    def place(p: Column) -> Column:
-        found, gaps = p["found"], p["gaps"]
-        ends = running(F.transform(found, lambda m, i: F.length(m) + F.length(F.get(gaps, i))), lambda a, b: a + b)
-        return _let(ends, lambda e: F.transform(found, lambda m, i: make(F.get(e, i), m, F.get(gaps, i), F.get(gaps, i + 1))))
 
-    return F.when(text.rlike(pattern), _let(parts, place))
+def _placed(parts: Column, make: Callable[[Column, Column, Column], Column]) -> Column:
+    found, gaps = parts["found"], parts["gaps"]
+    ends = running(F.transform(found, lambda m, i: F.length(m) + F.length(F.get(gaps, i))), lambda a, b: a + b)
+    return _let(ends, lambda e: F.transform(found, lambda m, i: make(F.get(e, i), m, i)))
 
 
 def _luhn(digits: Column) -> Column:
@@ -101,15 +102,32 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _spans(text: Column, kind: str, reach: int) -> Column:
-    def make(end: Column, value: Column, before: Column, after: Column) -> Column:
-        # A word that the reach cuts in two is left out.
-        left = F.when(F.length(before) > reach, F.regexp_replace(F.right(before, F.lit(reach)), r"^\S+", "")).otherwise(before)
-        right = F.when(F.length(after) > reach, F.regexp_replace(F.left(after, F.lit(reach)), r"\S+$", "")).otherwise(after)
-        entity = F.lower(value) if kind in ("email", "ip") else _digits(value)
-        return F.struct(end - F.length(value), end, F.lit(KINDS.index(kind)), F.lit(kind), F.when(_valid(kind, value), entity), left, right).cast(_SPAN)
-
-    found = F.filter(_matches(text, PATTERNS[kind], make), lambda s: s["entity"].isNotNull())
-    return F.coalesce(found, F.array().cast(f"array<{_SPAN}>"))
+    """Valid matches of one kind, each with the `reach` characters before and after it, other matches included."""
+    # No match is shorter than a@b.c, so that many neighbours fill the reach.
+    near = reach // 5 + 1
+
+    def spans(p: Column) -> Column:
+        def make(end: Column, value: Column, i: Column) -> Column:
+            before = F.right(F.concat(F.array_join(F.slice(p["left"], F.greatest(i - near, F.lit(0)) + 1, F.least(i, F.lit(near))), ""), F.right(F.get(p["gaps"], i), F.lit(reach + 1))), F.lit(reach + 1))
+            after = F.left(F.concat(F.left(F.get(p["gaps"], i + 1), F.lit(reach + 1)), F.array_join(F.slice(p["right"], i + 2, F.lit(near)), "")), F.lit(reach + 1))
+            # A word that the reach cuts in two is left out.
+            before = _let(before, lambda x: F.when(F.length(x) > reach, F.regexp_replace(F.right(x, F.lit(reach)), r"^\S+", "")).otherwise(x))
+            after = _let(after, lambda x: F.when(F.length(x) > reach, F.regexp_replace(F.left(x, F.lit(reach)), r"\S+$", "")).otherwise(x))
+            entity = F.lower(value) if kind in ("email", "ip") else _digits(value)
+            return F.struct(end - F.length(value), end, F.lit(KINDS.index(kind)), F.lit(kind), F.when(_valid(kind, value), entity), before, after).cast(_SPAN)
+
+        return _placed(p, make)
+
+    def with_sides(p: Column) -> Column:
+        """Each match with the end of the text before it, and with the beginning of the text after it."""
+        left = F.transform(p["found"], lambda m, i: F.concat(F.right(F.get(p["gaps"], i), F.lit(reach + 1)), m))
+        right = F.transform(p["found"], lambda m, i: F.concat(m, F.left(F.get(p["gaps"], i + 1), F.lit(reach + 1))))
+        return F.struct(p["found"].alias("found"), p["gaps"].alias("gaps"), left.alias("left"), right.alias("right"))
+
+    pattern = PATTERNS[kind]
+    parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("gaps"))
+    found = F.when(text.rlike(pattern), _let(_let(parts, with_sides), spans))
+    return F.coalesce(F.filter(found, lambda s: s["entity"].isNotNull()), F.array().cast(f"array<{_SPAN}>"))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -142,7 +160,7 @@ def revealing_terms(docs: DataFrame, found: DataFrame, reach: int, threshold: fl
     near = contexts.select("entity", "n", F.explode(_with_shapes(words)).alias("term"))
     both = near.groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count("*").alias("contexts")).where(F.col("contexts") >= support)
     own = contexts.groupBy("entity").agg(F.sum("n").alias("own"), F.count("*").alias("contexts")).where(F.col("contexts") >= support).drop("contexts")
-    spoken = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
+    spoken = docs.select(F.explode(F.split(F.lower("text"), _NO_TERM)).alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
     shapes = spoken.select(_shape(F.col("term")).alias("term"), "uses").where("term is not null").groupBy("term").agg(F.sum("uses").alias("uses"))
     windows = docs.agg((F.sum(F.length("text")) / (2 * reach)).alias("windows"))
     ratio = F.log(F.col("both") * F.col("windows") / (F.col("own") * F.greatest("uses", "both"))) / F.log(F.greatest(F.col("windows") / F.col("own"), F.lit(1.0 + 1e-9)))
@@ -160,23 +178,26 @@ def private_spans(docs: DataFrame, reach: int = 80, threshold: float = 0.9, supp
     for each row, repeated ones too. `spans` is sorted by start, then by the
     order of `KINDS`; starts and ends count characters, the end excluded, and
     `general` is what may stand in a span's place. Null and empty texts have
-    none. `key` joins the spans back to `with_key(docs)`.
+    none. `key` joins the spans back to `with_key(docs)`. A revealing term is
+    found wherever it stands, also in texts without the entity.
     """
     keyed = _keyed(docs)
     spans = F.concat(*(_spans(F.col("text"), kind, reach) for kind in PATTERNS))
     found = stored(keyed.select("doc_id", "key", spans.alias("spans")), "personal-data")
     terms = revealing_terms(keyed, found, reach, threshold, support)
 
-    def words(side: str, offset: Column) -> Column:
-        place = lambda end, w, *_: F.struct((offset + end - F.length(w)).alias("start"), (offset + end).alias("end"), F.lower(w).alias("term"))
-        return F.coalesce(_matches(F.col(side), _TERM, place), F.array().cast("array<struct<start:int,end:int,term:string>>"))
+    # Stored first: Spark then knows that they are few.
+    terms = stored(terms.groupBy("term").agg(F.min("general").alias("general")), "revealing-words")
+    spoken = keyed.select("key", F.explode(F.array_distinct(F.split(F.lower("text"), _NO_TERM))).alias("term"))
+    held = spoken.join(terms, "term").groupBy("key").agg(F.collect_set(F.struct("term", "general")).alias("terms"))
+    place = lambda end, w, _: F.struct((end - F.length(w)).alias("start"), end.alias("end"), F.lower(w).alias("term"))
+
+    def marked(general: Column) -> Column:
+        hits = F.filter(_matches(F.col("text"), _TERM, place), lambda w: F.map_contains_key(general, w["term"]))
+        return F.transform(hits, lambda w: F.struct(w["start"], w["end"], F.lit(KINDS.index("term")), F.lit("term"), F.element_at(general, w["term"])).cast(_EXTRA))
 
-    mention = found.where(F.size("spans") > 0).select("key", F.explode("spans").alias("s")).select("key", "s.*")
-    mention = mention.join(terms.select("entity").distinct(), "entity", "left_semi")
-    near = mention.select("key", "entity", F.explode(F.concat(words("before", F.col("start") - F.length("before")), words("after", F.col("end")))).alias("w"))
-    hits = near.select("key", "entity", "w.*").join(terms, ["entity", "term"])
-    hit = F.struct("start", "end", F.lit(KINDS.index("term")), F.lit("term"), "general").cast(_EXTRA)
-    extra = hits.groupBy("key", "start", "end").agg(F.min("general").alias("general")).groupBy("key").agg(F.collect_list(hit).alias("extra"))
+    holders = keyed.join(held, "key").dropDuplicates(["key"])
+    extra = holders.select("key", _let(F.map_from_entries("terms"), marked).alias("extra"))
     base = F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["rank"], s["kind"], F.concat(F.lit("["), s["kind"], F.lit("]"))).cast(_EXTRA))
     every = F.array_sort(F.concat(base, F.coalesce("extra", F.array().cast(f"array<{_EXTRA}>"))))
     # array_sort compares start, then end; spans of one start go by kind.

@@ -359,3 +359,13 @@ def test_empty_table_of_documents(spark):
         private_data.private_spans(none), periodic.periodic_runs(none),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_revealing_words_are_found_everywhere(spark):
+    # The addresses are made up for the test. Another one stands between Bob's and the word that gives Bob away.
+    rows = [(i, f"zorblat a{i}@x.example bob@x.example") for i in range(5)]
+    rows += [(5, "nothing " * 40 + "Zorblat"), (6, "other words " * 2000)]
+    spans = private_data.private_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r.doc_id: r.found for r in spans.select("doc_id", private_data.span_list("spans").alias("found")).collect()}
+    assert found[5] == "term:320:327" and found[6] == ""
+    assert found[0].startswith("term:0:7,email:8:20,") and "email:21:34" in found[0]

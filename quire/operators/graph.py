@@ -129,23 +129,33 @@ def book_importance(books: DataFrame, follow: float = 0.85, error: float = 1e-4)
     is 1 plus what links bring, and a step that changes no score by more than
     x proves all of them right within x.
     """
-    require_checkpoint_dir(books.sparkSession)
-    edges = related_edges(books).checkpoint()
-    out = edges.groupBy(F.col("src").alias("asin")).agg(F.count("*").alias("out"))
-    into = edges.groupBy(F.col("dst").alias("asin")).agg(F.count("*").alias("links_in"))
-    nodes = books.select("asin").distinct().join(out, "asin", "left").join(into, "asin", "left").na.fill(0).checkpoint()
-    scores = nodes.select("asin", "out", "links_in", F.lit(1.0).alias("score"), F.lit(1.0).alias("change"))
-    n, total, passed_on, change = scores.agg(F.count("*"), F.sum("score"), F.sum(F.when(F.col("out") > 0, F.col("score"))), F.max("change")).first()
+    spark = books.sparkSession
+    require_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Numbers and lists keep small what each step sends; what is stored by node is not sent again.
+    names = books.select("asin").distinct().withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    edges = related_edges(books)
+    for end in ("src", "dst"):
+        edges = edges.withColumnRenamed(end, "asin").join(names, "asin").drop("asin").withColumnRenamed("node", end)
+    edges = edges.checkpoint()
+    out = edges.groupBy(F.col("src").alias("node")).agg(F.collect_list("dst").alias("links"))
+    into = edges.groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("links_in"))
+    links = names.select("node").join(out, "node", "left").repartition(parts, "node").checkpoint()
+    scores = links.select("node", F.lit(1.0).alias("score"), F.lit(1.0).alias("change"), F.col("links").isNotNull().alias("leads"))
+    sums = [F.sum("score"), F.sum(F.when(F.col("leads"), F.col("score"))), F.max("change")]
+    n, total, passed_on, change = scores.agg(F.count("*"), *sums).first()
     while n and change > error / 4:
         # The factor that makes the sum right saves many steps.
         factor = n / (total - follow * (passed_on or 0.0))
-        share = scores.where("out > 0").select(F.col("asin").alias("src"), (F.col("score") * factor * follow / F.col("out")).alias("share"))
-        gained = edges.join(share, "src").groupBy(F.col("dst").alias("asin")).agg(F.sum("share").alias("gained"))
+        share = F.col("score") * factor * follow / F.size("links")
+        gained = links.join(scores.where("leads"), "node").select(F.explode("links").alias("node"), share.alias("share")).groupBy("node").agg(F.sum("share").alias("gained"))
         new = 1 + F.coalesce("gained", F.lit(0.0))
         scores = (
-            scores.join(gained, "asin", "left")
-            .select("asin", "out", "links_in", new.alias("score"), F.abs(new - F.col("score") * factor).alias("change"))
+            scores.join(gained, "node", "left")
+            .select("node", new.alias("score"), F.abs(new - F.col("score") * factor).alias("change"), "leads")
+            .repartition(parts, "node")
             .checkpoint()
         )
-        total, passed_on, change = scores.agg(F.sum("score"), F.sum(F.when(F.col("out") > 0, F.col("score"))), F.max("change")).first()
-    return scores.select("asin", (F.col("score") / F.lit(total)).alias("score"), "links_in")
+        total, passed_on, change = scores.agg(*sums).first()
+    found = names.join(scores, "node").join(into, "node", "left")
+    return found.select("asin", (F.col("score") / F.lit(total)).alias("score"), F.coalesce("links_in", F.lit(0)).alias("links_in"))

@@ -38,3 +38,11 @@ def test_importance_steps_send_numbers_not_names(spark, checkpoints):
     assert {a: n for a, (_, n) in found.items()} == {"A": 2, "B": 1, "C": 2, "D": 1, "E": 0}
     assert sum(s for s, _ in found.values()) == pytest.approx(1) and min(found, key=lambda a: found[a][0]) == "E"
     assert "share" in checkpoints[-1] and "asin" not in checkpoints[-1]
+
+
+def test_large_exports_become_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 5)
+    rows = [(i, f'0{i}', f'a "quoted",\nline {i}') for i in range(12)]
+    files.write_csv(spark.createDataFrame(rows, "idx long, asin string, reviewText string").coalesce(1), str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
+    assert sorted(map(tuple, files.read_reviews_csv(spark, str(tmp_path / "csv")).collect())) == rows

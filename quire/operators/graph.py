@@ -8,6 +8,8 @@ lineage and makes a lost executor cost one iteration, not the whole job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,25 +98,19 @@ def within_hops(edges: DataFrame, h: int = 2) -> DataFrame:
     if h < 1:
         raise ValueError("h must be at least 1")
     require_checkpoint_dir(edges.sparkSession)
-    e = edges.select("src", "dst").checkpoint()
-    reached = e.select(
-        F.col("src").alias("asin"), F.col("dst").alias("reached_asin"), F.lit(1).alias("hops")
-    ).checkpoint()
-    frontier = reached
+    # One row per node and number of steps: lists take far less room than pairs.
+    near = edges.groupBy("src").agg(F.collect_list("dst").alias("near")).checkpoint()
+    levels = [near.select(F.col("src").alias("asin"), "near")]
     for step in range(2, h + 1):
-        nxt = (
-            frontier.withColumnRenamed("reached_asin", "src")
-            .join(e, "src")
-            .select("asin", F.col("dst").alias("reached_asin"))
-            .where(F.col("asin") != F.col("reached_asin"))
-            .distinct()
-            .join(reached, ["asin", "reached_asin"], "left_anti")
-            .withColumn("hops", F.lit(step))
-            .checkpoint()
-        )
-        reached = reached.unionByName(nxt)
-        frontier = nxt
-    return reached.select("asin", "reached_asin", F.col("hops").cast("int"))
+        via = levels[-1].select("asin", F.explode("near").alias("src")).join(near, "src").select("asin", "near", F.lit(True).alias("new"))
+        for level in levels:
+            via = via.unionByName(level.withColumn("new", F.lit(False)))
+        lists = [F.flatten(F.collect_list(F.when(F.col("new") == new, F.col("near")))) for new in (True, False)]
+        found = via.groupBy("asin").agg(lists[0].alias("near"), lists[1].alias("known"))
+        found = found.select("asin", F.array_except("near", F.array_append("known", F.col("asin"))).alias("near"))
+        levels.append(found if step == h else found.checkpoint())
+    pairs = [level.select("asin", F.explode("near").alias("reached_asin"), F.lit(i).alias("hops")) for i, level in enumerate(levels, 1)]
+    return reduce(DataFrame.unionByName, pairs)
 
 
 def book_importance(books: DataFrame, follow: float = 0.85, error: float = 1e-4) -> DataFrame:

@@ -46,3 +46,12 @@ def test_large_exports_become_several_files(spark, tmp_path, monkeypatch):
     files.write_csv(spark.createDataFrame(rows, "idx long, asin string, reviewText string").coalesce(1), str(tmp_path / "csv"))
     assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
     assert sorted(map(tuple, files.read_reviews_csv(spark, str(tmp_path / "csv")).collect())) == rows
+
+
+@pytest.mark.parametrize("h", [1, 2, 3])
+def test_reached_books_travel_as_lists(spark, checkpoints, h):
+    found = graph.within_hops(graph.related_edges(_books(spark)), h)
+    steps = {("A", "B"): 1, ("A", "C"): 1, ("A", "D"): 2, ("B", "C"): 1, ("B", "A"): 2, ("B", "D"): 2, ("C", "A"): 1, ("C", "D"): 1, ("C", "B"): 2}
+    steps |= {("E", "A"): 1, ("E", "B"): 2, ("E", "C"): 2, ("E", "D"): 3}
+    assert sorted(map(tuple, found.collect())) == sorted((a, b, n) for (a, b), n in steps.items() if n <= h)
+    assert not any(re.search(r"hashpartitioning\(asin#\d+, reached_asin", p) for p in [*checkpoints, _plan(found)])

@@ -22,19 +22,19 @@ def _settle(links: DataFrame, total: float, rounds: int, start: DataFrame | None
     place = settled(degrees.withColumn("community", F.col("node")) if start is None else degrees.join(start, "node"), "communities")
     n = place.count()
     for turn in range(rounds):
+        may_move = lambda node: F.pmod(F.xxhash64(node, F.lit(turn)), F.lit(2)) == 0
         sizes = place.groupBy("community").agg(F.sum("degree").alias("size"))
-        near = links.where("src != dst").join(place.select(F.col("node").alias("dst"), "community"), "dst")
-        near = near.groupBy(F.col("src").alias("node"), "community").agg(F.sum("weight").alias("inside"))
-        own = place.select("node", "community", F.lit(0.0).alias("inside"))
-        options = near.unionByName(own).groupBy("node", "community").agg(F.sum("inside").alias("inside")).join(sizes, "community")
+        at = place.join(sizes, "community").select("node", "community", "size")
+        # Links are by far the largest table: only those of nodes that may move are sent, once to their neighbours' places and once back.
+        near = links.where("src != dst").where(may_move("src")).join(at.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), "community", "size", "weight")
+        own = at.where(may_move("node")).withColumn("weight", F.lit(0.0))
+        options = near.unionByName(own).repartition("node").groupBy("node", "community").agg(F.sum("weight").alias("inside"), F.max("size").alias("size"))
         options = options.join(place.select("node", "degree", F.col("community").alias("now")), "node")
         others = F.col("size") - F.when(F.col("community") == F.col("now"), F.col("degree")).otherwise(0)
         gain = F.col("inside") - F.col("degree") * others / F.lit(2 * total)
-        best = options.groupBy("node", "degree", "now").agg(
-            F.max(F.struct(F.round(gain, 9).alias("gain"), (F.col("community") == F.col("now")).alias("stay"), "community")).alias("best")
-        )
-        turn_of = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0
-        place = settled(best.select("node", "degree", F.when(turn_of, F.col("best.community")).otherwise(F.col("now")).alias("community"), (turn_of & ~F.col("best.stay")).alias("moved")), "communities")
+        best = options.groupBy("node").agg(F.max(F.struct(F.round(gain, 9).alias("gain"), (F.col("community") == F.col("now")).alias("stay"), F.col("community").alias("to"))).alias("best"))
+        moved = F.coalesce(~F.col("best.stay"), F.lit(False)).alias("moved")
+        place = settled(place.select("node", "degree", "community").join(best, "node", "left").select("node", "degree", F.coalesce("best.to", "community").alias("community"), moved), "communities")
         if place.where("moved").count() <= n // 200:
             break
     return place.select("node", "community", "degree")

@@ -55,3 +55,13 @@ def test_reached_books_travel_as_lists(spark, checkpoints, h):
     steps |= {("E", "A"): 1, ("E", "B"): 2, ("E", "C"): 2, ("E", "D"): 3}
     assert sorted(map(tuple, found.collect())) == sorted((a, b, n) for (a, b), n in steps.items() if n <= h)
     assert not any(re.search(r"hashpartitioning\(asin#\d+, reached_asin", p) for p in [*checkpoints, _plan(found)])
+
+
+def test_community_options_are_sent_once(spark, monkeypatch):
+    plans, settled = [], communities.settled
+    monkeypatch.setattr(communities, "settled", lambda df, name: (plans.append(_plan(df)), settled(df, name))[1])
+    ends = [(a, b) for group in ("ABCD", "EFGH") for a in group for b in group if a < b] + [("D", "E")]
+    nodes = spark.createDataFrame([(n,) for n in "ABCDEFGH"], "node string")
+    found = {r.node: r.community for r in communities.communities(nodes, spark.createDataFrame(ends, "src string, dst string")).collect()}
+    assert found == dict.fromkeys("ABCD", "A") | dict.fromkeys("EFGH", "E")
+    assert plans and not any(re.search(r"hashpartitioning\(node#\d+, community", p) for p in plans)

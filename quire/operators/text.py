@@ -40,10 +40,23 @@ def token_rows(reviews: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ).select(*keep, F.col("pos").cast("int").alias("pos"), "token")
 
 
+def row_terms(docs: DataFrame, *kept: str) -> DataFrame:
+    """`(*kept, term, tf)`: occurrences of each term in each row.
+
+    Equal tokens stand together once a row's tokens are sorted, so each row is
+    counted by itself, without a shuffle or a hash table of the whole corpus.
+    """
+    words = F.col("_words")
+    new = F.transform(words, lambda w, i: F.when((i == 0) | (w != F.get(words, i - 1)), i))
+    starts = docs.select(*kept, F.sort_array(review_tokens("reviewText")).alias("_words")).withColumn("_starts", F.filter(new, lambda i: i.isNotNull()))
+    tf = lambda p, k: F.coalesce(F.get("_starts", k + 1), F.size(words)) - p
+    terms = F.transform("_starts", lambda p, k: F.struct(F.get(words, p).alias("term"), tf(p, k).cast("long").alias("tf")))
+    return starts.select(*kept, F.inline(terms))
+
+
 def term_frequencies(docs: DataFrame, *doc_cols: str) -> DataFrame:
-    """`(*doc_cols, term, tf)`: occurrences of each term in each document."""
-    toks = docs.select(*doc_cols, F.explode(review_tokens("reviewText")).alias("term"))
-    return toks.groupBy(*doc_cols, "term").agg(F.count(F.lit(1)).alias("tf"))
+    """`(*doc_cols, term, tf)`: occurrences of each term in each document, which may have several rows."""
+    return row_terms(docs, *doc_cols).groupBy(*doc_cols, "term").agg(F.sum("tf").alias("tf"))
 
 
 def term_totals(tf: DataFrame) -> DataFrame:
@@ -119,7 +132,7 @@ def build_corpus(reviews: DataFrame, path: str, *kept: str) -> Corpus:
     counts, which carry the `kept` columns of their review.
     """
     docs = with_doc_id(reviews)
-    return Corpus(docs=docs.drop("reviewText"), tf=materialize(term_frequencies(docs, "_doc", *kept), path))
+    return Corpus(docs=docs.drop("reviewText"), tf=materialize(row_terms(docs, "_doc", *kept), path))
 
 
 def fit_tfidf(corpus: Corpus, vocab_size: int = DEFAULT_VOCAB_SIZE) -> TfidfModel:

@@ -65,3 +65,17 @@ def test_community_options_are_sent_once(spark, monkeypatch):
     found = {r.node: r.community for r in communities.communities(nodes, spark.createDataFrame(ends, "src string, dst string")).collect()}
     assert found == dict.fromkeys("ABCD", "A") | dict.fromkeys("EFGH", "E")
     assert plans and not any(re.search(r"hashpartitioning\(node#\d+, community", p) for p in plans)
+
+
+@pytest.mark.parametrize("query", [text.term_idf])
+def test_terms_are_counted_within_their_row(spark, tmp_path, monkeypatch, query):
+    texts = ["b a  b", None, "", " \t", "A a c ", "b a  b"]
+    rows = [(i, "B1", "R1", "01 1, 2014", t) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "idx long, asin string, reviewerID string, reviewTime string, reviewText string").write.parquet(str(tmp_path / "reviews.parquet"))
+    spark.createDataFrame([(1, "a a b")], "seq long, reviewText string").write.parquet(str(tmp_path / "review_submissions.parquet"))
+    counted, materialize = [], tx.materialize
+    monkeypatch.setattr(tx, "materialize", lambda df, path: (counted.append(df), materialize(df, path))[1])
+    assert query(spark, str(tmp_path)).count() > 0
+    assert "Exchange" not in _plan(counted[0]) and "Aggregate" not in _plan(counted[0])
+    found = Counter((r.term, r.tf) for r in counted[0].collect())
+    assert found == {("b", 2): 2, ("a", 1): 2, ("", 1): 4, ("a", 2): 1, ("c", 1): 1}

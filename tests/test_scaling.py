@@ -67,7 +67,7 @@ def test_community_options_are_sent_once(spark, monkeypatch):
     assert plans and not any(re.search(r"hashpartitioning\(node#\d+, community", p) for p in plans)
 
 
-@pytest.mark.parametrize("query", [text.term_idf, text.tfidf_map_by_review, text.tfidf_score_submissions, text.vocabulary])
+@pytest.mark.parametrize("query", [text.term_idf, text.tfidf_map_by_review, text.tfidf_score_submissions, text.vocabulary, text.tfidf_export])
 def test_terms_are_counted_within_their_row(spark, tmp_path, monkeypatch, query):
     texts = ["b a  b", None, "", " \t", "A a c ", "b a  b"]
     rows = [(i, "B1", "R1", "01 1, 2014", t) for i, t in enumerate(texts)]

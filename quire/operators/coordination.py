@@ -1,10 +1,10 @@
 """Reviewers who keep giving the same ratings to the same books.
 
 Two reviewers are linked by a number of equal ratings. A book that very many
-reviewed would pair all of them, so a pair is looked for only through ratings
-that are not among the most common ones of either reviewer: of `shared` equal
-ratings, the rarest is always such a one. Reviewers with the very same ratings
-stand for each other.
+reviewed would pair all of them, so a pair is looked for only through books
+that are not among the most reviewed ones of either reviewer: of `shared` books
+rated alike, the least reviewed is always such a one. Reviewers with the very
+same ratings stand for each other.
 """
 
 from __future__ import annotations
@@ -24,18 +24,26 @@ def _alike(ratings: DataFrame, shared: int) -> DataFrame:
 
 
 def reviewer_links(ratings: DataFrame, shared: int) -> DataFrame:
-    """`(src, dst)`, both ways: reviewers with at least `shared` equal ratings `(reviewerID, asin, overall)`."""
-    rating = F.xxhash64("asin", "overall")
-    common = ratings.groupBy("asin", "overall").agg(F.count("*").alias("times"))
-    ranked = ratings.join(common, ["asin", "overall"]).select("reviewerID", rating.alias("rating"), "times")
-    from_top = Window.partitionBy("reviewerID").orderBy(F.desc("times"), "rating")
-    rare = ranked.withColumn("place", F.row_number().over(from_top)).where(F.col("place") >= shared).select("reviewerID", "rating")
-    pairs = rare.select(F.col("reviewerID").alias("src"), "rating").join(rare.select(F.col("reviewerID").alias("dst"), "rating"), "rating")
-    pairs = pairs.where("src < dst").select("src", "dst").distinct()
-    own = ranked.groupBy("reviewerID").agg(F.collect_set("rating").alias("ratings"))
-    sides = [own.select(F.col("reviewerID").alias(end), F.col("ratings").alias(f"{end}_ratings")) for end in ("src", "dst")]
-    found = pairs.join(sides[0], "src").join(sides[1], "dst").where(F.size(F.array_intersect("src_ratings", "dst_ratings")) >= shared).select("src", "dst")
-    return found.unionByName(found.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    """`(src, dst)`, both ways: reviewers who gave at least `shared` books an equal rating `(reviewerID, asin, overall)`."""
+    times = ratings.groupBy("asin", "overall").agg(F.count("*").alias("times"))
+    common = times.withColumn("readers", F.sum("times").over(Window.partitionBy("asin"))).where("times > 1").drop("times")
+    from_top = Window.partitionBy("reviewerID").orderBy(F.desc("readers"), "asin")
+    ranked = ratings.join(common, ["asin", "overall"]).withColumn("place", F.dense_rank().over(from_top))
+    ranked = ranked.select("reviewerID", "asin", F.xxhash64("asin", "overall").alias("rating"), "place").checkpoint()
+    own = ranked.groupBy("reviewerID").agg(F.collect_set("rating").alias("ratings"), (F.count("*") > F.max("place")).alias("again"), F.count("*").alias("n"))
+    rare = ranked.where(F.col("place") >= shared).join(own.select("reviewerID", "n"), "reviewerID").select(F.struct("n", "reviewerID").alias("who"), "rating")
+    # Pairs travel with the ratings of `few`, who has no more of them than `many`.
+    pairs = rare.withColumnRenamed("who", "few").join(rare.withColumnRenamed("who", "many"), "rating").where("few < many")
+    pairs = pairs.select(F.col("few.reviewerID").alias("few"), F.col("many.reviewerID").alias("many")).distinct()
+    sides = [own.select(F.col("reviewerID").alias(end), F.col("ratings").alias(f"{end}_ratings"), F.col("again").alias(f"{end}_again")) for end in ("few", "many")]
+    equal = pairs.join(sides[0], "few").join(sides[1], "many").withColumn("equal", F.array_intersect("few_ratings", "many_ratings"))
+    found = equal.where(F.size("equal") >= shared).select("few", "many", F.when(F.expr("few_again and many_again"), F.col("equal")).alias("equal")).checkpoint()
+    # A book counts once, however many of its ratings agree.
+    books = found.select("few", "many", F.explode("equal").alias("rating")).join(ranked.select("rating", "asin").distinct(), "rating")
+    enough = books.groupBy("few", "many").agg(F.count_distinct("asin").alias("books")).where(F.col("books") >= shared)
+    links = found.where("equal is null").select("few", "many").unionByName(enough.select("few", "many"))
+    ways = F.array(F.struct(F.col("few").alias("src"), F.col("many").alias("dst")), F.struct(F.col("many").alias("src"), F.col("few").alias("dst")))
+    return links.select(F.inline(ways))
 
 
 def coordinated_reviewers(reviews: DataFrame, shared: int = 3, least_links: int = 2) -> DataFrame:
@@ -46,10 +54,10 @@ def coordinated_reviewers(reviews: DataFrame, shared: int = 3, least_links: int
     drops out, until nobody does.
     """
     require_checkpoint_dir(reviews.sparkSession)
-    known = reviews.select("reviewerID", "asin", "overall").where("reviewerID is not null and overall is not null and asin is not null").distinct()
+    known = reviews.select("reviewerID", "asin", "overall").where("reviewerID is not null and overall is not null and asin is not null").repartition("reviewerID").distinct().checkpoint()
     alike = _alike(known, shared).checkpoint()
     first = known.join(alike.where("reviewerID = same").select("reviewerID"), "reviewerID", "left_semi")
-    links = _per_book(reviewer_links(first, shared), first, shared).checkpoint()
+    links = reviewer_links(first, shared).checkpoint()
     within = first.groupBy("reviewerID").agg(F.count_distinct("asin").alias("books")).where(F.col("books") >= shared).select(F.col("reviewerID").alias("same"))
     weights = alike.groupBy("same").agg(F.count("*").alias("weight"))
     # Reviewers with equal ratings are linked to each other if these cover enough books.
@@ -66,12 +74,3 @@ def coordinated_reviewers(reviews: DataFrame, shared: int = 3, least_links: int
     sizes = groups.groupBy("label").agg(F.sum("weight").alias("members"))
     found = groups.join(sizes, "label").select(F.col("node").alias("same"), F.col("label").alias("group_id"), "members", "links")
     return alike.join(found, "same").select("reviewerID", "group_id", "members", F.col("links").cast("long").alias("links"))
-
-
-def _per_book(links: DataFrame, ratings: DataFrame, shared: int) -> DataFrame:
-    """Links that still hold when a book counts once, however many ratings agree."""
-    twice = ratings.groupBy("reviewerID", "asin").agg(F.count("*").alias("n")).where("n > 1").select("reviewerID").distinct()
-    doubtful = links.join(twice.withColumnRenamed("reviewerID", "src"), "src", "left_semi").join(twice.withColumnRenamed("reviewerID", "dst"), "dst", "left_semi")
-    sides = [ratings.select(F.col("reviewerID").alias(end), "asin", "overall") for end in ("src", "dst")]
-    wrong = doubtful.join(sides[0], "src").join(sides[1], ["dst", "asin", "overall"]).groupBy("src", "dst").agg(F.count_distinct("asin").alias("books")).where(F.col("books") < shared)
-    return links.join(wrong, ["src", "dst"], "left_anti")

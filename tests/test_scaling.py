@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrame
 
-from quire.operators import communities, graph
+from quire.operators import communities, coordination, graph
 from quire.operators import text as tx
 from quire.plans import text
 from quire.sources import files
@@ -79,3 +79,12 @@ def test_terms_are_counted_within_their_row(spark, tmp_path, monkeypatch, query)
     assert "Exchange" not in _plan(counted[0]) and "Aggregate" not in _plan(counted[0])
     found = Counter((r.term, r.tf) for r in counted[0].collect())
     assert found == {("b", 2): 2, ("a", 1): 2, ("", 1): 4, ("a", 2): 1, ("c", 1): 1}
+
+
+def test_several_ratings_of_one_book_do_not_pair_its_reviewers(spark, monkeypatch):
+    kept, checkpoint = [], type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df: (kept.append(checkpoint(df)), kept[-1])[1])
+    ratings = [(f"r{i}", "much reviewed", stars) for i in range(30) for stars in (1, 2, 3, 4)] + [(f"r{i}", f"b{i // 2}-{b}", 5) for i in range(4) for b in range(2)]
+    found = coordination.reviewer_links(spark.createDataFrame(ratings, "reviewerID string, asin string, overall int"), 3)
+    assert {tuple(r) for r in found.collect()} == {("r0", "r1"), ("r1", "r0"), ("r2", "r3"), ("r3", "r2")}
+    assert kept[0].where("place >= 3").count() == 4 and kept[0].where("place >= 3 and asin = 'much reviewed'").isEmpty()

@@ -143,9 +143,13 @@ def fit_tfidf(corpus: Corpus, vocab_size: int = DEFAULT_VOCAB_SIZE) -> TfidfMode
 
 
 def score_terms(tf: DataFrame, model: TfidfModel) -> DataFrame:
-    """Keep vocabulary terms of per-document counts and add idf and tf * idf."""
+    """Keep vocabulary terms of per-document counts and add idf and tf * idf.
+
+    The vocabulary is capped, so every task gets a copy. Sending the counts by
+    term instead would bring all of a frequent word's to one task.
+    """
     v = model.vocab.select("term", "rank", "idf")
-    return tf.join(v, "term").withColumn(
+    return tf.join(F.broadcast(v), "term").withColumn(
         "tfidf", F.col("tf") * F.col("idf")
     )
 
@@ -172,7 +176,7 @@ def tfidf_strings(docs: DataFrame, scored: DataFrame, doc_col: str = "_doc") ->
 
 def tfidf_maps(docs: DataFrame, scored: DataFrame, doc_col: str = "_doc") -> DataFrame:
     """Per document: a term-to-weight map (empty when it has no vocabulary term)."""
-    per_doc = scored.groupBy(doc_col).agg(
+    per_doc = scored.repartition(doc_col).groupBy(doc_col).agg(
         F.map_from_entries(F.collect_list(F.struct("term", "tfidf"))).alias("_m")
     )
     empty = F.create_map().cast("map<string,double>")

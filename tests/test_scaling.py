@@ -81,6 +81,18 @@ def test_terms_are_counted_within_their_row(spark, tmp_path, monkeypatch, query)
     assert found == {("b", 2): 2, ("a", 1): 2, ("", 1): 4, ("a", 2): 1, ("c", 1): 1}
 
 
+@pytest.mark.parametrize("query", [text.tfidf_map_by_review])
+def test_counts_are_not_sent_by_term(spark, tmp_path, query):
+    rows = [(i, "B1", "R1", "01 1, 2014", "the the book") for i in range(9)]
+    spark.createDataFrame(rows, "idx long, asin string, reviewerID string, reviewTime string, reviewText string").write.parquet(str(tmp_path / "reviews.parquet"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = query(spark, str(tmp_path))
+        assert found.count() == 9 and "hashpartitioning(term" not in _plan(found)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_several_ratings_of_one_book_do_not_pair_its_reviewers(spark, monkeypatch):
     kept, checkpoint = [], type(spark.range(1)).checkpoint
     monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df: (kept.append(checkpoint(df)), kept[-1])[1])

@@ -81,7 +81,7 @@ def test_terms_are_counted_within_their_row(spark, tmp_path, monkeypatch, query)
     assert found == {("b", 2): 2, ("a", 1): 2, ("", 1): 4, ("a", 2): 1, ("c", 1): 1}
 
 
-@pytest.mark.parametrize("query", [text.tfidf_map_by_review])
+@pytest.mark.parametrize("query", [text.tfidf_map_by_review, text.tfidf_export])
 def test_counts_are_not_sent_by_term(spark, tmp_path, query):
     rows = [(i, "B1", "R1", "01 1, 2014", "the the book") for i in range(9)]
     spark.createDataFrame(rows, "idx long, asin string, reviewerID string, reviewTime string, reviewText string").write.parquet(str(tmp_path / "reviews.parquet"))

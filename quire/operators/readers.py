@@ -111,14 +111,12 @@ def reader_recommendations(logs: DataFrame, reviews: DataFrame, books: DataFrame
     viewed = catalogue_views(logs, books, prefix).select("user_id", "asin")
     reviewed = reviews.select(F.col("reviewerID").alias("user_id"), "asin").join(readers, "user_id", "left_semi")
     known = viewed.unionByName(reviewed).distinct()
-    votes = (
-        known.join(related_edges(books), F.col("asin") == F.col("src"))
-        .groupBy("user_id", F.col("dst").alias("asin"))
-        .agg(F.count("*").alias("votes"))
-    )
-    return _best(votes.join(known, ["user_id", "asin"], "left_anti"), "user_id", "votes", "asin", k).select(
-        "user_id", "rank", "asin", "votes"
-    )
+    votes = known.join(related_edges(books), F.col("asin") == F.col("src")).select("user_id", F.col("dst").alias("asin"))
+    # Nearly every vote in a task of this join is for a different pair of reader and book, so counting them
+    # before the shuffle saves nothing. Known pairs are distinct: each task gets an even share to look up.
+    unknown = votes.join(known.hint("shuffle_hash"), ["user_id", "asin"], "left_anti")
+    counted = unknown.groupBy("user_id", "asin").agg(F.count("*").alias("votes"))
+    return _best(counted, "user_id", "votes", "asin", k).select("user_id", "rank", "asin", "votes")
 
 
 def _best(rows: DataFrame, key: str, score: str, item: str, k: int) -> DataFrame:

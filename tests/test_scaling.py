@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrame
 
-from quire.operators import communities, coordination, graph
+from quire.operators import communities, coordination, graph, readers
 from quire.operators import text as tx
 from quire.plans import text
 from quire.sources import files
@@ -40,6 +40,19 @@ def test_importance_steps_send_numbers_not_names(spark, checkpoints):
     assert "share" in checkpoints[-1] and "asin" not in checkpoints[-1]
 
 
+def test_votes_are_counted_after_known_books_are_left_out(spark):
+    # Requests and reviews made up for the test.
+    views = [("/book/BA", "7"), ("/book/BA", "7"), ("/book/BB", "7"), ("/book/BX", "7"), ("/book/BA", "None"), ("/book/BB", None), ("/login", "9")]
+    logs = spark.createDataFrame([(i, float(i), q, u) for i, (q, u) in enumerate(views)], "seq long, time_stamp double, query string, user_id string")
+    reviews = spark.createDataFrame([("9", "BB"), ("9", "BB"), ("9", None), (None, "BA"), ("8", "BA")], "reviewerID string, asin string")
+    related = [("BA", ["BB", "BC", None, "BZ", "BA"]), ("BA", ["BC", "BD"]), ("BB", ["BC", "BC", "BA"]), ("BC", None), ("BD", [])]
+    rows = [(a, None, None, None, None, None, None, None, None, (r, None, r, None), i) for i, (a, r) in enumerate(related)]
+    found = readers.reader_recommendations(logs, reviews, spark.createDataFrame(rows, BOOKS_SCHEMA))
+    assert sorted(map(tuple, found.collect())) == [("7", 1, "BC", 2), ("7", 2, "BD", 1), ("9", 1, "BA", 1), ("9", 2, "BC", 1)]
+    # The tasks that make the votes only pass them on.
+    assert "partial_count" not in _plan(found).split("LeftAnti")[-1]
+
+
 def test_large_exports_become_several_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "ROWS_PER_FILE", 5)
     rows = [(i, f'0{i}', f'a "quoted",\nline {i}') for i in range(12)]

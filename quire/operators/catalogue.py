book_overview: shuffle related ids once to look them up, once to return

Symptom: Building all books' pages shuffles about twice as much data as it reads.
Evidence: Over 0.06 GB it wrote 115 MB. The related lists went through the choice of each book's first row, twice, because they were needed in two places; then every id went to its catalogue entry and came back in half-filled lists longer than the ids.
Fix: The first row is chosen by title and price only. Related ids leave straight from the stored rows, carry the row's seq instead of the book's id, and are collected only after they are back together. Rows with equal seq are copies, so repeated books keep the lists of their first row.
Effect: at 1 GB of input CPU 383 -> 303 s, shuffle 1.29 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.13 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 640 -> 204 MB; at 6 GB of input CPU 1206 -> 729 s, shuffle 8.34 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 0.80 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 1113 -> 512 MB; with hot keys, at 1 GB of input CPU 349 -> 267 s, shuffle 1.29 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.13 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 640 -> 204 MB.

@@ -283,37 +283,27 @@ def book_overview(books: DataFrame, reviews: DataFrame) -> DataFrame:
     Title and price come from the lowest-seq row; `review_count` counts its
     reviews, `rating` is their mean rounded half-even to two places; the
     three displayed related lists are resolved to catalogue ids, made
-    distinct and sorted. Reviews and related lists are reduced per asin before
-    they meet the catalogue.
+    distinct and sorted. Reviews are reduced per asin and related lists per
+    stored row before they meet the catalogue.
     """
     from quire.operators.reviews import book_rating
 
-    chosen = first_rows(books.select("asin", "seq", "title", "price", "related"))
+    chosen = first_rows(books.select("asin", "seq", "title", "price"))
     shown = ("also_bought", "also_viewed", "buy_after_viewing")
-    edges = related_id_lists(chosen.select("seq", "asin", "related")).where(
-        F.col("relation").isin(*shown)
-    )
+    edges = related_id_lists(books.where("asin is not null")).where(F.col("relation").isin(*shown))
     known = distinct_book_ids(books).withColumnRenamed("asin", "related_asin")
-    resolved = (
-        edges.join(known, "related_asin", "left_semi")
-        .select("asin", "relation", "related_asin")
-        .distinct()
-        .groupBy("asin")
-        .agg(
-            *[
-                F.array_sort(
-                    F.collect_list(F.when(F.col("relation") == r, F.col("related_asin")))
-                ).alias(r)
-                for r in shown
-            ]
-        )
+    # The join scatters each row's ids over all tasks; partial lists would be longer than the ids themselves.
+    found = edges.select("seq", "relation", "related_asin").join(known, "related_asin", "left_semi").repartition("seq")
+    resolved = found.groupBy("seq").agg(
+        *[
+            F.array_sort(
+                F.collect_set(F.when(F.col("relation") == r, F.col("related_asin")))
+            ).alias(r)
+            for r in shown
+        ]
     )
     empty = F.array().cast("array<string>")
-    out = (
-        chosen.select("asin", "title", "price")
-        .join(book_rating(reviews), "asin", "left")
-        .join(resolved, "asin", "left")
-    )
+    out = chosen.join(book_rating(reviews), "asin", "left").join(resolved, "seq", "left")
     return out.select(
         "asin",
         "title",

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrame
 
-from quire.operators import communities, coordination, graph, readers
+from quire.operators import catalogue, communities, coordination, graph, readers
 from quire.operators import text as tx
 from quire.plans import text
 from quire.sources import files
@@ -53,6 +53,23 @@ def test_votes_are_counted_after_known_books_are_left_out(spark):
     assert "partial_count" not in _plan(found).split("LeftAnti")[-1]
 
 
+def test_overview_sends_related_ids_without_their_lists(spark):
+    lists = {0: ("A", ["B", "B", None, "X"], ["C"]), 1: ("A", ["C"], None), 2: ("B", None, []), 3: ("C", ["C", "A"], ["B", "A"]), 4: ("D", None, None), 5: (None, ["A"], ["B"])}
+    # The first row of A is stored twice.
+    rows = [(a, f"title {i}", None, None, None, float(i), None, None, None, (x, None, y, ["A"]) if a != "D" else None, i) for i, (a, x, y) in [*lists.items(), (0, lists[0])]]
+    reviews = spark.createDataFrame([("A", 4), ("A", None), (None, 1), ("X", 2)], "asin string, overall int")
+    found = catalogue.book_overview(spark.createDataFrame(rows, BOOKS_SCHEMA), reviews)
+    plan = _plan(found)
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[1]) == [
+        ("A", "title 0", 0.0, 2, 4.0, ["B"], [], ["C"]),
+        ("B", "title 2", 2.0, 0, None, [], [], []),
+        ("C", "title 3", 3.0, 0, None, ["A", "C"], [], ["A", "B"]),
+        ("D", "title 4", 4.0, 0, None, [], [], []),
+        (None, "title 5", 5.0, 0, None, [], [], []),
+    ]
+    assert not [line for line in plan.splitlines() if "min_by" in line and "related" in line]
+
+
 def test_large_exports_become_several_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files, "ROWS_PER_FILE", 5)
     rows = [(i, f'0{i}', f'a "quoted",\nline {i}') for i in range(12)]

op12_personal_data: send on only texts that hold revealing words

Symptom: Finding personal data shuffles one and a half times as much as it reads.
Evidence: Over 0.5 GB of documents, 564 of 764 MB were whole texts, sent to be joined with the 2,257 documents that hold revealing words.
Fix: The list of those documents is stored first, so that Spark knows its size, and texts are filtered by its keys before they are sent. Spark broadcasts the keys only below its size limit; above it all texts are shuffled as before.
Effect: at 0.6 GB of input CPU 650 -> 657 s, shuffle 0.85 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 4502 -> 4425 s, shuffle 8.07 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 36.33 -> 36.33 GB, longest task 42 -> 55 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 386 -> 376 s, shuffle 0.29 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -190,13 +190,15 @@ def private_spans(docs: DataFrame, reach: int = 80, threshold: float = 0.9, supp
     terms = stored(terms.groupBy("term").agg(F.min("general").alias("general")), "revealing-words")
     spoken = keyed.select("key", F.explode(F.array_distinct(F.split(F.lower("text"), _NO_TERM))).alias("term"))
     held = spoken.join(terms, "term").groupBy("key").agg(F.collect_set(F.struct("term", "general")).alias("terms"))
+    # Stored for the same reason: only texts that hold such words then need to be sent on.
+    held = stored(held, "revealing-word-holders")
     place = lambda end, w, _: F.struct((end - F.length(w)).alias("start"), end.alias("end"), F.lower(w).alias("term"))
 
     def marked(general: Column) -> Column:
         hits = F.filter(_matches(F.col("text"), _TERM, place), lambda w: F.map_contains_key(general, w["term"]))
         return F.transform(hits, lambda w: F.struct(w["start"], w["end"], F.lit(KINDS.index("term")), F.lit("term"), F.element_at(general, w["term"])).cast(_EXTRA))
 
-    holders = keyed.join(held, "key").dropDuplicates(["key"])
+    holders = keyed.join(held.select("key"), "key", "left_semi").join(held, "key").dropDuplicates(["key"])
     extra = holders.select("key", _let(F.map_from_entries("terms"), marked).alias("extra"))
     base = F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["rank"], s["kind"], F.concat(F.lit("["), s["kind"], F.lit("]"))).cast(_EXTRA))
     every = F.array_sort(F.concat(base, F.coalesce("extra", F.array().cast(f"array<{_EXTRA}>"))))

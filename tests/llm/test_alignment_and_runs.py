@@ -162,3 +162,14 @@ def test_copies_of_one_text_reveal_nothing(spark):
     texts = ["Zorro writes from z@example.org today"] * 50 + [f"w{i} today" for i in range(50)]
     found = private_data.private_spans(_frame(spark, texts)).select(F.explode("spans.kind").alias("kind")).distinct().collect()
     assert [r.kind for r in found] == ["email"]
+
+
+def test_only_texts_with_revealing_words_are_sent_on(spark):
+    # An invented person, as above; one text is stored twice, one has no id.
+    about = [(i, f"w{i} Zorro writes from z@example.org w{i + 1}") for i in range(5)]
+    rows = [*about, about[0], (None, "Zorro was here"), (None, None), *((10 + i, f"w{i % 97} is free") for i in range(200))]
+    found = private_data.private_spans(spark.createDataFrame(rows, "doc_id long, text string"), threshold=0.8)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    named = Counter(r.doc_id for r in found.where(F.exists("spans", lambda s: s["kind"] == "term")).collect())
+    assert named == {0: 2, 1: 1, 2: 1, 3: 1, 4: 1, None: 1} and found.count() == len(rows)
+    assert re.search(r"BroadcastHashJoin \[key#\d+L\], \[key#\d+L\], LeftSemi", plan)
